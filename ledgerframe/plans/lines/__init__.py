@@ -317,6 +317,204 @@ def allocate_stock_interest_by_share(interest_rates: DataFrame, stock_levels: Da
     return shared.select("branch", "month", "department", "share", "allocated")
 
 
+BILL_CATEGORY = "受取手形"
+BILL_BREAKDOWN = "全社"
+FIXED_ASSET_CATEGORY = "固定資産"
+FIXED_ASSET_RATIO_CATEGORY = "固定資産利息"
+FIXED_ASSET_BREAKDOWNS = ["建物", "償却資産"]
+LAND_BREAKDOWN = "土地"
+CONSTRUCTION_DEPARTMENT = "工事課"
+CONSTRUCTION_BREAKDOWN = "工事"
+BRANCH_TOTAL = "計"
+
+# Office whose receivables and bills each department carries, per branch.
+WEST_OFFICES = {21: "建材課", 22: "工事課"}
+SOUTH_OFFICES = {31: "建材課", 32: "溶接課", 33: "工事課"}
+
+
+def _exact(base: Column, rate: Column) -> Column:
+    return (base.cast("decimal(19,0)") * _narrow_rate(rate)).cast("decimal(38,9)")
+
+
+def _office_department(branch_code: Column, offices: dict[int, str]) -> Column:
+    expr = None
+    for code, dept in offices.items():
+        expr = F.when(branch_code == code, F.lit(dept)) if expr is None else expr.when(branch_code == code, F.lit(dept))
+    return expr
+
+
+def _rates(interest_rates: DataFrame, branch: str) -> DataFrame:
+    return interest_rates.filter(F.col("branch") == branch).select(
+        F.col("year_month").alias("month"), "category", "breakdown", "interest_rate", "interest"
+    )
+
+
+def _balance_components(
+    billing_balances: DataFrame, rates: DataFrame, offices: dict[int, str], receivable_col: str
+) -> DataFrame:
+    """Receivables and bills of last month (own batch) per department, times this month's rates."""
+    lagged = (
+        own_month(billing_balances, "sales_month")
+        .distinct()
+        .withColumn("department", _office_department(F.col("branch_code"), offices))
+        .filter(F.col("department").isNotNull())
+        .groupBy(F.add_months(F.col("sales_month"), 1).alias("month"), "department")
+        .agg(F.sum(receivable_col).alias("receivable"), F.sum("unsettled_bill_balance").alias("bills"))
+    )
+    breakdown = F.when(F.col("department") == CONSTRUCTION_DEPARTMENT, F.lit(CONSTRUCTION_BREAKDOWN)).otherwise(
+        F.lit(RECEIVABLE_BREAKDOWN)
+    )
+    recv_rates = rates.filter(F.col("category") == RECEIVABLE_CATEGORY).select(
+        "month", "breakdown", F.col("interest_rate").alias("rate")
+    )
+    receivables = lagged.withColumn("breakdown", breakdown).join(recv_rates, ["month", "breakdown"], "inner").select(
+        "month", "department", F.lit("receivables").alias("component"),
+        F.col("receivable").cast("decimal(38,9)").alias("base"), F.col("rate").cast("decimal(38,9)").alias("rate"),
+        _exact(F.col("receivable"), F.col("rate")).alias("interest"),
+    )
+    bill_rates = rates.filter(
+        (F.col("category") == BILL_CATEGORY) & (F.col("breakdown") == BILL_BREAKDOWN)
+    ).select("month", F.col("interest_rate").alias("rate"))
+    bills = lagged.join(bill_rates, "month", "inner").select(
+        "month", "department", F.lit("bills").alias("component"),
+        F.col("bills").cast("decimal(38,9)").alias("base"), F.col("rate").cast("decimal(38,9)").alias("rate"),
+        _exact(F.col("bills"), F.col("rate")).alias("interest"),
+    )
+    return receivables.unionByName(bills)
+
+
+def _fixed_asset_component(rates: DataFrame, alloc_ratios: DataFrame, branch: str) -> DataFrame:
+    """Building and depreciable-asset interest (land too for construction) shared by stated ratio."""
+    fixed = rates.filter(F.col("category") == FIXED_ASSET_CATEGORY)
+    pools = fixed.groupBy("month").agg(
+        F.sum(F.when(F.col("breakdown").isin(FIXED_ASSET_BREAKDOWNS), F.col("interest"))).alias("pool"),
+        F.sum(F.when(F.col("breakdown").isin(*FIXED_ASSET_BREAKDOWNS, LAND_BREAKDOWN), F.col("interest"))).alias(
+            "pool_with_land"
+        ),
+    )
+    ratios = _own_ratios(alloc_ratios, branch, FIXED_ASSET_RATIO_CATEGORY)
+    joined = ratios.join(pools, "month", "inner")
+    base = F.when(F.col("department") == CONSTRUCTION_DEPARTMENT, F.col("pool_with_land")).otherwise(F.col("pool"))
+    return joined.select(
+        "month", "department", F.lit("fixed_assets").alias("component"),
+        base.cast("decimal(38,9)").alias("base"), F.col("ratio").cast("decimal(38,9)").alias("rate"),
+        (base.cast("double") * F.col("ratio")).cast("decimal(38,9)").alias("interest"),
+    )
+
+
+def _with_totals(components: DataFrame, branch: str) -> DataFrame:
+    totals = components.groupBy("month", "department").agg(
+        F.lit("total").alias("component"), F.lit(None).cast("decimal(38,9)").alias("base"),
+        F.lit(None).cast("decimal(38,9)").alias("rate"), F.sum("interest").cast("decimal(38,9)").alias("interest"),
+    )
+    return components.unionByName(totals).withColumn("branch", F.lit(branch)).withColumn("stated", F.lit(False))
+
+
+def interest_on_balances(
+    billing_balances: DataFrame,
+    interest_rates: DataFrame,
+    stock_levels: DataFrame,
+    alloc_ratios: DataFrame,
+    branch: str = "西部",
+    offices: dict[int, str] = WEST_OFFICES,
+) -> DataFrame:
+    """Internal interest per department as components times their rates, balances lagged a month.
+
+    Components: last month's sales balance and bills of the department's
+    office times this month's receivables (construction rate for the
+    construction department) and bills rates; last month's stock per category
+    times its stock rate; building and depreciable-asset interest (plus land
+    for construction) times the fixed-asset ratio.  A ``total`` row per
+    department sums them, and the branch row (department ``計``) sums those.
+    Months are those of the rate table.
+    """
+    rates = _rates(interest_rates, branch)
+    balances = _balance_components(billing_balances, rates, offices, "current_month_sales_balance")
+    stock = (
+        own_stock(stock_levels)
+        .filter(F.col("branch") == branch)
+        .groupBy(F.add_months(F.col("year_month"), 1).alias("month"), "department", F.col("category").alias("breakdown"))
+        .agg(F.sum("amount").alias("stock"))
+    )
+    stock_rates = rates.filter(F.col("category") == STOCK_CATEGORY).select(
+        "month", "breakdown", F.col("interest_rate").alias("rate")
+    )
+    stock_part = stock.join(stock_rates, ["month", "breakdown"], "inner").groupBy("month", "department").agg(
+        F.lit("stock").alias("component"),
+        F.sum("stock").cast("decimal(38,9)").alias("base"),
+        F.lit(None).cast("decimal(38,9)").alias("rate"),
+        F.sum(_exact(F.col("stock"), F.col("rate"))).cast("decimal(38,9)").alias("interest"),
+    )
+    parts = balances.unionByName(stock_part).unionByName(_fixed_asset_component(rates, alloc_ratios, branch))
+    per_department = _with_totals(parts, branch)
+    branch_total = (
+        per_department.filter(F.col("component") == "total")
+        .groupBy("month", "branch")
+        .agg(F.sum("interest").cast("decimal(38,9)").alias("interest"))
+        .select(
+            "month", F.lit(BRANCH_TOTAL).alias("department"), F.lit("total").alias("component"),
+            F.lit(None).cast("decimal(38,9)").alias("base"), F.lit(None).cast("decimal(38,9)").alias("rate"),
+            "interest", "branch", F.lit(False).alias("stated"),
+        )
+    )
+    return per_department.unionByName(branch_total).select(
+        "month", "branch", "department", "component", "base", "rate", "interest", "stated"
+    )
+
+
+def interest_by_share(
+    billing_balances: DataFrame,
+    interest_rates: DataFrame,
+    stock_levels: DataFrame,
+    alloc_ratios: DataFrame,
+    branch: str = "南部",
+    offices: dict[int, str] = SOUTH_OFFICES,
+    stated_department: str = CONSTRUCTION_DEPARTMENT,
+) -> DataFrame:
+    """Internal interest with the branch's stock interest shared by each department's stock.
+
+    Components: last month's accounts receivable and bills times this month's
+    rates; the stock-interest pool times the department's share of last
+    month's stock; fixed-asset interest times its ratio.  Two figures are
+    stated rather than summed: the construction department carries the stated
+    interest of construction receivables, and the branch total is the sum of
+    all interest the rate table states for the branch.  A stated figure that
+    is missing stays NULL.
+    """
+    rates = _rates(interest_rates, branch)
+    balances = _balance_components(billing_balances, rates, offices, "current_month_accounts_receivable")
+    shared = allocate_stock_interest_by_share(interest_rates.filter(F.col("branch") == branch), stock_levels)
+    stock_part = shared.select(
+        "month", "department", F.lit("stock_share").alias("component"),
+        F.col("share").cast("decimal(38,9)").alias("base"), F.lit(None).cast("decimal(38,9)").alias("rate"),
+        F.col("allocated").cast("decimal(38,9)").alias("interest"),
+    )
+    parts = balances.unionByName(stock_part).unionByName(_fixed_asset_component(rates, alloc_ratios, branch))
+    per_department = _with_totals(parts, branch)
+    stated_unit = rates.groupBy("month").agg(
+        F.sum(
+            F.when(
+                (F.col("category") == RECEIVABLE_CATEGORY) & (F.col("breakdown") == CONSTRUCTION_BREAKDOWN),
+                F.col("interest"),
+            )
+        ).cast("decimal(38,9)").alias("stated_unit"),
+        F.sum("interest").cast("decimal(38,9)").alias("stated_total"),
+    )
+    overridden = per_department.join(stated_unit, "month", "left")
+    is_unit_total = (F.col("component") == "total") & (F.col("department") == stated_department)
+    overridden = overridden.select(
+        "month", "branch", "department", "component", "base", "rate",
+        F.when(is_unit_total, F.col("stated_unit")).otherwise(F.col("interest")).alias("interest"),
+        is_unit_total.alias("stated"),
+    )
+    branch_total = stated_unit.select(
+        "month", F.lit(branch).alias("branch"), F.lit(BRANCH_TOTAL).alias("department"), F.lit("total").alias("component"),
+        F.lit(None).cast("decimal(38,9)").alias("base"), F.lit(None).cast("decimal(38,9)").alias("rate"),
+        F.col("stated_total").alias("interest"), F.lit(True).alias("stated"),
+    )
+    return overridden.unionByName(branch_total)
+
+
 def _job(fn, *tables):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(*[read_table(spark, root, t) for t in tables])
@@ -339,3 +537,5 @@ allocate_opex_rounded_job = _job(allocate_opex_rounded, "dept_matrix", "alloc_ra
 lagged_receivable_interest_job = _job(lagged_receivable_interest, "billing_balances", "interest_rates")
 interest_carve_out_job = _job(interest_carve_out, "dept_matrix", "billing_balances", "interest_rates")
 allocate_stock_interest_by_share_job = _job(allocate_stock_interest_by_share, "interest_rates", "stock_levels")
+interest_on_balances_job = _job(interest_on_balances, "billing_balances", "interest_rates", "stock_levels", "alloc_ratios")
+interest_by_share_job = _job(interest_by_share, "billing_balances", "interest_rates", "stock_levels", "alloc_ratios")

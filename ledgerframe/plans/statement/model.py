@@ -1,0 +1,152 @@
+"""The organisation behind the statement, as data.
+
+Each node belongs to a branch and has a parent (``None`` for a branch
+total).  Leaves receive sales by department code; matrix columns book costs
+on the node they name, inner nodes included ("own" costs of a department
+total count once there and in its ancestors).  Plan columns state each
+node's plan; a node whose plan policy is ``stated`` takes its own stated
+figure instead of the sum of its children.  Every mapping below is read by
+``StatementModel.frames`` into small literal tables joined inside one plan.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@dataclass(frozen=True)
+class Node:
+    node_id: str
+    branch: str
+    label: str
+    parent: str | None
+    sort_order: int
+    kind: str = "leaf"  # leaf | group | branch
+    departments: tuple[int, ...] = ()  # sales and ledger department codes
+    matrix_column: str | None = None  # costs booked on this node
+    plan_column: str | None = None
+    cost_department: str | None = None  # name in the ratio and stock tables
+    receivable_office: int | None = None  # office whose receivables this node carries
+    sheet_office: str | None = None  # office name in the hand-kept sheets
+    main: bool = False  # headline node of the reports
+
+
+# Branch totals, groups and leaves of the three branches.
+NODES = (
+    Node("E00", "東部", "東部計", None, 100, "branch", matrix_column="east_department", plan_column="branch_total", main=True),
+    Node("E1G", "東部", "建材グループ計", "E00", 110, "group", plan_column="group_a", main=True),
+    Node("E10", "東部", "建材一課", "E1G", 111, departments=(101,), matrix_column="sales_section_1",
+         plan_column="unit_01", cost_department="建材一課", receivable_office=11, sheet_office="東部第一営業所"),
+    Node("E20", "東部", "建材二課", "E1G", 112, departments=(102,), matrix_column="sales_section_2",
+         plan_column="unit_02", cost_department="建材二課"),
+    Node("E30", "東部", "リフォーム課", "E00", 120, departments=(103,), matrix_column="renovation_section",
+         plan_column="unit_03", cost_department="リフォーム課", receivable_office=12, sheet_office="東部第二営業所"),
+    Node("E40", "東部", "工事課", "E00", 130, departments=(104,), matrix_column="operations_section",
+         plan_column="unit_04", cost_department="工事課", receivable_office=13),
+    Node("E90", "東部", "未分類", "E00", 190),
+    Node("W00", "西部", "西部計", None, 200, "branch", main=True),
+    Node("W10", "西部", "建材課", "W00", 210, departments=(201,), matrix_column="west_department",
+         plan_column="unit_01", cost_department="建材課", receivable_office=21, sheet_office="西部営業所"),
+    Node("W20", "西部", "樹脂課", "W00", 220, departments=(202,), matrix_column="resin_section",
+         plan_column="unit_02", cost_department="樹脂課"),
+    Node("W30", "西部", "工事課", "W00", 230, departments=(203,), matrix_column="construction_section",
+         plan_column="unit_03", cost_department="工事課", receivable_office=22, sheet_office="西部建材センター"),
+    Node("W90", "西部", "未分類", "W00", 290),
+    Node("S00", "南部", "南部計", None, 300, "branch", matrix_column="south_department", main=True),
+    Node("S10", "南部", "硝子課", "S00", 310, departments=(301,), matrix_column="glass_section",
+         plan_column="unit_01", cost_department="硝子課"),
+    Node("S20", "南部", "溶接課", "S00", 320, departments=(302,), matrix_column="welding_section",
+         plan_column="unit_02", cost_department="溶接課", receivable_office=32, sheet_office="南部硝子センター"),
+    Node("S30", "南部", "建材課", "S00", 330, departments=(303,), matrix_column="materials_section",
+         plan_column="unit_03", cost_department="建材課", receivable_office=31, sheet_office="南部営業所"),
+    Node("S40", "南部", "工事課", "S00", 340, departments=(304,), matrix_column="south_construction",
+         plan_column="unit_04", cost_department="工事課", receivable_office=33),
+    Node("S50", "南部", "共通", "S00", 350, departments=(305,), cost_department="共通"),
+    Node("S60", "南部", "南部外部ユニット", "S00", 360, plan_column="unit_05", sheet_office="南部外部ユニット"),
+    Node("S90", "南部", "未分類", "S00", 390),
+)
+
+# How each branch computes its cost lines.
+BRANCH_RULES = {
+    #        opex        income      interest        loss subtracted from recurring profit
+    "東部": {"opex": "direct", "income": "ledger", "interest": "carve_out", "loss_in_recurring": True},
+    "西部": {"opex": "direct", "income": "matrix", "interest": "balances", "loss_in_recurring": True},
+    "南部": {"opex": "rounded", "income": "ledger", "interest": "share", "loss_in_recurring": False},
+}
+
+# (node, measure) pairs whose figure is stated, never the sum of the children.
+STATED = (
+    ("E00", "sales_target"), ("E00", "gross_profit_target"), ("E00", "operating_expense_target"),
+    ("E00", "operating_income_target"), ("E00", "recurring_profit_target"),
+    ("E1G", "sales_target"), ("E1G", "gross_profit_target"), ("E1G", "operating_expense_target"),
+    ("E1G", "operating_income_target"), ("E1G", "recurring_profit_target"),
+    ("S40", "non_operating_expenses"), ("S00", "non_operating_expenses"),
+)
+
+# Node whose department total of account 9250 states the branch's or unit's interest.
+STATED_INTEREST_COLUMNS = {"S40": "south_construction", "S00": "south_department"}
+
+UNCLASSIFIED = {"東部": "E90", "西部": "W90", "南部": "S90"}
+EXTERNAL_UNIT_NODE = "S60"
+
+# Department whose receivables carry the construction rate (breakdown 工事) and land interest.
+CONSTRUCTION_DEPARTMENT = "工事課"
+
+
+@dataclass
+class StatementModel:
+    nodes: tuple[Node, ...] = NODES
+    branch_rules: dict = field(default_factory=lambda: dict(BRANCH_RULES))
+    stated: tuple[tuple[str, str], ...] = STATED
+    stated_interest_columns: dict = field(default_factory=lambda: dict(STATED_INTEREST_COLUMNS))
+    unclassified: dict = field(default_factory=lambda: dict(UNCLASSIFIED))
+    external_unit: str = EXTERNAL_UNIT_NODE
+
+    def node_frame(self, spark: SparkSession) -> DataFrame:
+        rows = [
+            (n.node_id, n.branch, n.label, n.parent, n.sort_order, n.kind, n.matrix_column, n.plan_column,
+             n.cost_department, n.receivable_office, n.sheet_office, n.main)
+            for n in self.nodes
+        ]
+        return spark.createDataFrame(
+            rows,
+            "node_id string, branch string, label string, parent string, sort_order int, kind string, "
+            "matrix_column string, plan_column string, cost_department string, receivable_office bigint, "
+            "sheet_office string, main boolean",
+        )
+
+    def department_frame(self, spark: SparkSession) -> DataFrame:
+        rows = [(d, n.node_id, n.branch) for n in self.nodes for d in n.departments]
+        return spark.createDataFrame(rows, "department_code bigint, node_id string, branch string")
+
+    def bridge_frame(self, spark: SparkSession) -> DataFrame:
+        """(node, ancestor, depth of the ancestor) for every node and each ancestor, itself included."""
+        by_id = {n.node_id: n for n in self.nodes}
+        rows = []
+        for n in self.nodes:
+            chain = []
+            cur: Node | None = n
+            while cur is not None:
+                chain.append(cur.node_id)
+                cur = by_id.get(cur.parent) if cur.parent else None
+            for a in chain:
+                rows.append((n.node_id, a))
+        return spark.createDataFrame(rows, "node_id string, ancestor_id string")
+
+    def stated_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(list(self.stated), "node_id string, measure string")
+
+    def depth(self) -> dict[str, int]:
+        by_id = {n.node_id: n for n in self.nodes}
+        out = {}
+        for n in self.nodes:
+            d, cur = 0, n
+            while cur.parent:
+                d, cur = d + 1, by_id[cur.parent]
+            out[n.node_id] = d
+        return out
+
+    def branches_with(self, rule: str, value) -> list[str]:
+        return [b for b, r in self.branch_rules.items() if r[rule] == value]
