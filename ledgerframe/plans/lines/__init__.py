@@ -115,9 +115,10 @@ def income_accounts_pivot(dept_matrix: DataFrame) -> DataFrame:
 def department_profit_waterfall(dept_matrix: DataFrame) -> DataFrame:
     """Operating income and recurring profit per month and department column.
 
-    All terms of all sixteen columns are conditional sums of one aggregation
-    per month, unpivoted afterwards.  Gross profit stays NULL without a
-    non-NULL cell; any other empty term is 0.
+    The matrix is unpivoted once to (month, account, column, amount) and every
+    term is a conditional sum of one aggregation per month and column, so the
+    partial aggregate runs before the shuffle.  Gross profit stays NULL
+    without a non-NULL cell; any other empty term is 0.
     """
     terms = {
         "gross_profit": [GROSS_PROFIT_ACCOUNT],
@@ -129,20 +130,15 @@ def department_profit_waterfall(dept_matrix: DataFrame) -> DataFrame:
         "loss": [MISC_LOSS_ACCOUNT],
     }
     zero = F.lit(0).cast("bigint")
+    long = unpivot(
+        own_matrix(dept_matrix).select("month", "code", *DEPARTMENT_COLUMNS),
+        ["month", "code"], DEPARTMENT_COLUMNS, "department", "amount",
+    )
     aggs = []
     for term, accounts in terms.items():
-        test = F.col("code").isin(accounts)
-        for c in DEPARTMENT_COLUMNS:
-            total = F.sum(F.when(test, F.col(c)))
-            aggs.append((total if term == "gross_profit" else F.coalesce(total, zero)).alias(f"{term}__{c}"))
-    wide = own_matrix(dept_matrix).groupBy("month").agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(F.lit(c).alias("department"), *[F.col(f"{t}__{c}").alias(t) for t in terms])
-            for c in DEPARTMENT_COLUMNS
-        ]
-    )
-    t = wide.select("month", F.explode(cells).alias("cell")).select("month", "cell.*")
+        total = F.sum(F.when(F.col("code").isin(accounts), F.col("amount")))
+        aggs.append((total if term == "gross_profit" else F.coalesce(total, zero)).alias(term))
+    t = long.groupBy("month", "department").agg(*aggs)
     operating = F.col("gross_profit") - F.col("opex")
     recurring = (
         operating + F.col("rebate") + F.col("other_income") - F.col("interest") - F.col("loss") - F.col("head_office")

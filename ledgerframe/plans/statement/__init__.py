@@ -225,36 +225,21 @@ def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None =
 
 
 def rollup_facts(facts: DataFrame, model: StatementModel | None = None) -> DataFrame:
-    """Values per month, node and measure, rolled up the tree one level at a time.
+    """One wide row per month and node: each rolled measure summed over the node's subtree.
 
     A node's value is the sum of its own facts and its children's values,
     unless ``(node, measure)`` is stated, in which case it is the stated
-    figure alone.  The loop runs over tree depth, not over branches.
+    figure alone (NULL when none was given).  The model's rollup bridge says
+    which facts reach which ancestor, so the whole tree is rolled up by one
+    join with that small, model-bounded table and one aggregation, whatever
+    the depth of the tree.
     """
     model = model or StatementModel()
-    spark = facts.sparkSession
-    depth = model.depth()
-    parent = {n.node_id: n.parent for n in model.nodes}
-    policy = model.stated_frame(spark)
-    own = facts.filter(~F.col("stated")).groupBy("month", "node_id", "measure").agg(F.sum("value").alias("value"))
-    stated = facts.filter(F.col("stated")).groupBy("month", "node_id", "measure").agg(F.sum("value").alias("value"))
-    depth_of = spark.createDataFrame([(k, v, parent[k]) for k, v in depth.items()], "node_id string, depth int, parent string")
-    own = own.join(depth_of, "node_id")
-    stated = stated.join(depth_of, "node_id")
-    levels = []
-    below = None
-    for d in range(max(depth.values()), -1, -1):
-        here = own.filter(F.col("depth") == d).select("month", "node_id", "measure", "value")
-        if below is not None:
-            lifted = below.join(depth_of.select("node_id", "parent"), "node_id").filter(F.col("parent").isNotNull())
-            here = here.unionByName(lifted.select("month", F.col("parent").alias("node_id"), "measure", "value"))
-        summed = here.groupBy("month", "node_id", "measure").agg(F.sum("value").alias("value"))
-        summed = summed.join(policy, ["node_id", "measure"], "left_anti")
-        fixed = stated.filter(F.col("depth") == d).join(policy, ["node_id", "measure"], "left_semi")
-        level = summed.unionByName(fixed.select("node_id", "month", "measure", "value"))
-        levels.append(level)
-        below = level
-    return reduce(lambda a, b: a.unionByName(b), levels)
+    bridge = F.broadcast(model.rollup_bridge(facts.sparkSession, ROLLED_MEASURES))
+    reached = facts.join(bridge, ["node_id", "measure", "stated"], "inner")
+    return reached.groupBy("month", F.col("ancestor_id").alias("node_id")).agg(
+        *[F.sum(F.when(F.col("measure") == m, F.col("value"))).cast(MONEY).alias(m) for m in ROLLED_MEASURES]
+    )
 
 
 def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
@@ -265,8 +250,7 @@ def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None =
     # Facts are small (month x node x measure); a reliable checkpoint cuts the long lineage of the
     # source lines before the tree is walked level by level.
     facts = statement_facts(inputs, model).checkpoint(eager=True)
-    rolled = rollup_facts(facts, model)
-    wide = rolled.groupBy("month", "node_id").pivot("measure", ROLLED_MEASURES).agg(F.first("value"))
+    wide = rollup_facts(facts, model)
     nodes = model.node_frame(spark).select("node_id", "branch", F.col("label").alias("node"), F.col("kind").alias("level"),
                                            "sort_order", "main", "sheet_office")
     wide = wide.join(nodes, "node_id", "inner")

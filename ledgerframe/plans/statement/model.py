@@ -121,19 +121,36 @@ class StatementModel:
         rows = [(d, n.node_id, n.branch) for n in self.nodes for d in n.departments]
         return spark.createDataFrame(rows, "department_code bigint, node_id string, branch string")
 
-    def bridge_frame(self, spark: SparkSession) -> DataFrame:
-        """(node, ancestor, depth of the ancestor) for every node and each ancestor, itself included."""
+    def ancestors(self, node_id: str) -> list[str]:
+        """The node itself, then its parent, up to its branch total."""
         by_id = {n.node_id: n for n in self.nodes}
+        chain, cur = [], by_id[node_id]
+        while cur is not None:
+            chain.append(cur.node_id)
+            cur = by_id.get(cur.parent) if cur.parent else None
+        return chain
+
+    def rollup_bridge(self, spark: SparkSession, measures: list[str]) -> DataFrame:
+        """Which facts of a node reach which ancestor, per measure.
+
+        Rows ``(node_id, measure, stated, ancestor_id)``.  A stated pair takes
+        its stated figure alone, so a node's own (unstated) facts reach an
+        ancestor only when no node on the closed path between them is stated
+        for the measure; a stated figure reaches an ancestor only from a
+        stated node, and only when nothing above it on the path is stated.
+        The table has nodes x depth x measures rows, fixed by the model.
+        """
+        stated = set(self.stated)
         rows = []
         for n in self.nodes:
-            chain = []
-            cur: Node | None = n
-            while cur is not None:
-                chain.append(cur.node_id)
-                cur = by_id.get(cur.parent) if cur.parent else None
-            for a in chain:
-                rows.append((n.node_id, a))
-        return spark.createDataFrame(rows, "node_id string, ancestor_id string")
+            chain = self.ancestors(n.node_id)
+            for m in measures:
+                for i, a in enumerate(chain):
+                    if not any((p, m) in stated for p in chain[: i + 1]):
+                        rows.append((n.node_id, m, False, a))
+                    if (n.node_id, m) in stated and not any((p, m) in stated for p in chain[1 : i + 1]):
+                        rows.append((n.node_id, m, True, a))
+        return spark.createDataFrame(rows, "node_id string, measure string, stated boolean, ancestor_id string")
 
     def stated_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.stated), "node_id string, measure string")
