@@ -16,6 +16,8 @@ from ledgerframe.functions.numbers import pct_of_positive, ratio
 from ledgerframe.operators.ranking import top_k_per_group
 from ledgerframe.operators.snapshots import with_prior_period
 from ledgerframe.operators.windows import fiscal_ytd
+from ledgerframe.plans import query_sql
+from ledgerframe.plans.ingest import hand_sheets
 from ledgerframe.plans.model import DEPARTMENT_GROUPS, office_branch
 from ledgerframe.session import read_table
 
@@ -358,6 +360,65 @@ def top_customers(customer_sales: DataFrame, k: int = 20, total_rank: int = 99)
     )
 
 
+def apply_inventory_adjustments(customer_sales: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Each office's monthly actual gross profit with its hand-entered inventory gain or loss added.
+
+    Sales and gross profit are summed per month and office as in
+    ``sales_actuals``.  The adjustment is the office's ``inventory_gain`` from
+    the branch-kept sheets for that month (office name compared exactly, rows
+    without a month ignored), 0 when none; the margin is recomputed on the
+    adjusted gross profit.  Both sides are reduced to month-and-office level
+    before they meet, so the join is between two small aggregates.
+    """
+    sales = (
+        _scoped(customer_sales)
+        .groupBy(F.col("sales_accounting_period").alias("month"), "branch_code", "branch_name")
+        .agg(F.sum("sales_actual").alias("sales"), F.sum("gross_profit_actual").alias("gross_profit"))
+    )
+    sheets, _ = hand_sheets(sheet_rows)
+    adjustments = (
+        sheets.filter(F.col("month").isNotNull())
+        .groupBy("month", F.col("office").alias("branch_name"))
+        .agg(F.sum("inventory_gain").alias("_gain"))
+    )
+    joined = sales.join(adjustments, ["month", "branch_name"], "left")
+    adjustment = F.coalesce(F.col("_gain"), F.lit(0).cast("bigint"))
+    adjusted = F.col("gross_profit") + adjustment
+    return joined.select(
+        "month",
+        "branch_code",
+        "branch_name",
+        "sales",
+        "gross_profit",
+        adjustment.alias("adjustment"),
+        adjusted.alias("adjusted_gross_profit"),
+        ratio(adjusted, F.col("sales")).alias("margin"),
+    )
+
+
+# DuckDB statement of the same result, built on the typed hand-sheet rows.
+APPLY_INVENTORY_ADJUSTMENTS_SQL = f"""
+WITH hand AS (
+{query_sql("ledgerframe.plans.ingest", "ingest_hand_sheets")}
+),
+adj AS (
+  SELECT month, office, SUM(inventory_gain) AS gain FROM hand WHERE month IS NOT NULL GROUP BY ALL
+),
+s AS (
+  SELECT sales_accounting_period AS month, branch_code, branch_name,
+         SUM(sales_actual) AS sales, SUM(gross_profit_actual) AS gross_profit
+  FROM (SELECT DISTINCT * FROM customer_sales)
+  WHERE (branch_code // 10) % 10 IN (1, 2, 3)
+  GROUP BY ALL
+)
+SELECT s.month, s.branch_code, s.branch_name, s.sales, s.gross_profit,
+       CAST(COALESCE(adj.gain, 0) AS BIGINT) AS adjustment,
+       CAST(s.gross_profit + COALESCE(adj.gain, 0) AS BIGINT) AS adjusted_gross_profit,
+       CASE WHEN s.sales <> 0 THEN (s.gross_profit + COALESCE(adj.gain, 0)) / s.sales END AS margin
+FROM s LEFT JOIN adj ON adj.month = s.month AND adj.office = s.branch_name
+"""
+
+
 def sales_actuals_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_actuals(read_table(spark, root, "customer_sales"))
 
@@ -397,3 +458,7 @@ def staff_performance_job(spark: SparkSession, root: str) -> DataFrame:
 def top_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(read_table(spark, root, "customer_sales"))
 
+
+
+def apply_inventory_adjustments_job(spark: SparkSession, root: str) -> DataFrame:
+    return apply_inventory_adjustments(read_table(spark, root, "customer_sales"), read_table(spark, root, "sheet_rows"))

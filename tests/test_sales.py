@@ -24,3 +24,45 @@ def test_matches_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
     n = assert_same(job(spark, root), root, query_sql("ledgerframe.plans.sales", name))
     assert n > 0
+
+
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_inventory_adjustments_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    df = sales.apply_inventory_adjustments_job(spark, root)
+    assert assert_same(df, root, sales.APPLY_INVENTORY_ADJUSTMENTS_SQL) > 0
+
+
+def test_inventory_adjustment_lands_on_its_office_only(spark):
+    # Made-up sales rows and one made-up hand-sheet, for the test only.
+    import datetime as dt
+
+    from pyspark.sql import Row
+
+    m = dt.date(2024, 5, 1)
+    sales_rows = spark.createDataFrame(
+        [
+            Row(branch_code=11, branch_name="A", department_code=101, sales_accounting_period=m,
+                sales_actual=1000, gross_profit_actual=200, source_folder=202405),
+            Row(branch_code=11, branch_name="A", department_code=101, sales_accounting_period=m,
+                sales_actual=1000, gross_profit_actual=200, source_folder=202405),
+            Row(branch_code=12, branch_name="B", department_code=103, sales_accounting_period=m,
+                sales_actual=0, gross_profit_actual=None, source_folder=202405),
+        ]
+    )
+    header = ["計上月", "支店", "営業所", "区分", "受注残", "在庫損益", "前受金", "入力状況", "作成日時", "更新日時"]
+    sheet = spark.createDataFrame(
+        [
+            Row(sheet_path="sheets/inventory_advance_x", sheet_name="入力", row_no=1, cells=header),
+            Row(sheet_path="sheets/inventory_advance_x", sheet_name="入力", row_no=2,
+                cells=["2024/5", "東部", "A", "x", "0", "-50", "0", "", "", ""]),
+            Row(sheet_path="sheets/inventory_advance_x", sheet_name="入力", row_no=3,
+                cells=["2024/5", "東部", "B", "x", "0", "30", "0", "", "", ""]),
+            Row(sheet_path="sheets/inventory_advance_x", sheet_name="入力", row_no=4,
+                cells=["", "東部", "A", "x", "0", "999", "0", "", "", ""]),
+        ]
+    )
+    got = {r.branch_name: r for r in sales.apply_inventory_adjustments(sales_rows, sheet).collect()}
+    assert (got["A"].sales, got["A"].gross_profit, got["A"].adjustment, got["A"].adjusted_gross_profit) == (1000, 200, -50, 150)
+    assert got["A"].margin == pytest.approx(0.15)
+    assert got["B"].adjustment == 30 and got["B"].adjusted_gross_profit is None and got["B"].margin is None
