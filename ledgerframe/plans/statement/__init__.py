@@ -20,12 +20,14 @@ grow, so every report after it is cheap.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.numbers import ratio
+from ledgerframe.operators.reshape import unpivot
 from ledgerframe.operators.snapshots import with_prior_period
 from ledgerframe.plans import ingest, lines, planning
 from ledgerframe.plans.model import office_branch
@@ -90,19 +92,12 @@ def _stack(df: DataFrame, node: Column, measures: dict[str, str]) -> DataFrame:
     )
 
 
-def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
-    """Every statement line as long facts ``(month, node_id, measure, value, stated)``."""
+def sales_facts(customer_sales: DataFrame, model: StatementModel | None = None) -> DataFrame:
+    """Actual sales and gross profit facts: a department's node, else its branch's unclassified node."""
     model = model or StatementModel()
-    any_frame = inputs["customer_sales"]
-    spark = any_frame.sparkSession
-    nodes = model.node_frame(spark)
-    depts = model.department_frame(spark)
-    rules = model.branch_rules
-
-    # Sales and gross profit: department code of an in-scope office, else the branch's unclassified node.
+    depts = model.department_frame(customer_sales.sparkSession)
     sales = (
-        inputs["customer_sales"]
-        .withColumn("branch", office_branch(F.col("branch_code")))
+        customer_sales.withColumn("branch", office_branch(F.col("branch_code")))
         .filter(F.col("branch").isNotNull())
         .distinct()
         .groupBy(F.col("sales_accounting_period").alias("month"), "branch", "department_code")
@@ -113,29 +108,56 @@ def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None =
         unclassified = F.when(F.col("branch") == b, F.lit(n)) if unclassified is None else unclassified.when(
             F.col("branch") == b, F.lit(n)
         )
-    sales = sales.join(depts, ["department_code", "branch"], "left")
-    sales_facts = _stack(
+    sales = sales.join(F.broadcast(depts), ["department_code", "branch"], "left")
+    return _stack(
         sales, F.coalesce(F.col("node_id"), unclassified), {"sales_actual": "sales", "gross_profit_actual": "gross_profit"}
     )
 
-    matrix = lines.own_matrix(inputs["dept_matrix"])
-    column_nodes = nodes.filter(F.col("matrix_column").isNotNull()).select(
-        F.col("matrix_column").alias("department"), "node_id", "branch", "cost_department"
-    )
 
-    # External unit: sheet-kept sales and gross profit over the months of the expense matrix, 0 where absent.
+def external_unit_facts(sheet_rows: DataFrame, dept_matrix: DataFrame, model: StatementModel | None = None) -> DataFrame:
+    """The external unit's sheet-kept sales and gross profit over the months of the expense matrix, 0 where absent."""
+    model = model or StatementModel()
     unit = next(n for n in model.nodes if n.node_id == model.external_unit)
     sheet = (
-        ingest.external_unit_sheet(inputs["sheet_rows"])
+        ingest.external_unit_sheet(sheet_rows)
         .filter((F.col("office") == unit.sheet_office) & F.col("month").isNotNull())
         .groupBy("month")
         .agg(F.sum("sales").alias("sales"), F.sum("gross_profit").alias("gross_profit"))
     )
-    months = matrix.select("month").distinct()
+    months = lines.own_matrix(dept_matrix).select("month").distinct()
     unit_rows = months.join(sheet, "month", "left").select(
         "month", F.coalesce("sales", F.lit(0)).alias("sales"), F.coalesce("gross_profit", F.lit(0)).alias("gross_profit")
     )
-    unit_facts = _stack(unit_rows, F.lit(unit.node_id), {"sales_actual": "sales", "gross_profit_actual": "gross_profit"})
+    return _stack(unit_rows, F.lit(unit.node_id), {"sales_actual": "sales", "gross_profit_actual": "gross_profit"})
+
+
+def plan_facts(plan_terms: DataFrame, model: StatementModel | None = None) -> DataFrame:
+    """Plans as stated in each month's own batch, flagged ``stated`` where the node's policy takes them as given."""
+    model = model or StatementModel()
+    spark = plan_terms.sparkSession
+    nodes = model.node_frame(spark)
+    plan = planning.plan_long(plan_terms).withColumnRenamed("node", "plan_column")
+    plan = plan.join(F.broadcast(nodes.select("branch", "plan_column", "node_id")), ["branch", "plan_column"], "inner")
+    measure = None
+    for metric, name in PLAN_MEASURES.items():
+        t = F.col("metric") == metric
+        measure = F.when(t, F.lit(name)) if measure is None else measure.when(t, F.lit(name))
+    stated = model.stated_frame(spark).withColumn("_stated", F.lit(True))
+    plan = plan.withColumn("measure", measure).withColumnRenamed("period", "month").join(
+        F.broadcast(stated), ["node_id", "measure"], "left"
+    )
+    return _fact(plan, F.col("node_id"), F.col("measure"), F.col("value"), F.coalesce(F.col("_stated"), F.lit(False)))
+
+
+def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
+    """Every statement line as long facts ``(month, node_id, measure, value, stated)``."""
+    model = model or StatementModel()
+    spark = inputs["customer_sales"].sparkSession
+    nodes = model.node_frame(spark)
+    depts = model.department_frame(spark)
+    column_nodes = nodes.filter(F.col("matrix_column").isNotNull()).select(
+        F.col("matrix_column").alias("department"), "node_id", "branch", "cost_department"
+    )
 
     # One aggregation of the matrix gives every account-set line per department column.
     terms = lines.department_profit_waterfall(inputs["dept_matrix"]).join(column_nodes, "department", "inner")
@@ -205,21 +227,13 @@ def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None =
             ).filter(F.col("node_id").isNotNull())
             interest_parts.append(_fact(mapped, F.col("node_id"), "non_operating_expenses", F.col("interest"), F.col("stated")))
 
-    # Plans as stated in each month's own batch.
-    plan = planning.plan_long(inputs["plan_terms"]).withColumnRenamed("node", "plan_column")
-    plan = plan.join(nodes.select("branch", "plan_column", "node_id"), ["branch", "plan_column"], "inner")
-    measure = None
-    for metric, name in PLAN_MEASURES.items():
-        t = F.col("metric") == metric
-        measure = F.when(t, F.lit(name)) if measure is None else measure.when(t, F.lit(name))
-    stated = model.stated_frame(spark).withColumn("_stated", F.lit(True))
-    plan = plan.withColumn("measure", measure).withColumnRenamed("period", "month").join(
-        stated, ["node_id", "measure"], "left"
-    )
-    plan_facts = _fact(plan, F.col("node_id"), F.col("measure"), F.col("value"), F.coalesce(F.col("_stated"), F.lit(False)))
-
-    parts = [sales_facts, unit_facts, opex_facts, rounded_facts, head_facts, income_facts, pivot_facts, loss_facts,
-             *interest_parts, plan_facts]
+    parts = [
+        sales_facts(inputs["customer_sales"], model),
+        external_unit_facts(inputs["sheet_rows"], inputs["dept_matrix"], model),
+        opex_facts, rounded_facts, head_facts, income_facts, pivot_facts, loss_facts,
+        *interest_parts,
+        plan_facts(inputs["plan_terms"], model),
+    ]
     facts = reduce(lambda a, b: a.unionByName(b), parts)
     return facts.groupBy("month", "node_id", "measure", "stated").agg(F.sum("value").cast(MONEY).alias("value"))
 
@@ -308,5 +322,85 @@ def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None =
     )
 
 
+def _node_labels(model: StatementModel, spark: SparkSession) -> DataFrame:
+    return model.node_frame(spark).select(
+        "node_id", "branch", F.col("label").alias("node"), F.col("kind").alias("level"), "sort_order"
+    )
+
+
+def override_subtotals(
+    plan_terms: DataFrame, customer_sales: DataFrame, model: StatementModel | None = None
+) -> DataFrame:
+    """Each subtotal's plan: its stated figure where its policy says so, else the sum of its children.
+
+    One row per month, subtotal node and plan measure, beside the node's
+    rolled-up actual sales.  ``children_sum`` is what summing the tree would
+    give, ``stated_plan`` the figure the plan sheet states for the node, and
+    ``plan`` the one the statement uses under ``policy``.  Both rollups are
+    single joins with the model's bridge, so the tree is never walked in
+    Python and every side stays at month-and-node size.
+    """
+    model = model or StatementModel()
+    spark = plan_terms.sparkSession
+    plans = plan_facts(plan_terms, model)
+    facts = plans.unionByName(sales_facts(customer_sales, model))
+    with_policy = rollup_facts(facts, model)
+    summed = rollup_facts(facts, replace(model, stated=()))
+    measures = list(PLAN_MEASURES.values())
+    used = unpivot(with_policy.select("month", "node_id", "sales_actual", *measures),
+                   ["month", "node_id", "sales_actual"], measures, "measure", "plan")
+    children = unpivot(summed.select("month", "node_id", *measures), ["month", "node_id"], measures, "measure",
+                       "children_sum")
+    stated = plans.groupBy("month", "node_id", "measure").agg(F.sum("value").alias("stated_plan"))
+    policy = model.stated_frame(spark).withColumn("policy", F.lit("stated"))
+    subtotals = _node_labels(model, spark).filter(F.col("level") != "leaf")
+    out = (
+        used.join(F.broadcast(subtotals), "node_id")
+        .join(children, ["month", "node_id", "measure"], "left")
+        .join(stated, ["month", "node_id", "measure"], "left")
+        .join(F.broadcast(policy), ["node_id", "measure"], "left")
+    )
+    return out.select(
+        F.col("month").alias("year_month"), "branch", "node_id", "node", "level", "sort_order", "measure",
+        F.coalesce(F.col("policy"), F.lit("sum")).alias("policy"),
+        "stated_plan", "children_sum", "plan", "sales_actual",
+    )
+
+
+def merge_external_unit(sheet_rows: DataFrame, dept_matrix: DataFrame, model: StatementModel | None = None) -> DataFrame:
+    """The external unit's sheet-kept sales and gross profit as statement rows of the unit and its branch total.
+
+    Months are those of the expense matrix; a month the sheet lacks reads 0,
+    this year and a year earlier.  The branch-total rows carry exactly the
+    unit's contribution to the branch's sales and gross profit.
+    """
+    model = model or StatementModel()
+    spark = sheet_rows.sparkSession
+    rolled = rollup_facts(external_unit_facts(sheet_rows, dept_matrix, model), model).select(
+        "month", "node_id", "sales_actual", "gross_profit_actual"
+    )
+    prior = with_prior_period(
+        rolled, ["node_id"], "month",
+        {"sales_actual": "sales_prev_year", "gross_profit_actual": "gross_profit_prev_year"},
+    )
+    zero = F.lit(0).cast(MONEY)
+    out = prior.join(F.broadcast(_node_labels(model, spark)), "node_id")
+    return out.select(
+        F.col("month").alias("year_month"), "branch", "node_id", "node", "level", "sort_order",
+        "sales_actual", "gross_profit_actual",
+        F.coalesce("sales_prev_year", zero).alias("sales_prev_year"),
+        F.coalesce("gross_profit_prev_year", zero).alias("gross_profit_prev_year"),
+        ratio(F.col("gross_profit_actual"), F.col("sales_actual")).alias("gross_profit_margin_actual"),
+    )
+
+
 def profit_and_loss_job(spark: SparkSession, root: str) -> DataFrame:
     return profit_and_loss(load_inputs(spark, root))
+
+
+def override_subtotals_job(spark: SparkSession, root: str) -> DataFrame:
+    return override_subtotals(read_table(spark, root, "plan_terms"), read_table(spark, root, "customer_sales"))
+
+
+def merge_external_unit_job(spark: SparkSession, root: str) -> DataFrame:
+    return merge_external_unit(read_table(spark, root, "sheet_rows"), read_table(spark, root, "dept_matrix"))
