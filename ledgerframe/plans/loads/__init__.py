@@ -8,11 +8,16 @@ twice and returns the table after the second run, which must equal the first.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.session import read_table, work_path
+from ledgerframe.sinks.catalog import apply_descriptions, described_columns, register_tables
 from ledgerframe.sinks.tables import append_evolving, load_distinct, replace_months, replace_since, replace_table
+from ledgerframe.sources.contracts import TABLE_DESCRIPTIONS
 
 
 def load_since_cutoff(
@@ -64,3 +69,21 @@ def append_with_new_columns_job(spark: SparkSession, root: str, first_new_batch:
     old = ledger.filter(F.col("source_folder") < first_new_batch).drop(*ADDED_LEDGER_COLUMNS)
     replace_table(old, target)
     return append_evolving(target, ledger.filter(F.col("source_folder") >= first_new_batch))
+
+
+def publish_descriptions(
+    spark: SparkSession, database: str, descriptions: dict[str, tuple[str | None, dict[str, str | None]]]
+) -> DataFrame:
+    """Publish each registered table's description and its column descriptions; return what the catalog holds."""
+    for table, (text, columns) in descriptions.items():
+        apply_descriptions(spark, f"`{database}`.`{table}`", text, columns)
+    return described_columns(spark, database, list(descriptions))
+
+
+def apply_descriptions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Registers the source tables of ``root`` in a new database under the shared folder and describes them."""
+    location = work_path(spark, "catalog")
+    database = f"sources_{uuid.uuid4().hex[:12]}"
+    tables = {t: os.path.join(root, f"{t}.parquet") for t in TABLE_DESCRIPTIONS}
+    register_tables(spark, database, location, tables)
+    return publish_descriptions(spark, database, TABLE_DESCRIPTIONS)
