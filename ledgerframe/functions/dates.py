@@ -30,9 +30,11 @@ def _month_start(year: Column, month: Column) -> Column:
     return F.try_to_date(F.concat_ws("-", year, month, F.lit("1")), "y-M-d")
 
 
-def parse_mixed_date(col: Column) -> Column:
+def parse_mixed_dates(col: Column, kind: str = "workbook") -> Column:
     """A contract-date cell of a progress workbook as a date, NULL when it is none.
 
+    ``kind="sheet"`` reads a hand-kept sheet month instead (``yyyy/M`` only).
+
     In order: blank and zero dates are NULL; a leading-zero year is repaired;
     an integer in (0, 100000) is a spreadsheet serial (days after 1899-12-30);
     an integer above 1e15 is epoch nanoseconds (UTC date part); ``yyyy年M月``
@@ -40,6 +42,8 @@ def parse_mixed_date(col: Column) -> Column:
     ``yyyy/M/d``, ``yyyy-MM-dd`` and ``yyyy-MM-dd HH:mm:ss`` are that day.
     Anything else, impossible dates included, is NULL.
     """
+    if kind == "sheet":
+        return sheet_month(strip_spaces(col))
     text = repair_year(strip_spaces(col))
     digits = text.rlike("^[0-9]+$")
     whole = F.when(digits, text.try_cast("decimal(38,0)"))

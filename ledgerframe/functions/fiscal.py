@@ -37,6 +37,6 @@ def month_label(month: Column) -> Column:
     return F.concat(F.year(month).cast("string"), F.lit("年"), F.month(month).cast("string"), F.lit("月"))
 
 
-def months_between_inclusive(first: Column, last: Column) -> Column:
+def month_range(first: Column, last: Column) -> Column:
     """Array of month starts from ``first`` to ``last`` inclusive."""
     return F.sequence(first, last, F.expr("interval 1 month"))

@@ -99,3 +99,13 @@ def parse_accounting_number(col: Column) -> Column:
     inner = F.when(bracketed, F.regexp_extract(text, r"^\((.*)\)$", 1)).otherwise(text)
     value = F.when(inner.rlike(_NUMBER), inner.try_cast("double"))
     return F.when(bracketed, -value).otherwise(value)
+
+
+def safe_divide(num: Column, den: Column) -> Column:
+    """``num / den`` as a double, NULL on a NULL or zero base instead of an error."""
+    return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def safe_subtract(a: Column, b: Column) -> Column:
+    """``a - b``, NULL instead of an overflow error."""
+    return F.try_subtract(a, b)

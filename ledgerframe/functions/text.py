@@ -37,3 +37,18 @@ def contains_any(col: Column, needles: list[str]) -> Column:
         term = F.instr(col, needle) > 0
         test = term if test is None else (test | term)
     return test
+
+
+def with_unit(label: Column, unit: Column | str) -> Column:
+    """A label with its unit suffix, such as ``売上高(千円)``; NULL in gives NULL out."""
+    return F.concat(label, unit if isinstance(unit, Column) else F.lit(unit))
+
+
+def without_unit(label: Column, units: str = r"\((千円|百万円|円|%)\)$") -> Column:
+    """A label with a trailing unit suffix removed, for chart names."""
+    return F.regexp_replace(label, units, "")
+
+
+def pad_code(code: Column, width: int = 3) -> Column:
+    """A numeric code as text left-padded with zeros, ``7`` giving ``007``."""
+    return F.lpad(code.cast("string"), width, "0")

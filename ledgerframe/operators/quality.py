@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.fiscal import months_between_inclusive, yyyymm
+from ledgerframe.functions.fiscal import month_range, yyyymm
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], limit: int = 10) -> DataFrame:
@@ -61,7 +61,7 @@ def batch_counts(df: DataFrame, table_name: str, batch_col: str = "source_folder
 def month_grid(spark: SparkSession, tables: Sequence[str], first: str, last: str) -> DataFrame:
     """Every listed table with every batch number of an inclusive month range."""
     names = spark.createDataFrame([(t,) for t in tables], "table_name string")
-    months = months_between_inclusive(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    months = month_range(F.lit(first).cast("date"), F.lit(last).cast("date"))
     return names.select("table_name", F.explode(months).alias("_m")).select(
         "table_name", yyyymm(F.col("_m")).alias("batch")
     )
@@ -74,3 +74,30 @@ def coverage(grid: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select("table_name", "batch", rows.alias("rows"), (rows == 0).alias("missing"))
 
 
+
+
+def compare_row_counts(current: DataFrame, backup: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """Rows before (in the backup) and after (in the current table), and the change.
+
+    Both sides are tagged and unioned, then counted with ``count_if`` in one
+    aggregation, optionally per ``by`` columns (one month, say); a group
+    present on one side only counts 0 on the other.
+    """
+    by = list(by or [])
+    tagged = current.select(*by, F.lit(True).alias("_after")).unionByName(backup.select(*by, F.lit(False).alias("_after")))
+    grouped = tagged.groupBy(*by) if by else tagged.groupBy()
+    counted = grouped.agg(
+        F.count_if(~F.col("_after")).alias("rows_before"),
+        F.count_if(F.col("_after")).alias("rows_after"),
+    )
+    return counted.withColumn("change", F.col("rows_after") - F.col("rows_before"))
+
+
+def unregistered_tables(manifest: DataFrame, registered: Sequence[str]) -> DataFrame:
+    """Routed tables that have no contract, with their number of files (an anti join)."""
+    names = manifest.sparkSession.createDataFrame([(t,) for t in registered], "table_name string")
+    return (
+        manifest.join(names, "table_name", "left_anti")
+        .groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("files"))
+    )

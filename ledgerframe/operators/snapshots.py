@@ -45,12 +45,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], batch_col: str = "source_
     return picked.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def shift_months(df: DataFrame, month_col: str, months: int = 12) -> DataFrame:
+def shift_period(df: DataFrame, month_col: str, months: int = 12) -> DataFrame:
     """Every row moved ``months`` forward, so it reads as the value a year later."""
     return df.withColumn(month_col, F.add_months(F.col(month_col), months))
 
 
-def with_prior_period(
+def with_prior_year(
     df: DataFrame,
     keys: Sequence[str],
     month_col: str,
@@ -72,3 +72,24 @@ def with_prior_period(
         cond = cond & F.col(k).eqNullSafe(F.col(f"_p_{k}"))
     joined = df.join(prior, cond, "left")
     return joined.drop("_p_month", *[f"_p_{k}" for k in keys])
+
+
+def latest_event_age(
+    rows: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    event_date: str,
+    report_month: str,
+    latest_name: str = "latest_event_date",
+    age_name: str = "days_since_event",
+) -> DataFrame:
+    """Each row with its key's latest event date and the days from it to the next month's first day.
+
+    Events are reduced to one date per key before the left join, so a key
+    with many events never multiplies the rows.  The latest event is taken
+    over all events and may lie after the report month, giving a negative age.
+    """
+    latest = events.groupBy(*keys).agg(F.max(event_date).alias(latest_name))
+    joined = rows.join(latest, list(keys), "left")
+    next_month = F.add_months(F.trunc(F.col(report_month), "month"), 1)
+    return joined.withColumn(age_name, F.datediff(next_month, F.col(latest_name)).cast("int"))

@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.dates import is_blank_or_zero_date, parse_mixed_date, sheet_month, sheet_timestamp
-from ledgerframe.functions.numbers import parse_amount, parse_rate, parse_sheet_integer
+from ledgerframe.functions.dates import is_blank_or_zero_date, parse_mixed_dates
+from ledgerframe.functions.numbers import parse_amount
+from ledgerframe.operators.conform import coerce_sheet_types, coerce_types
+from ledgerframe.operators.quality import unregistered_tables
 from ledgerframe.session import read_table, work_path
 from ledgerframe.sinks.tables import path_exists, read_back, replace_table
 from ledgerframe.sources.contracts import EXTERNAL_UNIT, INVENTORY_ADVANCE, PROGRESS, REGISTRY
 from ledgerframe.sources.landing import landing_manifest
-from ledgerframe.sources.sheets import contract_findings, headers, located_cells, positions
+from ledgerframe.sources.sheets import check_contract, headers, located_cells, positions
 
 LANDING_PREFIX = "landing/"
 INVENTORY_PREFIX = "sheets/inventory_advance"
@@ -38,14 +40,14 @@ def _batch_of(path):
 def check_sheet_contract(sheet_rows: DataFrame) -> DataFrame:
     """Every delivered progress workbook against its contract: missing columns, extras, data rows, severity."""
     per_sheet = headers(_landing(sheet_rows), normalize=True)
-    findings = contract_findings(per_sheet, PROGRESS.headers)
+    findings = check_contract(per_sheet, PROGRESS.headers)
     return findings.select("sheet_path", "missing_columns", "extra_columns", "data_rows", "severity")
 
 
 def _progress_cells(sheet_rows: DataFrame) -> DataFrame:
     """Data rows of accepted progress files with the raw text of each contract column."""
     rows = _landing(sheet_rows)
-    findings = contract_findings(headers(rows, normalize=True), PROGRESS.headers)
+    findings = check_contract(headers(rows, normalize=True), PROGRESS.headers)
     accepted = findings.filter(F.col("severity") != "error")
     return located_cells(rows, positions(accepted, PROGRESS.headers), len(PROGRESS.headers))
 
@@ -54,7 +56,7 @@ def parse_sheet_dates(sheet_rows: DataFrame) -> DataFrame:
     """The contract-date cell of each accepted progress row, parsed, with a flag for non-dates."""
     cells = _progress_cells(sheet_rows)
     raw = F.coalesce(F.col("_c2"), F.lit(""))
-    parsed = parse_mixed_date(raw)
+    parsed = parse_mixed_dates(raw)
     return cells.select(
         "sheet_path",
         "row_no",
@@ -74,18 +76,13 @@ def parse_sheet_amounts(sheet_rows: DataFrame) -> DataFrame:
 def progress_table(sheet_rows: DataFrame) -> DataFrame:
     """Typed rows of every accepted progress workbook."""
     cells = _progress_cells(sheet_rows)
-    text = [F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(len(PROGRESS.headers))]
-    return cells.select(
+    named = cells.select(
         _batch_of(F.col("sheet_path")).alias("source_folder"),
         "sheet_path",
         "row_no",
-        text[0].alias("property_number"),
-        text[1].alias("customer_name"),
-        parse_mixed_date(text[2]).alias("contract_date"),
-        parse_amount(text[3]).alias("contract_amount"),
-        parse_rate(text[4]).alias("completion_rate"),
-        text[5].alias("note"),
+        *[F.coalesce(F.col(f"_c{i}"), F.lit("")).alias(name) for i, name in enumerate(PROGRESS.names)],
     )
+    return coerce_types(named, PROGRESS)
 
 
 def ingest_summary(sheet_rows: DataFrame) -> DataFrame:
@@ -107,16 +104,6 @@ def discover_landing_files(sheet_rows: DataFrame, since: int | None = None) -> D
     return landing_manifest(sheet_rows, since)
 
 
-def unregistered_tables(manifest: DataFrame) -> DataFrame:
-    """Routed tables that have no contract, with their number of files."""
-    registered = manifest.sparkSession.createDataFrame([(t,) for t in REGISTRY], "table_name string")
-    return (
-        manifest.join(registered, "table_name", "left_anti")
-        .groupBy("table_name")
-        .agg(F.count(F.lit(1)).alias("files"))
-    )
-
-
 @dataclass
 class WorkbookLoad:
     """Outcome of a workbook load: the typed table and the findings around it."""
@@ -145,22 +132,18 @@ def ingest_progress_workbooks(sheet_rows: DataFrame, staging_root: str) -> Workb
     return WorkbookLoad(
         table=staged,
         rejected=rejected,
-        unregistered=unregistered_tables(discover_landing_files(sheet_rows)),
+        unregistered=unregistered_tables(discover_landing_files(sheet_rows), list(REGISTRY)),
         summary=ingest_summary(sheet_rows),
     )
 
 
 def _sheet_table(rows: DataFrame, contract_headers: list[str]) -> tuple[DataFrame, DataFrame]:
     per_sheet = headers(rows)
-    findings = contract_findings(per_sheet, contract_headers)
+    findings = check_contract(per_sheet, contract_headers)
     cells = located_cells(rows, positions(per_sheet, contract_headers), len(contract_headers))
     return cells, findings
 
 
-def _int(c):
-    return F.when(c.isNotNull(), parse_sheet_integer(c))
-
-
 def hand_sheets(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed rows of the branch inventory and advances sheets, and the per-sheet contract findings.
 
@@ -169,38 +152,20 @@ def hand_sheets(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows = sheet_rows.filter(F.col("sheet_path").startswith(INVENTORY_PREFIX))
     cells, findings = _sheet_table(rows, INVENTORY_ADVANCE.headers)
-    c = [F.col(f"_c{i}") for i in range(len(INVENTORY_ADVANCE.headers))]
-    typed = cells.select(
+    named = cells.select(
         F.col("sheet_path").alias("source_sheet"),
         "row_no",
-        sheet_month(c[0]).alias("month"),
-        c[1].alias("branch"),
-        c[2].alias("office"),
-        c[3].alias("category"),
-        _int(c[4]).alias("order_backlog"),
-        _int(c[5]).alias("inventory_gain"),
-        _int(c[6]).alias("advances"),
-        c[7].alias("input_status"),
-        sheet_timestamp(c[8]).alias("created_at"),
-        sheet_timestamp(c[9]).alias("updated_at"),
+        *[F.col(f"_c{i}").alias(name) for i, name in enumerate(INVENTORY_ADVANCE.names)],
     )
-    return typed, findings
+    return coerce_sheet_types(named, INVENTORY_ADVANCE), findings
 
 
 def external_unit_sheet(sheet_rows: DataFrame) -> DataFrame:
     """Typed rows of the external unit's hand-kept sales sheet."""
     rows = sheet_rows.filter(F.col("sheet_path") == EXTERNAL_UNIT_PATH)
     cells, _ = _sheet_table(rows, EXTERNAL_UNIT.headers)
-    c = [F.col(f"_c{i}") for i in range(len(EXTERNAL_UNIT.headers))]
-    return cells.select(
-        "row_no",
-        sheet_month(c[0]).alias("month"),
-        c[1].alias("branch"),
-        c[2].alias("office"),
-        _int(c[3]).alias("sales"),
-        _int(c[4]).alias("gross_profit"),
-        c[5].alias("input_status"),
-    )
+    named = cells.select("row_no", *[F.col(f"_c{i}").alias(name) for i, name in enumerate(EXTERNAL_UNIT.names)])
+    return coerce_sheet_types(named, EXTERNAL_UNIT)
 
 
 def replace_hand_sheets(sheet_rows: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:

@@ -15,10 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.numbers import round_div
-from ledgerframe.functions.text import contains_any, strip_spaces
-from ledgerframe.operators.allocation import ratio_table, share_of_total, with_recipients
+from ledgerframe.functions.text import strip_spaces
+from ledgerframe.operators.aggregation import account_set_totals, keyword_split_totals
+from ledgerframe.operators.allocation import (
+    allocate_by_share,
+    allocate_rounded,
+    carve_out,
+    lagged_balance_charge,
+    ratio_table,
+    with_recipients,
+)
+from ledgerframe.operators.measures import profit_waterfall
 from ledgerframe.operators.reshape import pivot_max, unpivot
-from ledgerframe.operators.snapshots import own_month, with_prior_period
+from ledgerframe.operators.snapshots import own_month, with_prior_year
 from ledgerframe.plans.model import (
     DEPARTMENT_COLUMNS,
     GROSS_PROFIT_ACCOUNT,
@@ -57,27 +66,6 @@ def own_matrix(dept_matrix: DataFrame) -> DataFrame:
     )
 
 
-def account_totals(
-    matrix: DataFrame,
-    accounts: Sequence[str],
-    value_name: str,
-    columns: Sequence[str] = DEPARTMENT_COLUMNS,
-    empty_as_zero: bool = True,
-) -> DataFrame:
-    """Per month (with own-month rows) and department column, the sum over a set of accounts.
-
-    NULL cells are skipped; with ``empty_as_zero`` a month without a matching
-    account (or only NULL cells) gives 0, else NULL.
-    """
-    test = F.col("code").isin(list(accounts))
-    aggs = []
-    for c in columns:
-        total = F.sum(F.when(test, F.col(c)))
-        aggs.append((F.coalesce(total, F.lit(0).cast("bigint")) if empty_as_zero else total).alias(c))
-    wide = matrix.groupBy("month").agg(*aggs)
-    return unpivot(wide, ["month"], list(columns), "department", value_name)
-
-
 def matrix_long(dept_matrix: DataFrame) -> DataFrame:
     """The matrix unpivoted once: month, account, department column, amount (NULLs kept)."""
     rows = own_matrix(dept_matrix).select("month", "code", "subject_name", *DEPARTMENT_COLUMNS)
@@ -86,13 +74,13 @@ def matrix_long(dept_matrix: DataFrame) -> DataFrame:
 
 def operating_expenses_by_column(dept_matrix: DataFrame) -> DataFrame:
     """Operating expenses per month and department column, beside the same figure a year earlier."""
-    opex = account_totals(own_matrix(dept_matrix), OPEX_ACCOUNTS, "opex")
-    return with_prior_period(opex, ["department"], "month", {"opex": "prior_year_opex"})
+    opex = account_set_totals(own_matrix(dept_matrix), OPEX_ACCOUNTS, "opex", DEPARTMENT_COLUMNS)
+    return with_prior_year(opex, ["department"], "month", {"opex": "prior_year_opex"})
 
 
 def head_office_charges(dept_matrix: DataFrame) -> DataFrame:
     """Head-office charge per month and department column, without allocation."""
-    return account_totals(own_matrix(dept_matrix), [HEAD_OFFICE_ACCOUNT], "head_office_charge")
+    return account_set_totals(own_matrix(dept_matrix), [HEAD_OFFICE_ACCOUNT], "head_office_charge", DEPARTMENT_COLUMNS)
 
 
 def income_accounts_pivot(dept_matrix: DataFrame) -> DataFrame:
@@ -139,22 +127,24 @@ def department_profit_waterfall(dept_matrix: DataFrame) -> DataFrame:
         total = F.sum(F.when(F.col("code").isin(accounts), F.col("amount")))
         aggs.append((total if term == "gross_profit" else F.coalesce(total, zero)).alias(term))
     t = long.groupBy("month", "department").agg(*aggs)
-    operating = F.col("gross_profit") - F.col("opex")
-    recurring = (
-        operating + F.col("rebate") + F.col("other_income") - F.col("interest") - F.col("loss") - F.col("head_office")
+    t = profit_waterfall(
+        t, F.col("gross_profit"), F.col("opex"),
+        additions=[F.col("rebate"), F.col("other_income")],
+        subtractions=[F.col("interest"), F.col("loss"), F.col("head_office")],
+        zero=zero,
     )
     return t.select(
         "month",
         "department",
         "gross_profit",
         "opex",
-        operating.alias("operating_income"),
+        "operating_income",
         "rebate",
         "other_income",
         "interest",
         "loss",
         "head_office",
-        recurring.alias("recurring_profit"),
+        "recurring_profit",
     )
 
 
@@ -178,12 +168,9 @@ def _ledger(ledger_entries: DataFrame, kind: str) -> DataFrame:
 def rebate_and_other_income(ledger_entries: DataFrame, keywords: Sequence[str] = REBATE_KEYWORDS) -> DataFrame:
     """Income ledger per month and department, split into rebates and other income by memo."""
     rows = _ledger(ledger_entries, "income")
-    memo = F.col("description_comment")
-    is_rebate = contains_any(memo, list(keywords))
-    zero = F.lit(0).cast("bigint")
-    return rows.groupBy("month", "department_code").agg(
-        F.coalesce(F.sum(F.when(is_rebate, F.col("amount"))), zero).alias("rebate"),
-        F.coalesce(F.sum(F.when(memo.isNotNull() & ~is_rebate, F.col("amount"))), zero).alias("other_income"),
+    return keyword_split_totals(
+        rows, ["month", "department_code"], F.col("description_comment"), keywords, F.col("amount"),
+        "rebate", "other_income",
     )
 
 
@@ -204,7 +191,7 @@ def _own_ratios(alloc_ratios: DataFrame, branch: str, category: str) -> DataFram
 
 def allocate_shared_opex(dept_matrix: DataFrame, alloc_ratios: DataFrame) -> DataFrame:
     """The south common department's expenses shared among its departments by stated ratios."""
-    opex = account_totals(own_matrix(dept_matrix), OPEX_ACCOUNTS, "pool", columns=[SOUTH_POOL_COLUMN])
+    opex = account_set_totals(own_matrix(dept_matrix), OPEX_ACCOUNTS, "pool", columns=[SOUTH_POOL_COLUMN])
     grid = with_recipients(opex.select("month", "pool"), list(SOUTH_RECIPIENTS))
     ratios = _own_ratios(alloc_ratios, SOUTH_BRANCH, OPEX_CATEGORY)
     joined = grid.join(ratios, ["month", "department"], "left")
@@ -238,11 +225,8 @@ def allocate_opex_rounded(dept_matrix: DataFrame, alloc_ratios: DataFrame) -> Da
         F.explode(cells).alias("cell")
     ).select("month", "cell.department", "cell.direct_k", "pool_k")
     ratios = _own_ratios(alloc_ratios, SOUTH_BRANCH, OPEX_CATEGORY)
-    joined = long.join(ratios, ["month", "department"], "left")
-    share = F.col("direct_k").cast("double") + F.col("pool_k").cast("double") * F.coalesce(F.col("ratio"), F.lit(0.0))
-    return joined.select(
-        "month", "department", "direct_k", "pool_k", (F.round(share).cast("bigint") * 1000).alias("opex")
-    )
+    allocated = allocate_rounded(long, ratios, ["month", "department"], "direct_k", "pool_k", unit=1000, name="opex")
+    return allocated.select("month", "department", "direct_k", "pool_k", "opex")
 
 
 def _narrow_rate(rate: Column) -> Column:
@@ -257,7 +241,7 @@ def lagged_receivable_interest(billing_balances: DataFrame, interest_rates: Data
         .withColumn("branch", office_branch(F.col("branch_code")))
         .filter(F.col("branch").isNotNull())
         .select(
-            F.add_months(F.col("sales_month"), 1).alias("month"),
+            F.col("sales_month").alias("month"),
             "branch",
             "branch_code",
             F.col("current_month_accounts_receivable").alias("receivable"),
@@ -266,29 +250,26 @@ def lagged_receivable_interest(billing_balances: DataFrame, interest_rates: Data
     rates = interest_rates.filter(
         (F.col("category") == RECEIVABLE_CATEGORY) & (F.col("breakdown") == RECEIVABLE_BREAKDOWN)
     ).select(F.col("year_month").alias("month"), "branch", "interest_rate")
-    pairs = balances.join(rates, ["month", "branch"], "inner").select(
-        "month", "branch_code", "receivable", "interest_rate"
-    ).distinct()
-    charge = (F.col("receivable").cast("decimal(19,0)") * _narrow_rate(F.col("interest_rate"))).cast("decimal(38,9)")
-    return pairs.withColumn("charge", charge)
+    charged = lagged_balance_charge(
+        balances, rates, "month", ["branch"], "receivable", "interest_rate", carry=["branch_code"]
+    )
+    return charged.select(
+        "month", "branch_code", F.col("balance").alias("receivable"), F.col("rate").alias("interest_rate"), "charge"
+    )
 
 
 def interest_carve_out(
     dept_matrix: DataFrame, billing_balances: DataFrame, interest_rates: DataFrame, offices: Sequence[int] = EAST_OFFICES
 ) -> DataFrame:
     """East department interest expense less the lagged receivables charge its offices carry."""
-    parent = account_totals(own_matrix(dept_matrix), [INTEREST_ACCOUNT], "parent", columns=["east_department"])
+    parent = account_set_totals(own_matrix(dept_matrix), [INTEREST_ACCOUNT], "parent", columns=["east_department"])
     charges = (
         lagged_receivable_interest(billing_balances, interest_rates)
         .filter(F.col("branch_code").isin(list(offices)))
-        .groupBy("month")
-        .agg(F.sum("charge").alias("child"))
-    )
-    joined = parent.select("month", "parent").join(charges, "month", "left")
-    child = F.coalesce(F.col("child"), F.lit(0).cast("decimal(38,9)")).cast("decimal(38,9)")
-    return joined.select(
-        "month", "parent", child.alias("child"), (F.col("parent").cast("decimal(38,9)") - child).cast("decimal(38,9)").alias("remainder")
+        .select("month", F.col("charge").alias("child"))
     )
+    carved = carve_out(parent.select("month", "parent"), charges, ["month"], "parent", "child")
+    return carved.select("month", "parent", "child", "remainder")
 
 
 def own_stock(stock_levels: DataFrame) -> DataFrame:
@@ -309,7 +290,7 @@ def allocate_stock_interest_by_share(interest_rates: DataFrame, stock_levels: Da
         .agg(F.sum("amount").alias("stock"))
     )
     joined = pool.join(stock, ["branch", "month"], "inner")
-    shared = share_of_total(joined, ["branch", "month"], "stock", F.col("pool"))
+    shared = allocate_by_share(joined, ["branch", "month"], "stock", F.col("pool"))
     return shared.select("branch", "month", "department", "share", "allocated")
 
 

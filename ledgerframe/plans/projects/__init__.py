@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.numbers import round_div, thousands
-from ledgerframe.operators.snapshots import latest_per_key, own_month
+from ledgerframe.operators.snapshots import latest_event_age, latest_per_key, own_month
 from ledgerframe.session import read_table
 
 
@@ -57,15 +57,14 @@ def project_progress(projects: DataFrame, project_billings: DataFrame) -> DataFr
     date per project before the join.
     """
     rows = own_month(projects, "property_period").distinct()
-    last_billing = project_billings.groupBy("property_number").agg(
-        F.max("final_billing_sales_date").alias("last_billing_date")
+    joined = latest_event_age(
+        rows, project_billings, ["property_number"], "final_billing_sales_date", "property_period",
+        latest_name="last_billing_date", age_name="days_since_billing",
     )
-    joined = rows.join(last_billing, "property_number", "left")
     budget = F.col("execution_budget")
     variance = F.when(
         budget > 0, round_div((budget - F.col("purchase_actual")) * 100, budget, 1)
     )
-    next_month = F.add_months(F.trunc("property_period", "month"), 1)
     return joined.select(
         F.col("property_period").alias("report_month"),
         "property_number",
@@ -76,7 +75,7 @@ def project_progress(projects: DataFrame, project_billings: DataFrame) -> DataFr
         thousands(F.col("purchase_actual")).alias("purchase_k"),
         variance.alias("variance_pct"),
         "last_billing_date",
-        F.datediff(next_month, F.col("last_billing_date")).cast("int").alias("days_since_billing"),
+        "days_since_billing",
     )
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.text import strip_spaces
+from ledgerframe.operators.aggregation import union_sources
 from ledgerframe.operators.quality import (
+    compare_row_counts,
     batch_counts,
     coverage,
     duplicate_keys,
@@ -43,15 +43,11 @@ ALL_TABLES = [
 BACKUP_TABLES = ["customer_sales", "staff_sales", "ledger_entries", "projects"]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def batch_coverage(
     spark: SparkSession, tables: dict[str, DataFrame], first: str = "2021-09-01", last: str = "2025-10-01"
 ) -> DataFrame:
     """Rows per table and monthly batch over an expected range; missing batches show 0."""
-    counts = _union([batch_counts(df, name) for name, df in tables.items()])
+    counts = union_sources([batch_counts(df, name) for name, df in tables.items()])
     return coverage(month_grid(spark, list(tables), first, last), counts)
 
 
@@ -62,7 +58,7 @@ def key_uniqueness(tables: dict[str, DataFrame], keys: dict[str, list[str]] = DE
         for name, df in tables.items()
         if name in keys and all(k in df.columns for k in keys[name])
     ]
-    return _union(parts)
+    return union_sources(parts)
 
 
 def duplicate_rows(tables: dict[str, DataFrame], since: int | None = None) -> DataFrame:
@@ -78,7 +74,7 @@ def duplicate_rows(tables: dict[str, DataFrame], since: int | None = None) -> Da
                 continue
             df = df.filter(F.col("source_folder") >= since)
         parts.append(row_copies(df, name))
-    return _union(parts)
+    return union_sources(parts)
 
 
 def catch_all_leaks(dept_matrix: DataFrame, column: str = "others", limit: int = 20) -> DataFrame:
@@ -109,12 +105,8 @@ def backup_and_count(
             loaded = df.agg(F.max("source_folder")).first()[0]
         before = df.filter(F.col("source_folder") < loaded)
         backup = backup_table(before, f"{backup_root.rstrip('/')}/{name}", partition_by=["source_folder"])
-        after = df.agg(
-            F.count(F.lit(1)).alias("rows_after"),
-            F.count_if(F.col("source_folder") == loaded).alias("batch_rows"),
-        )
-        counted = backup.agg(F.count(F.lit(1)).alias("rows_before"))
-        row = after.withColumn("rows_before", counted.scalar())
+        loaded_rows = df.agg(F.count_if(F.col("source_folder") == loaded)).scalar()
+        row = compare_row_counts(df, backup).withColumn("batch_rows", loaded_rows)
         parts.append(
             row.select(
                 F.lit(name).alias("table_name"),
@@ -125,7 +117,7 @@ def backup_and_count(
                 "batch_rows",
             )
         )
-    return _union(parts)
+    return union_sources(parts)
 
 
 def _tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:

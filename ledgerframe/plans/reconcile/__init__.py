@@ -57,7 +57,7 @@ class Tolerances:
     margin_large: float = 2.0
 
 
-def normalize_label(col: Column) -> Column:
+def normalize_labels(col: Column) -> Column:
     """A report label as compared: brackets and percent narrowed, unit suffix and all spaces removed, synonyms mapped."""
     narrowed = F.translate(col, "（）％", "()%")
     no_space = F.regexp_replace(narrowed, "[ \\t\\r\\n　]", "")
@@ -77,11 +77,11 @@ def computed_cells(report: DataFrame) -> DataFrame:
         is_margin, F.round(F.col("value") * 100, 1)
     ).otherwise(round_div(F.round(F.col("value")).cast("decimal(38,0)"), F.lit(1000)).cast("double"))
     return report.filter(~F.col("secondary_category_graphname").isin(ratio_labels)).select(
-        normalize_label(F.col("main_department")).alias("main_department"),
+        normalize_labels(F.col("main_department")).alias("main_department"),
         F.col("date").alias("year_month"),
-        normalize_label(F.col("main_category")).alias("main_category"),
-        normalize_label(F.col("secondary_category_graphname")).alias("secondary_category"),
-        normalize_label(F.col("secondary_department")).alias("secondary_department"),
+        normalize_labels(F.col("main_category")).alias("main_category"),
+        normalize_labels(F.col("secondary_category_graphname")).alias("secondary_category"),
+        normalize_labels(F.col("secondary_department")).alias("secondary_department"),
         value.alias("computed_value"),
         is_margin.alias("is_margin"),
     )
@@ -91,11 +91,11 @@ def transcript_cells(transcript: DataFrame) -> DataFrame:
     """Transcript rows with normalised labels and parsed numbers; ratio columns dropped."""
     ratio_labels = [SCENARIO_LABEL[s] for s in RATIO_SCENARIOS]
     cells = transcript.select(
-        normalize_label(F.col("main_department")).alias("main_department"),
+        normalize_labels(F.col("main_department")).alias("main_department"),
         F.col("year_month"),
-        normalize_label(F.col("main_category")).alias("main_category"),
-        normalize_label(F.col("secondary_category")).alias("secondary_category"),
-        normalize_label(F.col("secondary_department")).alias("secondary_department"),
+        normalize_labels(F.col("main_category")).alias("main_category"),
+        normalize_labels(F.col("secondary_category")).alias("secondary_category"),
+        normalize_labels(F.col("secondary_department")).alias("secondary_department"),
         F.col("cell_text"),
         parse_accounting_number(F.col("cell_text")).alias("expected_value"),
     )

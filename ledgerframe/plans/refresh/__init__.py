@@ -47,7 +47,7 @@ MART_TABLES = {
 def _overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
     """Replace the partitions present in ``df``; all others stay as they are."""
     (
-        df.repartition(column)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -120,8 +120,8 @@ def warehouse_checks(spark: SparkSession, written: dict[str, tuple[str, str, lis
         table = spark.read.parquet(path)
         row = fingerprint(table)
         if keys:
-            dupes = key_counts(table, keys, name).select(F.col("duplicates").alias("duplicated_keys"))
-            row = row.crossJoin(dupes)
+            dupes = key_counts(table, keys, name).select(F.col("duplicates"))
+            row = row.withColumn("duplicated_keys", dupes.scalar())
         else:
             row = row.withColumn("duplicated_keys", F.lit(None).cast("bigint"))
         parts.append(row.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows", "fingerprint",

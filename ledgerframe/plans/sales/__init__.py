@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.fiscal import fiscal_month, fiscal_start, fiscal_year, month_label, yyyymm
 from ledgerframe.functions.numbers import pct_of_positive, ratio
+from ledgerframe.operators.aggregation import with_total_row
+from ledgerframe.operators.conform import regroup_dimension
 from ledgerframe.operators.ranking import top_k_per_group
-from ledgerframe.operators.snapshots import with_prior_period
+from ledgerframe.operators.snapshots import with_prior_year
 from ledgerframe.operators.windows import fiscal_ytd
 from ledgerframe.plans import query_sql
 from ledgerframe.plans.ingest import hand_sheets
@@ -50,7 +52,7 @@ def sales_with_prior_year(customer_sales: DataFrame) -> DataFrame:
         .groupBy("month", "department_code")
         .agg(F.sum("sales").alias("sales"), F.sum("gross_profit").alias("gross_profit"))
     )
-    return with_prior_period(
+    return with_prior_year(
         monthly,
         ["department_code"],
         "month",
@@ -70,7 +72,7 @@ def branch_scorecard(customer_sales: DataFrame) -> DataFrame:
         .groupBy("branch", F.col("sales_accounting_period").alias("month"))
         .agg(F.sum("sales_target").alias("plan"), F.sum("sales_actual").alias("actual"))
     )
-    with_prior = with_prior_period(monthly, ["branch"], "month", {"actual": "prior_year"})
+    with_prior = with_prior_year(monthly, ["branch"], "month", {"actual": "prior_year"})
     ytd = fiscal_ytd(
         with_prior,
         ["branch"],
@@ -189,11 +191,7 @@ def regroup_departments(customer_sales: DataFrame, groups: dict[str, list[int]]
         .filter(F.col("department_code").isNotNull())
         .distinct()
     )
-    group = None
-    for name, codes in groups.items():
-        test = F.col("department_code").isin(codes)
-        group = F.when(test, F.lit(name)) if group is None else group.when(test, F.lit(name))
-    return dims.withColumn("group_name", group)
+    return regroup_dimension(dims, groups, "department_code")
 
 
 def _pct(num: str, den: str, digits: int = 0):
@@ -203,31 +201,19 @@ def _pct(num: str, den: str, digits: int = 0):
 def sales_by_category(staff_sales: DataFrame, total_code: int = 999) -> DataFrame:
     """Per product division and month, monthly and YTD sales, ratios and margins, with a total row."""
     base = staff_sales.distinct()
-    sums = [
-        F.sum("sales_actual").alias("sales"),
-        F.sum("gross_profit_actual").alias("gross_profit"),
-        F.sum("prev_year_sales_actual").alias("prior_sales"),
-        F.sum("prev_year_gross_profit_actual").alias("prior_gross_profit"),
-    ]
-    grouped = base.groupingSets(
-        [["sales_accounting_period", "division_code"], ["sales_accounting_period"]],
-        "sales_accounting_period",
-        "division_code",
-    ).agg(*sums, F.grouping_id().alias("_gid"))
-    monthly = grouped.select(
-        F.col("sales_accounting_period").alias("month"),
-        F.when(F.col("_gid") == 1, F.lit(total_code).cast("bigint")).otherwise(F.col("division_code")).alias(
-            "division_code"
-        ),
-        F.col("_gid"),
-        "sales",
-        "gross_profit",
-        "prior_sales",
-        "prior_gross_profit",
-    )
+    sums = {
+        "sales": F.sum("sales_actual"),
+        "gross_profit": F.sum("gross_profit_actual"),
+        "prior_sales": F.sum("prev_year_sales_actual"),
+        "prior_gross_profit": F.sum("prev_year_gross_profit_actual"),
+    }
+    grouped = with_total_row(
+        base, ["sales_accounting_period"], "division_code", sums, F.lit(total_code).cast("bigint")
+    )
+    monthly = grouped.withColumnRenamed("sales_accounting_period", "month")
     ytd = fiscal_ytd(
         monthly,
-        ["_gid", "division_code"],
+        ["is_total", "division_code"],
         "month",
         {
             "sales": "ytd_sales",

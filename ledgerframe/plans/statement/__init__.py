@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.numbers import ratio
+from ledgerframe.operators.measures import apply_adjustments, profit_waterfall
 from ledgerframe.operators.reshape import unpivot
-from ledgerframe.operators.snapshots import with_prior_period
+from ledgerframe.operators.snapshots import with_prior_year
 from ledgerframe.plans import ingest, lines, planning
 from ledgerframe.plans.model import office_branch
 from ledgerframe.plans.statement.model import StatementModel
@@ -269,21 +270,25 @@ def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None =
                                            "sort_order", "main", "sheet_office")
     wide = wide.join(nodes, "node_id", "inner")
     zero = F.lit(0).cast(MONEY)
-    opex = F.coalesce(F.col("operating_expense_actual"), zero)
-    operating = F.col("gross_profit_actual") - opex
     subtract_loss = F.col("branch").isin(model.branches_with("loss_in_recurring", True))
-    recurring = (
-        operating
-        + F.coalesce(F.col("rebate_income"), zero)
-        + F.coalesce(F.col("other_non_operating_income"), zero)
-        - F.coalesce(F.col("non_operating_expenses"), zero)
-        - F.when(subtract_loss, F.coalesce(F.col("miscellaneous_loss"), zero)).otherwise(zero)
-        - F.coalesce(F.col("head_office_expense"), zero)
+    wide = profit_waterfall(
+        wide,
+        F.col("gross_profit_actual"),
+        F.col("operating_expense_actual"),
+        additions=[F.col("rebate_income"), F.col("other_non_operating_income")],
+        subtractions=[
+            F.col("non_operating_expenses"),
+            F.when(subtract_loss, F.col("miscellaneous_loss")),
+            F.col("head_office_expense"),
+        ],
+        zero=zero,
+        operating_name="operating_income_actual",
+        recurring_name="recurring_profit_actual",
     )
     wide = wide.withColumns(
-        {"operating_income_actual": operating.cast(MONEY), "recurring_profit_actual": recurring.cast(MONEY)}
+        {c: F.col(c).cast(MONEY) for c in ("operating_income_actual", "recurring_profit_actual")}
     )
-    prior = with_prior_period(
+    prior = with_prior_year(
         wide,
         ["node_id"],
         "month",
@@ -296,26 +301,21 @@ def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None =
     )
     # Hand-entered inventory gains and losses, added to the matching node only.
     adjustments, _ = ingest.hand_sheets(inputs["sheet_rows"])
-    adjustments = (
-        adjustments.filter(F.col("month").isNotNull())
-        .groupBy("month", F.col("office").alias("sheet_office"))
-        .agg(F.sum("inventory_gain").cast(MONEY).alias("_adjustment"))
-    )
-    adjusted = prior.join(adjustments, ["month", "sheet_office"], "left")
-    adj = F.coalesce(F.col("_adjustment"), zero)
-    adjusted = adjusted.withColumns(
-        {
-            "gross_profit_actual": F.col("gross_profit_actual") + adj,
-            "operating_income_actual": F.col("operating_income_actual") + adj,
-            "recurring_profit_actual": F.col("recurring_profit_actual") + adj,
-        }
+    adjustments = adjustments.filter(F.col("month").isNotNull()).select(
+        "month", F.col("office").alias("sheet_office"), F.col("inventory_gain").cast(MONEY).alias("inventory_gain")
     )
-    adjusted = adjusted.withColumns(
-        {
-            "gross_profit_margin_actual": ratio(F.col("gross_profit_actual"), F.col("sales_actual")),
-            "gross_profit_margin_target": ratio(F.col("gross_profit_target"), F.col("sales_target")),
-            "gross_profit_margin_prev_year": ratio(F.col("gross_profit_prev_year"), F.col("sales_prev_year")),
-        }
+    adjusted = apply_adjustments(
+        prior,
+        adjustments,
+        ["month", "sheet_office"],
+        "inventory_gain",
+        ["gross_profit_actual", "operating_income_actual", "recurring_profit_actual"],
+        margins={
+            "gross_profit_margin_actual": ("gross_profit_actual", "sales_actual"),
+            "gross_profit_margin_target": ("gross_profit_target", "sales_target"),
+            "gross_profit_margin_prev_year": ("gross_profit_prev_year", "sales_prev_year"),
+        },
+        zero=zero,
     )
     return adjusted.select(
         F.col("month").alias("year_month"), "branch", "node_id", "node", "level", "sort_order", "main", *METRIC_COLUMNS
@@ -379,7 +379,7 @@ def merge_external_unit(sheet_rows: DataFrame, dept_matrix: DataFrame, model: St
     rolled = rollup_facts(external_unit_facts(sheet_rows, dept_matrix, model), model).select(
         "month", "node_id", "sales_actual", "gross_profit_actual"
     )
-    prior = with_prior_period(
+    prior = with_prior_year(
         rolled, ["node_id"], "month",
         {"sales_actual": "sales_prev_year", "gross_profit_actual": "gross_profit_prev_year"},
     )

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.fiscal import fiscal_month, fiscal_year, month_label, yyyymm
 from ledgerframe.functions.numbers import ratio, round_div, thousands
-from ledgerframe.operators.snapshots import with_prior_period
+from ledgerframe.operators.ranking import label_order
+from ledgerframe.operators.snapshots import with_prior_year
+from ledgerframe.operators.windows import fiscal_range_total
 from ledgerframe.plans import ingest
 from ledgerframe.plans.model import BRANCH_ORDER
 from ledgerframe.plans.statement import load_inputs, profit_and_loss
@@ -70,13 +72,6 @@ SOURCES = {
 }
 
 
-def _lookup(mapping: dict, col: Column, default=None) -> Column:
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(col == k, F.lit(v)) if expr is None else expr.when(col == k, F.lit(v))
-    return expr if default is None else expr.otherwise(F.lit(default))
-
-
 def _d(c: str | None) -> Column:
     return F.col(c).cast("double") if c else F.lit(None).cast("double")
 
@@ -88,18 +83,15 @@ def with_recurring_history(metrics: DataFrame) -> DataFrame:
     without an actual; rows without an actual are kept here and filtered by
     the report grid afterwards.
     """
-    prior = with_prior_period(metrics, ["node_id"], "year_month", {"recurring_profit_actual": "recurring_profit_prev_year"})
-    fy = fiscal_year(F.col("year_month"))
-    w = (
-        Window.partitionBy("node_id", fy.alias("fy"))
-        .orderBy("year_month")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return prior.withColumns(
+    prior = with_prior_year(metrics, ["node_id"], "year_month", {"recurring_profit_actual": "recurring_profit_prev_year"})
+    return fiscal_range_total(
+        prior,
+        ["node_id"],
+        "year_month",
         {
-            "recurring_profit_ytd_target": F.sum("recurring_profit_target").over(w),
-            "recurring_profit_ytd_actual": F.sum("recurring_profit_actual").over(w),
-        }
+            "recurring_profit_target": "recurring_profit_ytd_target",
+            "recurring_profit_actual": "recurring_profit_ytd_actual",
+        },
     )
 
 
@@ -139,7 +131,7 @@ def _cells(keep_all: bool = False) -> Column:
     return F.array(*cells)
 
 
-def report_cells(metrics: DataFrame) -> DataFrame:
+def metrics_to_long(metrics: DataFrame) -> DataFrame:
     """Month by node by metric by scenario cells, with the report's keep rules applied."""
     history = with_recurring_history(metrics)
     long = history.select(
@@ -150,22 +142,22 @@ def report_cells(metrics: DataFrame) -> DataFrame:
 
 def management_report(metrics: DataFrame) -> DataFrame:
     """The long monthly management statement: labels, sort keys, values and display values."""
-    cells = report_cells(metrics)
+    cells = metrics_to_long(metrics)
     metric, scenario = F.col("metric"), F.col("scenario")
     is_ratio = metric.isin(list(RATIO_METRICS)) | scenario.isin(list(RATIO_SCENARIOS))
-    graph = _lookup(SCENARIO_LABEL, scenario)
+    graph = label_order(SCENARIO_LABEL, scenario)
     newline = F.regexp_replace(F.col("node"), "(計)$", "\n$1")
     display = F.when(is_ratio, F.col("value")).otherwise(round_div(F.col("value").cast("decimal(38,0)"), F.lit(1000)).cast("double"))
     masked = ~F.col("main") & ~metric.isin(list(HEADLINE_METRICS))
     return cells.select(
         F.col("year_month").alias("date"),
-        _lookup(METRIC_LABEL, metric).alias("main_category"),
-        _lookup(METRIC_ORDER, metric, LATE).alias("main_category_sort_order"),
+        label_order(METRIC_LABEL, metric).alias("main_category"),
+        label_order(METRIC_ORDER, metric, LATE).alias("main_category_sort_order"),
         F.concat(graph, F.when(is_ratio, F.lit(RATIO_UNIT)).otherwise(F.lit(AMOUNT_UNIT))).alias("secondary_category"),
         graph.alias("secondary_category_graphname"),
-        _lookup(SCENARIO_ORDER, scenario, LATE).alias("secondary_category_sort_order"),
+        label_order(SCENARIO_ORDER, scenario, LATE).alias("secondary_category_sort_order"),
         F.col("branch").alias("main_department"),
-        _lookup(BRANCH_ORDER, F.col("branch"), LATE).alias("main_department_sort_order"),
+        label_order(BRANCH_ORDER, F.col("branch"), LATE).alias("main_department_sort_order"),
         F.col("node").alias("secondary_department"),
         newline.alias("secondary_department_newline"),
         F.col("sort_order").alias("secondary_department_sort_order"),
@@ -183,7 +175,7 @@ def cumulative_report(metrics: DataFrame) -> DataFrame:
     YTD sums, each accumulated once.  The recurring-profit ratio rows are
     derived rows: their monthly value is NULL and they need both YTD inputs.
     """
-    history = with_prior_period(metrics, ["node_id"], "year_month", {"recurring_profit_actual": "recurring_profit_prev_year"})
+    history = with_prior_year(metrics, ["node_id"], "year_month", {"recurring_profit_actual": "recurring_profit_prev_year"})
     amounts = {m: s for m, s in SOURCES.items() if m != "margin"}
     k_cols = {}
     for m, (prior, plan, actual) in amounts.items():
@@ -234,14 +226,14 @@ def cumulative_report(metrics: DataFrame) -> DataFrame:
         month_label(d).alias("date_label"),
         fiscal_year(d).cast("int").alias("fiscal_year"),
         fiscal_month(d).cast("int").alias("fiscal_month"),
-        _lookup(METRIC_LABEL, metric).alias("main_category"),
-        _lookup(METRIC_ORDER, metric, LATE).alias("main_category_sort_order"),
-        F.concat(_lookup(SCENARIO_LABEL, scenario), F.when(is_ratio, F.lit(RATIO_UNIT)).otherwise(F.lit(AMOUNT_UNIT))).alias(
+        label_order(METRIC_LABEL, metric).alias("main_category"),
+        label_order(METRIC_ORDER, metric, LATE).alias("main_category_sort_order"),
+        F.concat(label_order(SCENARIO_LABEL, scenario), F.when(is_ratio, F.lit(RATIO_UNIT)).otherwise(F.lit(AMOUNT_UNIT))).alias(
             "secondary_category"
         ),
-        _lookup(SCENARIO_ORDER, scenario, LATE).alias("secondary_category_sort_order"),
+        label_order(SCENARIO_ORDER, scenario, LATE).alias("secondary_category_sort_order"),
         F.col("branch").alias("main_department"),
-        _lookup(BRANCH_ORDER, F.col("branch"), LATE).alias("main_department_sort_order"),
+        label_order(BRANCH_ORDER, F.col("branch"), LATE).alias("main_department_sort_order"),
         F.col("node").alias("secondary_department"),
         F.col("sort_order").alias("secondary_department_sort_order"),
         F.col("main").cast("int").alias("main_display_flag"),
@@ -267,7 +259,7 @@ def kpi_summary(metrics: DataFrame) -> DataFrame:
     Point gaps subtract the already-rounded shares of sales.
     """
     branches = metrics.filter(F.col("level") == "branch")
-    history = with_prior_period(branches, ["node_id"], "year_month", {"recurring_profit_actual": "recurring_profit_prev_year"})
+    history = with_prior_year(branches, ["node_id"], "year_month", {"recurring_profit_actual": "recurring_profit_prev_year"})
     cols = {f"{m}__{s}": F.col(c).cast("decimal(38,0)") for m, (p, a, y) in KPI_METRICS.items()
             for s, c in (("plan", p), ("actual", a), ("prior", y))}
     base = history.select("year_month", "branch", *[v.alias(k) for k, v in cols.items()])

@@ -44,7 +44,10 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def _write(df: DataFrame, path: str, partition_by: Sequence[str] | None, sort_by: Sequence[str] | None) -> None:
     out = df
     if partition_by:
-        out = out.repartition(*partition_by)
+        # Rebalance rather than repartition: rows of one partition value are
+        # grouped into few files, but adaptive execution splits a value that
+        # holds a large share of the rows over several tasks.
+        out = out.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode("errorifexists")
@@ -131,7 +134,7 @@ def replace_months(
         keep = existing.filter(~in_replaced | F.col(month_col).isNull())
         return replace_table(keep.unionByName(rows), target, partition_by=[month_col])
     (
-        rows.repartition(month_col)
+        rows.hint("rebalance", month_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)
@@ -185,3 +188,24 @@ def append_evolving(target: str, incoming: DataFrame) -> DataFrame:
     )
     aligned.write.mode("append").parquet(target)
     return read_back(spark, target, merged)
+
+
+def write_staged_csv(df: DataFrame, root: str, table: str, batch_col: str = "source_folder") -> str:
+    """Cleaned rows as UTF-8 CSV with a header, one folder per batch under ``<root>/<table>``.
+
+    Batches present in ``df`` are replaced; other batches already staged are
+    kept.  Quotes inside fields are doubled, so fields with commas or line
+    breaks read back whole.  Returns the table folder.
+    """
+    target = f"{root.rstrip('/')}/{table}"
+    (
+        df.hint("rebalance", batch_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .partitionBy(batch_col)
+        .csv(target)
+    )
+    return target

@@ -31,7 +31,7 @@ def headers(rows: DataFrame, normalize: bool = False) -> DataFrame:
     return per_sheet.withColumn("header", F.coalesce(F.col("header"), F.array().cast("array<string>")))
 
 
-def contract_findings(per_sheet: DataFrame, contract_headers: Sequence[str]) -> DataFrame:
+def check_contract(per_sheet: DataFrame, contract_headers: Sequence[str]) -> DataFrame:
     """Per sheet: contract columns missing (contract order), extra columns (header order), severity."""
     wanted = F.array(*[F.lit(h) for h in contract_headers])
     missing = F.filter(wanted, lambda h: ~F.array_contains(F.col("header"), h))

@@ -51,7 +51,7 @@ def merge_batch(rows: DataFrame, target: str, month_col: str, batch_col: str) ->
             .select(*rows.columns)
         )
     (
-        incoming.repartition(month_col)
+        incoming.hint("rebalance", month_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from ledgerframe.plans.reconcile import normalize_label, reconcile_reports, reconciliation_summary
+from ledgerframe.plans.reconcile import normalize_labels, reconcile_reports, reconciliation_summary
 
 M = dt.date(2024, 4, 1)
 
@@ -33,7 +33,7 @@ def _transcript(spark, rows):
 
 def test_labels_normalise(spark):
     df = spark.createDataFrame([("売上高（千円）",), (" 粗利率(%)",), ("本年 実績",), ("実績",)], "s string")
-    got = [r[0] for r in df.select(normalize_label(df.s)).collect()]
+    got = [r[0] for r in df.select(normalize_labels(df.s)).collect()]
     assert got == ["売上高", "売上総利益率", "本年実績", "本年実績"]
 
 
