@@ -116,3 +116,33 @@ def union_sources(
             f = f.withColumn(tag, F.lit(name))
         parts.append(f)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def attach_period_totals(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Each row with totals of its period (or other keys) beside it.
+
+    The totals are aggregated once per key and left-joined back, the
+    DataFrame form of a correlated scalar subquery.  With no keys the single
+    total row is attached to every row as a scalar subquery.
+    """
+    totals = df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
+    if not keys:
+        return df.withColumns({n: totals.select(n).scalar() for n in measures})
+    return df.join(totals, list(keys), "left")
+
+
+def align_scenarios(
+    spine: DataFrame, scenarios: Mapping[str, DataFrame], keys: Sequence[str], fill: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Scenario frames (actual, prior year, plan...) left-joined onto a key spine.
+
+    Each scenario frame must hold one row per key (aggregate it first), so
+    the joins never multiply spine rows.  A key a scenario lacks reads NULL,
+    or the ``fill`` value given for that column.
+    """
+    out = spine
+    for frame in scenarios.values():
+        out = out.join(frame, list(keys), "left")
+    if fill:
+        out = out.withColumns({c: F.coalesce(F.col(c), v) for c, v in fill.items()})
+    return out

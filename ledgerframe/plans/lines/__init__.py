@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.numbers import round_div
 from ledgerframe.functions.text import strip_spaces
-from ledgerframe.operators.aggregation import account_set_totals, keyword_split_totals
+from ledgerframe.operators.aggregation import account_set_totals, attach_period_totals, keyword_split_totals
 from ledgerframe.operators.allocation import (
     allocate_by_share,
     allocate_rounded,
@@ -152,8 +152,7 @@ def opex_account_shares(dept_matrix: DataFrame) -> DataFrame:
     """Each expense account's monthly total beside the month's total and its share."""
     rows = own_matrix(dept_matrix).filter(F.col("code").isin(OPEX_ACCOUNTS))
     per_account = rows.groupBy("month", "code").agg(F.sum("total").alias("amount"))
-    month_total = F.sum("amount").over(Window.partitionBy("month"))
-    out = per_account.withColumn("month_total", month_total)
+    out = attach_period_totals(per_account, ["month"], {"month_total": F.sum("amount")})
     share = F.when(F.col("month_total") != 0, F.col("amount") / F.col("month_total"))
     return out.select("month", "code", "amount", "month_total", share.alias("share"))
 

@@ -8,6 +8,8 @@ in each month's own batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,24 +20,32 @@ from ledgerframe.plans.model import MARGIN_ITEM, PLAN_COLUMNS, PLAN_ITEMS
 from ledgerframe.session import read_table
 
 
-def _metric(item):
+def _metric(item, items: dict[str, str]):
     expr = None
-    for name, metric in PLAN_ITEMS.items():
+    for name, metric in items.items():
         expr = F.when(item == name, F.lit(metric)) if expr is None else expr.when(item == name, F.lit(metric))
     return expr
 
 
-def plan_long(plan_terms: DataFrame, scale: int = 1000) -> DataFrame:
-    """Month by branch by node by metric plan values in yen (margin left out).
+def unpivot_plan(
+    plan: DataFrame,
+    columns: Sequence[str],
+    items: dict[str, str],
+    scale: int = 1000,
+) -> DataFrame:
+    """A wide plan as month by branch by plan column by metric values, scaled to yen.
 
-    Rows equal after trimming the item count once; differing values stated for
-    one cell are added.  Cells are narrowed before scaling so nine decimals survive.
+    Only the listed items are kept, each named by its metric.  The plan is
+    read as stated in each month's own batch; rows equal after trimming the
+    item count once, and differing values stated for one cell are added.
+    NULL cells stay NULL.  Cells are narrowed before scaling so nine decimals
+    survive.
     """
-    rows = own_month(plan_terms, "period").select(
-        "period", "branch", strip_spaces(F.col("item")).alias("item"), *PLAN_COLUMNS
+    rows = own_month(plan, "period").select(
+        "period", "branch", strip_spaces(F.col("item")).alias("item"), *columns
     ).distinct()
-    rows = rows.withColumn("metric", _metric(F.col("item"))).filter(F.col("metric").isNotNull())
-    long = unpivot(rows, ["period", "branch", "metric"], PLAN_COLUMNS, "node", "cell")
+    rows = rows.withColumn("metric", _metric(F.col("item"), items)).filter(F.col("metric").isNotNull())
+    long = unpivot(rows, ["period", "branch", "metric"], list(columns), "node", "cell")
     value = F.col("cell").cast("decimal(28,9)") * F.lit(scale).cast("decimal(10,0)")
     return (
         long.groupBy("period", "branch", "node", "metric")
@@ -44,6 +54,11 @@ def plan_long(plan_terms: DataFrame, scale: int = 1000) -> DataFrame:
     )
 
 
+def plan_long(plan_terms: DataFrame, scale: int = 1000) -> DataFrame:
+    """Month by branch by node by metric plan values in yen, for the statement's plan items (margin left out)."""
+    return unpivot_plan(plan_terms, PLAN_COLUMNS, PLAN_ITEMS, scale)
+
+
 def plan_sheet_long(plan_terms: DataFrame) -> DataFrame:
     """All plan items for all plan columns as a display list, blanks dropped.
 

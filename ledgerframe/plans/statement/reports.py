@@ -142,7 +142,18 @@ def metrics_to_long(metrics: DataFrame) -> DataFrame:
 
 def management_report(metrics: DataFrame) -> DataFrame:
     """The long monthly management statement: labels, sort keys, values and display values."""
-    cells = metrics_to_long(metrics)
+    return format_report(metrics_to_long(metrics))
+
+
+def format_report(cells: DataFrame) -> DataFrame:
+    """Report cells with labels, unit suffixes, sort keys and display values.
+
+    Labels get a unit suffix (thousand yen or percent) and a suffix-free chart
+    name; a branch-total node label is broken before its last character.
+    ``display_value`` is money in rounded thousands or the ratio unchanged,
+    and NULL for minor nodes outside sales, gross profit and margin.  All
+    lookups are literal expressions, so formatting never shuffles.
+    """
     metric, scenario = F.col("metric"), F.col("scenario")
     is_ratio = metric.isin(list(RATIO_METRICS)) | scenario.isin(list(RATIO_SCENARIOS))
     graph = label_order(SCENARIO_LABEL, scenario)
