@@ -357,7 +357,10 @@ def display_view(report: DataFrame, sheet_rows: DataFrame, model: StatementModel
 
 
 def _metrics(spark: SparkSession, root: str) -> DataFrame:
-    return profit_and_loss(load_inputs(spark, root))
+    """The statement, checkpointed: every report joins it to itself (prior year) and windows it,
+    and the statement has one row per month and node, so a reliable checkpoint is cheap and
+    keeps its long lineage from being evaluated once per branch of the report plan."""
+    return profit_and_loss(load_inputs(spark, root)).checkpoint(eager=True)
 
 
 def management_report_job(spark: SparkSession, root: str) -> DataFrame:
