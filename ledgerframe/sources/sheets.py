@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.text import normalize_header
+from ledgerframe.operators.windows import forward_fill
 
 
 def headers(rows: DataFrame, normalize: bool = False) -> DataFrame:
@@ -69,3 +70,41 @@ def located_cells(rows: DataFrame, per_sheet_positions: DataFrame, n: int) -> Da
     return joined.select(
         "sheet_path", "row_no", *[cell_at(f"_pos{i}").alias(f"_c{i}") for i in range(n)]
     )
+
+
+def scan_crosstab(
+    rows: DataFrame,
+    group_row: int,
+    header_row: int,
+    label_cols: Sequence[str],
+    file_col: str = "sheet_path",
+) -> DataFrame:
+    """A report export with two header rows as long cells.
+
+    ``group_row`` holds group headings (a branch) written once over the first
+    of the columns they cover; a heading covers every column up to the next
+    one.  ``header_row`` names each column (a scenario).  The first
+    ``len(label_cols)`` cells of a data row are its labels; a blank label
+    (a merged cell) carries the one above it down.  Each data cell becomes one
+    row ``(file, row_no, *labels, group, header, value)``.  Headings are
+    spread across positions with a window per file and met by an equi-join on
+    ``(file, position)``, so no file's rows are gathered in one place.
+    """
+    n = len(label_cols)
+
+    def cells_of(row_no: int, name: str) -> DataFrame:
+        picked = rows.filter(F.col("row_no") == row_no).select(file_col, F.posexplode("cells").alias("pos", name))
+        return picked.withColumn(name, F.when(F.trim(F.col(name)) != "", F.col(name)))
+
+    groups = forward_fill(cells_of(group_row, "group"), ["group"], [file_col], "pos")
+    headers_ = cells_of(header_row, "header")
+    data = rows.filter(F.col("row_no") > header_row).select(
+        file_col, "row_no", "cells",
+        *[F.when(F.trim(F.get(F.col("cells"), i)) != "", F.get(F.col("cells"), i)).alias(c) for i, c in enumerate(label_cols)],
+    )
+    data = forward_fill(data, list(label_cols), [file_col], "row_no")
+    values = data.select(file_col, "row_no", *label_cols, F.posexplode("cells").alias("pos", "value")).filter(
+        F.col("pos") >= n
+    )
+    out = values.join(groups, [file_col, "pos"], "left").join(headers_, [file_col, "pos"], "left")
+    return out.select(file_col, "row_no", *label_cols, "group", "header", "pos", "value")

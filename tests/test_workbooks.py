@@ -128,3 +128,30 @@ def test_align_scenarios_fills_only_named_columns(spark):
     assert sorted(tuple(r) for r in out.select("m", "node", "actual", "prior", "plan").collect()) == [
         (1, "x", 10, 0, None), (1, "y", None, 7, None), (2, "x", None, 0, 5)
     ]
+
+
+def test_scan_crosstab_spreads_headings_and_merged_labels(spark):
+    from ledgerframe.sources.sheets import scan_crosstab
+
+    # A made-up two-header export: branches over scenario columns, merged metric labels.
+    cells = [
+        ("r.csv", 1, ["", "", "東部", "", "西部"]),
+        ("r.csv", 2, ["科目", "区分", "実績", "目標", "実績"]),
+        ("r.csv", 3, ["売上高", "月次", "10", "12", "(3)"]),
+        ("r.csv", 4, ["", "累計", "20", "", "5"]),
+        ("s.csv", 1, ["", "", "南部"]),
+        ("s.csv", 2, ["科目", "区分", "実績"]),
+        ("s.csv", 3, ["粗利", "月次", "7"]),
+    ]
+    rows = spark.createDataFrame(cells, "sheet_path string, row_no int, cells array<string>")
+    out = scan_crosstab(rows, 1, 2, ["metric", "period"])
+    got = sorted(tuple(r) for r in out.select("sheet_path", "row_no", "metric", "period", "group", "header", "value").collect())
+    assert got == [
+        ("r.csv", 3, "売上高", "月次", "東部", "実績", "10"),
+        ("r.csv", 3, "売上高", "月次", "東部", "目標", "12"),
+        ("r.csv", 3, "売上高", "月次", "西部", "実績", "(3)"),
+        ("r.csv", 4, "売上高", "累計", "東部", "実績", "20"),
+        ("r.csv", 4, "売上高", "累計", "東部", "目標", ""),
+        ("r.csv", 4, "売上高", "累計", "西部", "実績", "5"),
+        ("s.csv", 3, "粗利", "月次", "南部", "実績", "7"),
+    ]
