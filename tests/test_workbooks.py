@@ -155,3 +155,29 @@ def test_scan_crosstab_spreads_headings_and_merged_labels(spark):
         ("r.csv", 4, "売上高", "累計", "西部", "実績", "5"),
         ("s.csv", 3, "粗利", "月次", "南部", "実績", "7"),
     ]
+
+
+def test_workbooks_written_from_the_sheet_rows_read_back_exactly(spark, tmp_path):
+    """Round trip: every landing sheet of the sf0.001 tables as an XLSX file, scanned back."""
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    source = spark.read.parquet(os.path.join(root, "sheet_rows.parquet")).filter(
+        F.col("sheet_path").startswith("landing/")
+    ).dropDuplicates(["sheet_path", "row_no"])
+    books = {}
+    for r in source.collect():
+        books.setdefault(r.sheet_path, []).append((r.row_no, list(enumerate(r.cells))))
+    assert books
+    drop = tmp_path / "drop"
+    for path, rows in books.items():
+        write_xlsx(drop / path, {"Sheet1": sorted(rows)})
+    scanned = scan_workbooks(spark, str(drop), relative_to=str(drop))
+    assert {r.status for r in scanned.select("status").distinct().collect()} == {"ok"}
+    got = sorted((r.sheet_path, r.row_no, list(r.cells)) for r in scanned.collect())
+    want = sorted((p, n, [v for _, v in cells]) for p, rows in books.items() for n, cells in rows)
+    assert got == want
+    typed_from_files = progress_table(scanned.select("sheet_path", "row_no", "cells"))
+    typed_from_table = progress_table(source)
+    assert typed_from_files.exceptAll(typed_from_table).count() == 0
+    assert typed_from_table.exceptAll(typed_from_files).count() == 0
