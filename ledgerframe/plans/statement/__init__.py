@@ -150,20 +150,26 @@ def plan_facts(plan_terms: DataFrame, model: StatementModel | None = None) -> Da
     return _fact(plan, F.col("node_id"), F.col("measure"), F.col("value"), F.coalesce(F.col("_stated"), F.lit(False)))
 
 
-def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
-    """Every statement line as long facts ``(month, node_id, measure, value, stated)``."""
-    model = model or StatementModel()
-    spark = inputs["customer_sales"].sparkSession
-    nodes = model.node_frame(spark)
-    depts = model.department_frame(spark)
-    column_nodes = nodes.filter(F.col("matrix_column").isNotNull()).select(
+def _column_nodes(model: StatementModel, spark: SparkSession) -> DataFrame:
+    return model.node_frame(spark).filter(F.col("matrix_column").isNotNull()).select(
         F.col("matrix_column").alias("department"), "node_id", "branch", "cost_department"
     )
 
-    # One aggregation of the matrix gives every account-set line per department column.
-    terms = lines.department_profit_waterfall(inputs["dept_matrix"]).join(column_nodes, "department", "inner")
 
-    # Operating expenses: the node's own column, except recipients of a rounded allocation.
+def _matrix_terms(inputs: dict[str, DataFrame], model: StatementModel) -> DataFrame:
+    """One aggregation of the matrix: every account-set line per department column, on its node."""
+    spark = inputs["dept_matrix"].sparkSession
+    return lines.department_profit_waterfall(inputs["dept_matrix"]).join(_column_nodes(model, spark), "department", "inner")
+
+
+def operating_expense_facts(
+    inputs: dict[str, DataFrame], model: StatementModel | None = None, terms: DataFrame | None = None
+) -> DataFrame:
+    """Operating-expense facts per node: its own column, or the rounded allocation for branches that allocate."""
+    model = model or StatementModel()
+    spark = inputs["dept_matrix"].sparkSession
+    nodes = model.node_frame(spark)
+    terms = _matrix_terms(inputs, model) if terms is None else terms
     rounded_branches = model.branches_with("opex", "rounded")
     recipients = list(lines.SOUTH_RECIPIENTS.values())
     opex = terms.filter(~(F.col("branch").isin(rounded_branches) & F.col("department").isin(recipients)))
@@ -175,9 +181,17 @@ def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None =
         nodes.filter(F.col("branch").isin(rounded_branches)).select("cost_department", "node_id"), "cost_department"
     )
     rounded_facts = _fact(rounded, F.col("node_id"), "operating_expense_actual", F.col("opex"))
-    head_facts = _fact(terms, F.col("node_id"), "head_office_expense", F.col("head_office"))
+    return opex_facts.unionByName(rounded_facts)
 
-    # Non-operating income: ledger memo split, or the account matrix.
+
+def non_operating_income_facts(
+    inputs: dict[str, DataFrame], model: StatementModel | None = None
+) -> DataFrame:
+    """Rebate and other-income facts per node: split from the ledger by memo, or read from the matrix."""
+    model = model or StatementModel()
+    spark = inputs["dept_matrix"].sparkSession
+    depts = model.department_frame(spark)
+    column_nodes = _column_nodes(model, spark)
     ledger_branches = model.branches_with("income", "ledger")
     income = lines.rebate_and_other_income(inputs["ledger_entries"]).join(depts, "department_code", "inner")
     income = income.filter(F.col("branch").isin(ledger_branches))
@@ -186,6 +200,17 @@ def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None =
     pivot = lines.income_accounts_pivot(inputs["dept_matrix"]).join(column_nodes, "department", "inner")
     pivot = pivot.filter(F.col("branch").isin(matrix_branches))
     pivot_facts = _stack(pivot, F.col("node_id"), {"rebate_income": "rebate", "other_non_operating_income": "other_income"})
+    return income_facts.unionByName(pivot_facts)
+
+
+def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
+    """Every statement line as long facts ``(month, node_id, measure, value, stated)``."""
+    model = model or StatementModel()
+    spark = inputs["customer_sales"].sparkSession
+    nodes = model.node_frame(spark)
+    depts = model.department_frame(spark)
+    terms = _matrix_terms(inputs, model)
+    head_facts = _fact(terms, F.col("node_id"), "head_office_expense", F.col("head_office"))
 
     loss = lines.miscellaneous_loss(inputs["ledger_entries"]).join(depts, "department_code", "inner")
     loss_facts = _fact(loss, F.col("node_id"), "miscellaneous_loss", F.col("loss"))
@@ -231,7 +256,7 @@ def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None =
     parts = [
         sales_facts(inputs["customer_sales"], model),
         external_unit_facts(inputs["sheet_rows"], inputs["dept_matrix"], model),
-        opex_facts, rounded_facts, head_facts, income_facts, pivot_facts, loss_facts,
+        operating_expense_facts(inputs, model, terms), head_facts, non_operating_income_facts(inputs, model), loss_facts,
         *interest_parts,
         plan_facts(inputs["plan_terms"], model),
     ]
@@ -394,6 +419,47 @@ def merge_external_unit(sheet_rows: DataFrame, dept_matrix: DataFrame, model: St
     )
 
 
+def _booked_with_prior_year(facts: DataFrame, measures: dict[str, str], model: StatementModel) -> DataFrame:
+    """Facts summed per month and node as booked (before the tree rollup), beside the same node a year earlier."""
+    spark = facts.sparkSession
+    wide = facts.groupBy("month", "node_id").agg(
+        *[F.sum(F.when(F.col("measure") == m, F.col("value"))).cast(MONEY).alias(n) for m, n in measures.items()]
+    )
+    prior = with_prior_year(wide, ["node_id"], "month", {n: f"prior_year_{n}" for n in measures.values()})
+    out = prior.join(F.broadcast(_node_labels(model, spark)), "node_id")
+    return out.select(
+        F.col("month").alias("year_month"), "branch", "node_id", "node", "level", "sort_order",
+        *[c for n in measures.values() for c in (n, f"prior_year_{n}")],
+    )
+
+
+def operating_expenses(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
+    """Operating expenses per month and node as booked, with the prior year.
+
+    A node reads its own department column of the account matrix, or, in a
+    branch that shares its common department by rounded ratios, its rounded
+    allocation.  Subtotals are left to the statement's rollup.
+    """
+    model = model or StatementModel()
+    return _booked_with_prior_year(
+        operating_expense_facts(inputs, model), {"operating_expense_actual": "operating_expense"}, model
+    )
+
+
+def non_operating_income(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
+    """Rebate and other non-operating income per month and node as booked, with the prior year.
+
+    Branches that keep them in the income ledger split it by memo keyword;
+    the others read the rebate and other-income accounts of the matrix.
+    """
+    model = model or StatementModel()
+    return _booked_with_prior_year(
+        non_operating_income_facts(inputs, model),
+        {"rebate_income": "rebate_income", "other_non_operating_income": "other_income"},
+        model,
+    )
+
+
 def profit_and_loss_job(spark: SparkSession, root: str) -> DataFrame:
     return profit_and_loss(load_inputs(spark, root))
 
@@ -404,3 +470,11 @@ def override_subtotals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_external_unit_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_external_unit(read_table(spark, root, "sheet_rows"), read_table(spark, root, "dept_matrix"))
+
+
+def operating_expenses_job(spark: SparkSession, root: str) -> DataFrame:
+    return operating_expenses(load_inputs(spark, root))
+
+
+def non_operating_income_job(spark: SparkSession, root: str) -> DataFrame:
+    return non_operating_income(load_inputs(spark, root))

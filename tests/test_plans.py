@@ -54,6 +54,8 @@ READ_ONLY_JOBS = {
     "profit_and_loss": statement.profit_and_loss_job,
     "override_subtotals": statement.override_subtotals_job,
     "merge_external_unit": statement.merge_external_unit_job,
+    "operating_expenses": statement.operating_expenses_job,
+    "non_operating_income": statement.non_operating_income_job,
     "management_report": reports.management_report_job,
     "cumulative_report": reports.cumulative_report_job,
     "kpi_summary": reports.kpi_summary_job,

@@ -5,7 +5,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerframe.plans.statement import ROLLED_MEASURES, profit_and_loss_job, rollup_facts
+from ledgerframe.plans.statement import (
+    ROLLED_MEASURES,
+    non_operating_income_job,
+    operating_expenses_job,
+    profit_and_loss_job,
+    rollup_facts,
+)
 from ledgerframe.plans.statement.model import Node, StatementModel
 from ledgerframe.plans.statement.reports import management_report
 from tests.oracle import duck_rows
@@ -134,3 +140,30 @@ def test_report_cells_are_unique_and_carry_statement_values(statement):
 def test_rolled_measures_are_all_present(statement):
     for m in ROLLED_MEASURES:
         assert m in statement.columns
+
+
+@pytest.mark.parametrize(
+    "job,pairs",
+    [
+        (operating_expenses_job, {"operating_expense": "operating_expense_actual"}),
+        (non_operating_income_job, {"rebate_income": "rebate_income", "other_income": "other_non_operating_income"}),
+    ],
+    ids=["operating_expenses", "non_operating_income"],
+)
+def test_booked_lines_add_up_to_the_branch_totals_and_carry_their_prior_year(spark, root, statement, job, pairs):
+    booked = job(spark, root)
+    assert booked.count() > 0
+    assert booked.groupBy("year_month", "node_id").count().filter("count > 1").count() == 0
+    sums = booked.groupBy("year_month", "branch").agg(*[F.sum(c).alias(c) for c in pairs])
+    totals = statement.filter(F.col("level") == "branch").select(
+        "year_month", "branch", *[F.col(s).alias(f"_{c}") for c, s in pairs.items()]
+    )
+    joined = sums.join(totals, ["year_month", "branch"], "inner")
+    assert joined.count() > 0
+    for c in pairs:
+        assert joined.filter(~F.coalesce(F.col(c), F.lit(0)).eqNullSafe(F.coalesce(F.col(f"_{c}"), F.lit(0)))).count() == 0
+    first = next(iter(pairs))
+    earlier = booked.select(F.add_months("year_month", 12).alias("year_month"), "node_id", F.col(first).alias("_then"))
+    matched = booked.join(earlier, ["year_month", "node_id"])
+    assert matched.count() > 0
+    assert matched.filter(~F.col(f"prior_year_{first}").eqNullSafe(F.col("_then"))).count() == 0
