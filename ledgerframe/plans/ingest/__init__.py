@@ -86,14 +86,21 @@ def progress_table(sheet_rows: DataFrame) -> DataFrame:
 
 
 def ingest_summary(sheet_rows: DataFrame) -> DataFrame:
-    """Files loaded and failed per batch and overall (the row with a NULL batch)."""
+    """Files loaded and failed per batch and overall (the row with a NULL batch).
+
+    The overall row is a global aggregation, so a run that found no files
+    still reports one row of zeros rather than nothing.
+    """
     findings = check_sheet_contract(sheet_rows).withColumn("source_folder", _batch_of(F.col("sheet_path")))
     failed = F.col("severity") == "error"
-    summary = findings.rollup("source_folder").agg(
+    counts = [
         F.count(F.lit(1)).alias("files"),
         F.count_if(failed).alias("failed"),
         F.coalesce(F.sum(F.when(~failed, F.col("data_rows"))), F.lit(0)).cast("bigint").alias("rows_loaded"),
-    )
+    ]
+    per_batch = findings.groupBy("source_folder").agg(*counts)
+    overall = findings.agg(*counts).select(F.lit(None).cast("int").alias("source_folder"), "files", "failed", "rows_loaded")
+    summary = per_batch.unionByName(overall)
     return summary.select(
         "source_folder", "files", (F.col("files") - F.col("failed")).alias("loaded"), "failed", "rows_loaded"
     )

@@ -20,3 +20,23 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job):
     root = request.getfixturevalue(which)
     assert assert_same(job(spark, root), root, query_sql("ledgerframe.plans.ingest", name)) > 0
+
+
+def test_summary_of_a_run_without_files_is_one_row_of_zeros(spark):
+    # Only a hand-kept sheet, no landing workbook: the load found no files.
+    rows = spark.createDataFrame([("sheets/other", 1, ["a"])], "sheet_path string, row_no int, cells array<string>")
+    got = [tuple(r) for r in ingest.ingest_summary(rows).collect()]
+    assert got == [(None, 0, 0, 0, 0)]
+
+
+def test_summary_counts_a_bad_file_without_stopping_the_rest(spark):
+    header = ["物件番号", "得意先名", "契約日", "契約金額", "完成率", "備考"]
+    # Made-up workbook rows: one good file with two data rows, one file missing columns.
+    rows = spark.createDataFrame(
+        [("landing/202409/progress_a.xlsx", 1, header), ("landing/202409/progress_a.xlsx", 2, ["P1"]),
+         ("landing/202409/progress_a.xlsx", 3, ["P2"]), ("landing/202409/progress_b.xlsx", 1, header[:2]),
+         ("landing/202409/progress_b.xlsx", 2, ["P3"])],
+        "sheet_path string, row_no int, cells array<string>",
+    )
+    got = sorted((tuple(r) for r in ingest.ingest_summary(rows).collect()), key=lambda t: (t[0] is None, t))
+    assert got == [(202409, 2, 1, 1, 2), (None, 2, 1, 1, 2)]
