@@ -42,7 +42,16 @@ LABEL_SYNONYMS = {
     "実績": "本年実績",
     "目標": "本年目標",
     "前年": "前年実績",
+    "営業外収入(リベート)": "リベート",
+    "当月経常利益": "本年実績",
+    "目標経常利益": "本年目標",
+    "累計経常利益": "累計実績",
+    "本年累計実績": "累計実績",
+    "目標累積経常利益": "累計目標",
+    "本年累計目標": "累計目標",
 }
+# Heading under which the published report lists the non-operating lines as sub-rows.
+OTHER_GAINS_LABEL = "その他損益"
 # Unit suffixes written after a label.
 UNIT_SUFFIX = r"\((千円|百万円|円|%)\)$"
 
@@ -87,8 +96,24 @@ def computed_cells(report: DataFrame) -> DataFrame:
     )
 
 
+def promote_sub_rows(cells: DataFrame) -> DataFrame:
+    """Sub-rows under the other-gains-and-losses heading become metrics of their own, read as actuals.
+
+    The published report lists rebates, other income, interest, loss and
+    head-office charges as rows under one heading, where the computed report
+    has each as a metric with only an actual.
+    """
+    under = F.col("main_category") == OTHER_GAINS_LABEL
+    return cells.withColumns(
+        {
+            "main_category": F.when(under, F.col("secondary_category")).otherwise(F.col("main_category")),
+            "secondary_category": F.when(under, F.lit(SCENARIO_LABEL["actual"])).otherwise(F.col("secondary_category")),
+        }
+    )
+
+
 def transcript_cells(transcript: DataFrame) -> DataFrame:
-    """Transcript rows with normalised labels and parsed numbers; ratio columns dropped."""
+    """Transcript rows with normalised labels, sub-rows promoted and numbers parsed; ratio columns dropped."""
     ratio_labels = [SCENARIO_LABEL[s] for s in RATIO_SCENARIOS]
     cells = transcript.select(
         normalize_labels(F.col("main_department")).alias("main_department"),
@@ -99,7 +124,7 @@ def transcript_cells(transcript: DataFrame) -> DataFrame:
         F.col("cell_text"),
         parse_accounting_number(F.col("cell_text")).alias("expected_value"),
     )
-    return cells.filter(~F.col("secondary_category").isin(ratio_labels))
+    return promote_sub_rows(cells).filter(~F.col("secondary_category").isin(ratio_labels))
 
 
 def reconcile_reports(transcript: DataFrame, report: DataFrame, tolerances: Tolerances = Tolerances()) -> DataFrame:

@@ -70,3 +70,21 @@ def test_summary_counts_per_branch_month_and_metric(spark):
     transcript = _transcript(spark, [("売上高", "本年実績", "1,000"), ("売上高", "本年目標", "2,010")])
     row = reconciliation_summary(reconcile_reports(transcript, report)).first()
     assert (row.cells, row.mismatches, row.large_differences, row.max_abs_difference) == (2, 1, 1, 10.0)
+
+
+def test_other_gains_sub_rows_and_recurring_labels_meet_their_metrics(spark):
+    report = _report(spark, [("リベート", "本年実績", 12000.0), ("社内利息", "本年実績", 3000.0),
+                             ("経常利益", "本年実績", 50000.0), ("経常利益", "累計目標", 90000.0)])
+    transcript = _transcript(spark, [
+        ("その他損益", "営業外収入（リベート）(千円)", "12"),
+        ("その他損益", "社内利息(千円)", "(3)"),
+        ("経常利益", "当月経常利益", "50"),
+        ("経常利益", "目標累積経常利益", "97"),
+    ])
+    got = sorted((r.main_category, r.secondary_category, r.result) for r in reconcile_reports(transcript, report).collect())
+    assert got == [
+        ("リベート", "本年実績", "match"),
+        ("社内利息", "本年実績", "large"),
+        ("経常利益", "本年実績", "match"),
+        ("経常利益", "累計目標", "large"),
+    ]
