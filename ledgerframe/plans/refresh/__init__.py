@@ -14,12 +14,13 @@ fingerprints and duplicated report keys per table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.fiscal import yyyymm
+from ledgerframe.functions.fiscal import FISCAL_START_MONTH, yyyymm
 from ledgerframe.operators.quality import key_counts
 from ledgerframe.plans.statement import SOURCE_TABLES, profit_and_loss
 from ledgerframe.plans.statement.reports import cumulative_report, management_report
@@ -32,6 +33,44 @@ WAREHOUSE_TABLES = [
 ]
 BATCH = "source_folder"
 
+# Business-month column of each statement input that has one.
+MONTH_COLUMNS = {
+    "customer_sales": "sales_accounting_period",
+    "dept_matrix": "sales_accounting_period",
+    "ledger_entries": "accounting_month",
+    "plan_terms": "period",
+    "billing_balances": "sales_month",
+    "interest_rates": "year_month",
+    "stock_levels": "year_month",
+    "alloc_ratios": "year_month",
+}
+
+
+def _shift(d: dt.date, months: int) -> dt.date:
+    n = d.year * 12 + d.month - 1 + months
+    return dt.date(n // 12, n % 12 + 1, 1)
+
+
+def statement_window(month: str) -> tuple[dt.date, dt.date]:
+    """Business months the statement and reports of ``month`` depend on: ``[first, end)``.
+
+    Year-to-date figures start at the fiscal year's first month, prior-year
+    figures reach twelve months further back, and balances and stock are
+    lagged one month more; nothing later than the month itself is read.
+    """
+    m = dt.date.fromisoformat(month)
+    fiscal_year_start = dt.date(m.year if m.month >= FISCAL_START_MONTH else m.year - 1, FISCAL_START_MONTH, 1)
+    return _shift(fiscal_year_start, -13), _shift(m, 1)
+
+
+def _within(df: DataFrame, table: str, window: tuple[dt.date, dt.date] | None) -> DataFrame:
+    """Rows of ``table`` in the window, compared on the raw column against literals so the scan can skip the rest."""
+    column = MONTH_COLUMNS.get(table)
+    if window is None or column is None:
+        return df
+    first, end = window
+    return df.filter((F.col(column) >= F.lit(first)) & (F.col(column) < F.lit(end)))
+
 # Mart tables: month column and report key.
 MART_TABLES = {
     "profit_and_loss": ("year_month", ["year_month", "node_id"]),
@@ -93,11 +132,14 @@ def refresh_warehouse(
             _store(source, target, column, keep)
             written[table] = ("warehouse", target, None)
     if "mart" in layers:
+        # A one-month refresh reads only the months its statement depends on, not the whole history.
+        window = None if month is None else statement_window(month)
         inputs = {}
         for table in SOURCE_TABLES:
             stored = f"{base}/warehouse/{table}"
             source = read_table(spark, root, table)
-            inputs[table] = read_back(spark, stored, source.schema) if path_exists(spark, stored) else source
+            table_df = read_back(spark, stored, source.schema) if path_exists(spark, stored) else source
+            inputs[table] = _within(table_df, table, window)
         statement = profit_and_loss(inputs).checkpoint()
         marts = {
             "profit_and_loss": statement,

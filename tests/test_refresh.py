@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -28,3 +29,18 @@ def test_one_month_refresh_rewrites_that_month_only(spark):
     mart_only = _fingerprints(refresh_warehouse(spark, root, warehouse, month=str(month), layers=("mart",)))
     assert set(mart_only) == {"profit_and_loss", "management_report", "cumulative_report"}
     assert all(mart_only[t] == full[t] for t in mart_only)
+
+
+def test_one_month_refresh_in_mid_year_reads_only_its_window_and_matches_the_full_refresh(spark):
+    from ledgerframe.plans.refresh import statement_window
+
+    assert statement_window("2025-03-01") == (dt.date(2023, 8, 1), dt.date(2025, 4, 1))
+    assert statement_window("2024-09-01") == (dt.date(2023, 8, 1), dt.date(2024, 10, 1))
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    full = _fingerprints(refresh_warehouse(spark, root, warehouse))
+    months = sorted(r[0] for r in spark.read.parquet(os.path.join(warehouse, "mart", "profit_and_loss"))
+                    .select("year_month").distinct().collect())
+    middle = next(m for m in reversed(months) if m.month == 3)
+    again = _fingerprints(refresh_warehouse(spark, root, warehouse, month=str(middle), layers=("mart",)))
+    assert all(again[t] == full[t] for t in again)
