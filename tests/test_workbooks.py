@@ -181,3 +181,23 @@ def test_workbooks_written_from_the_sheet_rows_read_back_exactly(spark, tmp_path
     typed_from_table = progress_table(source)
     assert typed_from_files.exceptAll(typed_from_table).count() == 0
     assert typed_from_table.exceptAll(typed_from_files).count() == 0
+
+
+def test_discover_batches_lists_month_folders_from_a_start_month(spark, tmp_path):
+    from ledgerframe.sources.landing import discover_batches
+
+    root = tmp_path / "landing"
+    write_xlsx(root / "202408" / "progress_east.xlsx", {"Sheet1": [(1, HEADER)]})
+    write_xlsx(root / "202409" / "progress_west.xlsx", {"Sheet1": [(1, HEADER)]})
+    write_xlsx(root / "202409" / "Plan Terms.xlsx", {"Sheet1": [(1, [(0, "x")])]})
+    write_xlsx(root / "misc" / "progress_loose.xlsx", {"Sheet1": [(1, HEADER)]})
+    (root / "202409" / "notes.txt").write_text("not a workbook", encoding="utf-8")
+    every = discover_batches(spark, str(root))
+    got = sorted((r.source_folder, r.file_name, r.table_name, r.length > 0) for r in every.collect())
+    assert got == [
+        (202408, "progress_east.xlsx", "construction_progress", True),
+        (202409, "Plan Terms.xlsx", "plan_terms", True),
+        (202409, "progress_west.xlsx", "construction_progress", True),
+    ]
+    later = discover_batches(spark, str(root), since=202409)
+    assert sorted(r.file_name for r in later.collect()) == ["Plan Terms.xlsx", "progress_west.xlsx"]
