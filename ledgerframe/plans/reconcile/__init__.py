@@ -67,14 +67,18 @@ class Tolerances:
 
 
 def normalize_labels(col: Column) -> Column:
-    """A report label as compared: brackets and percent narrowed, unit suffix and all spaces removed, synonyms mapped."""
+    """A report label as compared: brackets and percent narrowed, unit suffix and all spaces removed, synonyms mapped.
+
+    Synonyms are one lookup in a literal map rather than a ``CASE`` branch
+    per synonym, so the cleaned label is written into the expression twice,
+    not once per synonym, and the expression stays small when later steps
+    reuse the column.
+    """
     narrowed = F.translate(col, "（）％", "()%")
     no_space = F.regexp_replace(narrowed, "[ \\t\\r\\n　]", "")
     bare = F.regexp_replace(no_space, UNIT_SUFFIX, "")
-    mapped = None
-    for other, label in LABEL_SYNONYMS.items():
-        mapped = F.when(bare == other, F.lit(label)) if mapped is None else mapped.when(bare == other, F.lit(label))
-    return mapped.otherwise(bare)
+    synonyms = F.create_map(*[F.lit(x) for pair in LABEL_SYNONYMS.items() for x in pair])
+    return F.coalesce(F.try_element_at(synonyms, bare), bare)
 
 
 def computed_cells(report: DataFrame) -> DataFrame:
