@@ -407,3 +407,12 @@ def test_scalar_helpers(spark):
     assert [tuple(r) for r in out.collect()] == [(None, 1, "売上高(千円)", "売上高", "007"), (2.0, 3, None, None, "012")]
     months = spark.range(1).select(F.explode(month_range(F.lit("2024-11-01").cast("date"), F.lit("2025-02-01").cast("date"))).alias("m"))
     assert [r.m for r in months.collect()] == [D(2024, 11, 1), D(2024, 12, 1), D(2025, 1, 1), D(2025, 2, 1)]
+
+
+def test_write_staged_csv_replaces_only_the_batches_it_is_given(spark, tmp_path):
+    first = spark.createDataFrame([(1, "a", 202409), (2, "b", 202410)], "id int, v string, source_folder int")
+    target = write_staged_csv(first, str(tmp_path), "t")
+    again = spark.createDataFrame([(3, "c", 202410), (4, "d", 202410)], "id int, v string, source_folder int")
+    assert write_staged_csv(again, str(tmp_path), "t") == target
+    back = spark.read.option("header", "true").csv(target)
+    assert rows(back, "id", "v", "source_folder") == [("1", "a", 202409), ("3", "c", 202410), ("4", "d", 202410)]
