@@ -44,3 +44,20 @@ def test_one_month_refresh_in_mid_year_reads_only_its_window_and_matches_the_ful
     middle = next(m for m in reversed(months) if m.month == 3)
     again = _fingerprints(refresh_warehouse(spark, root, warehouse, month=str(middle), layers=("mart",)))
     assert all(again[t] == full[t] for t in again)
+
+
+def test_one_month_window_reaches_the_parquet_scan(spark):
+    import contextlib
+    import io
+
+    from ledgerframe.plans.refresh import _within, statement_window
+    from ledgerframe.session import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    window = statement_window("2025-03-01")
+    for table, column in (("customer_sales", "sales_accounting_period"), ("ledger_entries", "accounting_month")):
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            _within(read_table(spark, root, table), table, window).explain("formatted")
+        pushed = [line for line in plan.getvalue().splitlines() if "PushedFilters" in line]
+        assert any(f"GreaterThanOrEqual({column}" in line and f"LessThan({column}" in line for line in pushed), pushed
