@@ -1,0 +1,40 @@
+"""Connected components of a large graph by alternating star joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerframe.llm.storage import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (columns a, b: long); component is its smallest node.
+
+    Every step links each node's neighbours to the smallest of them, first the
+    larger ones and then the smaller ones, until the links are stars around the
+    components' smallest nodes.  The number of steps grows with the logarithm
+    of the size of the largest component.  Each step is written to the shared
+    folder, so a lost executor costs at most one step.
+    """
+    edges = stored(
+        links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
+    )
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("v"), F.col("u")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = larger.distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u")
+        smaller = smaller.filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
+            least.select("u", F.col("m").alias("v"))
+        )
+        edges = stored(smaller.distinct(), "links")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = edges.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
