@@ -133,7 +133,7 @@ def _mixed_keys(members: DataFrame) -> DataFrame:
     """
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    main = main.filter("parts > 1").select("key", F.col("main.component").alias("main"))
+    main = stored(main.filter("parts > 1").select("key", F.col("main.component").alias("main")), "main")
     members = stored(members.join(main, "key"), "members")
     minor = members.filter("component <> main").select("key", F.col("node").alias("x"), F.col("component").alias("of"))
     pairs = minor.join(members, "key").filter((F.col("of") != F.col("component")))
@@ -159,6 +159,7 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
     nodes = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
     members = stored(nodes.select("node", F.explode("keys").alias("key")), "keys")
     centers = members.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    centers = stored(centers, "centers")
     shared = stored(members.join(centers, "key"), "shared")
     pairs = stored(shared.filter("a <> node").select("a", F.col("node").alias("b")).distinct(), "pairs")
     texts = _texts(docs, sets, shared.select("node").distinct())

@@ -122,19 +122,19 @@ def _windows(packed: bytes, window: int) -> list[bytes]:
 
 
 def _count_buckets(packed: DataFrame, window: int) -> DataFrame:
-    """(node, start) of the windows that occur again in their bucket; ``packed`` is grouped by minimiser."""
+    """(node, starts) of the windows that occur again in their bucket; ``packed`` is grouped by minimiser."""
 
-    def repeated(bucket: list[tuple]) -> list[tuple[int, int]]:
+    def repeated(bucket: list[tuple]) -> list[tuple[int, list[int]]]:
         found = sorted(
             (text, node, start + i, copies)
             for _, node, copies, start, packed in bucket
             for i, text in enumerate(_windows(packed, window))
         )
-        out = []
+        out: dict[int, list[int]] = {}
         for i, (text, node, start, copies) in enumerate(found):
             if copies > 1 or (i and found[i - 1][0] == text) or (i + 1 < len(found) and found[i + 1][0] == text):
-                out.append((node, start))
-        return out
+                out.setdefault(node, []).append(start)
+        return list(out.items())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket: list[tuple] = []
@@ -148,12 +148,12 @@ def _count_buckets(packed: DataFrame, window: int) -> DataFrame:
             yield _pairs(out)
         yield _pairs(repeated(bucket))
 
-    return packed.mapInArrow(count, "node bigint, start int")
+    return packed.mapInArrow(count, "node bigint, starts array<int>")
 
 
-def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
-    node, start = zip(*rows) if rows else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(start, pa.int32())], names=["node", "start"])
+def _pairs(rows: list[tuple[int, list[int]]]) -> pa.RecordBatch:
+    node, starts = zip(*rows) if rows else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(starts, pa.list_(pa.int32()))], names=["node", "starts"])
 
 
 def _hot_windows(texts: DataFrame, window: int) -> DataFrame:
@@ -176,17 +176,25 @@ def _hot_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _removed(texts: DataFrame, window: int) -> DataFrame:
-    """(node, n_removed, kept_sha256) of texts without the words of the windows at ``starts``."""
+    """(node, n_removed, kept_sha256) of texts without the words of repeated windows.
+
+    These are the windows at ``starts`` and those of the ``hot`` runs that aren't at ``single``.
+    """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, digests = [], []
-            for i, starts in enumerate(batch.column(2)):
+            for i, (starts, hot, single) in enumerate(zip(*(batch.column(c).to_pylist() for c in (2, 3, 4)))):
                 w = words(batch.column(1).slice(i, 1))
+                at = np.zeros(len(w.start) + 1, bool)
+                for run in hot:
+                    at[run["start"] : run["start"] + run["size"]] = True
+                at[single] = False
+                at[starts] = True
+                at = np.flatnonzero(at)
                 cover = np.zeros(len(w.start) + 1, np.int64)
-                at = starts.values.to_numpy()
-                np.add.at(cover, at, 1)
-                np.add.at(cover, at + window, -1)
+                cover[at] += 1
+                cover[at + window] -= 1
                 kept = np.cumsum(cover[:-1]) == 0
                 removed.append(len(kept) - int(kept.sum()))
                 digests.append(hashlib.sha256(w.joined(kept)[0][:-1]).hexdigest())
@@ -195,7 +203,10 @@ def _removed(texts: DataFrame, window: int) -> DataFrame:
                 names=["node", "n_removed", "kept_sha256"],
             )
 
-    return texts.select("node", "text", "starts").mapInArrow(remove, "node bigint, n_removed bigint, kept_sha256 string")
+    none = F.expr("cast(array() as array<int>)")
+    return texts.select("node", "text", F.coalesce("starts", none), "hot", F.coalesce("single", none)).mapInArrow(
+        remove, "node bigint, n_removed bigint, kept_sha256 string"
+    )
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -210,13 +221,14 @@ def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     packed string, where sorted windows show which are repeated.  Only runs
     whose minimiser occurs again travel.  Equal texts are one node, and all
     their windows are repeated.  Buckets of over ``HOT`` strings are counted by
-    the digests of their windows, summed before they are shuffled.
+    the digests of their windows, summed before they are shuffled; only windows
+    that occur once are sent back, so a passage in many texts costs no join.
     """
     rows = stored(_scan(docs, window), "windows")
     nodes = rows.groupBy("node").agg(F.first(F.arrays_zip("minimiser", "start", "size")).alias("runs"))
     runs = nodes.select("node", F.inline("runs"))
     runs = stored(runs, "runs")
-    again = runs.groupBy("minimiser").agg(F.count("*").alias("strings")).filter("strings > 1")
+    again = stored(runs.groupBy("minimiser").agg(F.count("*").alias("strings")).filter("strings > 1"), "again")
     runs = runs.join(again, "minimiser").groupBy("node").agg(
         F.collect_list(F.when(F.col("strings") <= HOT, F.struct("minimiser", "start", "size"))).alias("runs"),
         F.collect_list(F.when(F.col("strings") > HOT, F.struct("minimiser", "start", "size"))).alias("hot"),
@@ -225,11 +237,12 @@ def repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = stored(docs.selectExpr("doc_id", "text", NODE).join(runs.join(copies, "node"), ["doc_id", "node"]), "texts")
     packed = _packed(texts.filter(F.size("runs") > 0), window).repartition("minimiser").sortWithinPartitions("minimiser")
     found = _count_buckets(packed, window)
-    hot = stored(_hot_windows(texts.filter(F.size("hot") > 0).withColumn("runs", F.col("hot")), window), "hot")
-    twice = hot.groupBy("window").agg(F.sum("copies").alias("n")).filter("n > 1").select("window")
-    found = found.union(hot.join(twice, "window", "left_semi").select("node", "start"))
-    starts = found.groupBy(F.col("node").alias("_node")).agg(F.collect_list("start").alias("starts"))
-    changed = texts.filter("copies = 1").join(starts, F.col("node") == F.col("_node"))
+    starts = found.groupBy(F.col("node").alias("_a")).agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    hot = _hot_windows(texts.filter(F.size("hot") > 0).withColumn("runs", F.col("hot")), window)
+    hot = hot.groupBy("window").agg(F.sum("copies").alias("n"), F.min(F.struct("node", "start")).alias("at")).filter("n = 1")
+    single = hot.groupBy(F.col("at.node").alias("_b")).agg(F.collect_list("at.start").alias("single"))
+    changed = texts.filter("copies = 1").join(starts, F.col("node") == F.col("_a"), "left")
+    changed = changed.join(single, F.col("node") == F.col("_b"), "left").filter((F.size("hot") > 0) | F.col("starts").isNotNull())
     changed = _removed(changed, window).withColumnRenamed("node", "_node")
     copied = copies.filter("copies > 1").select(F.col("node").alias("_copied"))
     rows = rows.select("doc_id", "n_words", "sha256", "node").join(changed, F.col("node") == F.col("_node"), "left")
