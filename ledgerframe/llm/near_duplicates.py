@@ -20,6 +20,8 @@ from ledgerframe.session import read_table
 #: ERRORS values.  At similarity 0.8 a chunk does so with probability 0.66, so one
 #: pair in 40,000 right at the threshold has no such chunk, and fewer above it.
 CHUNKS, CHUNK, ERRORS = 10, 6, 1
+#: Bits of the finer signature with which groups of near copies are told apart.
+SKETCH_BITS = 1024
 #: Tells texts apart whose documents share an id.
 TEXT_HASH = "xxhash64(text) as text_hash"
 SEEDS = np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95) | np.uint64(1)
@@ -125,18 +127,47 @@ def _similar(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
 
 
-def _mixed_keys(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different components that share a key, once each.
+def _sketches(texts: DataFrame, size: int) -> DataFrame:
+    """(node, bits): the lowest bit of SKETCH_BITS MinHash values of each text."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds = mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)
+        for batch in batches:
+            out = []
+            for i in range(len(batch)):
+                h = shingles(words(batch.column(1).slice(i, 1), lower=True), size)[0]
+                low = np.full(SKETCH_BITS, np.uint64(2**64 - 1))
+                for at in range(0, len(h), 256):
+                    x = h[at : at + 256, None] * seeds
+                    low = np.minimum(low, ((x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).min(axis=0))
+                out.append(np.packbits((low >> np.uint64(17)).astype(np.uint8) & 1).view(np.int64))
+            bits = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(out) if out else np.zeros(0, np.int64)), SKETCH_BITS // 64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), bits.cast(pa.list_(pa.int64()))], names=["node", "bits"])
+
+    return texts.select("node", "text").mapInArrow(sketch, "node bigint, bits array<bigint>")
+
+
+def _mixed_keys(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a key and have close sketches, once each.
 
     Each key's largest component meets the nodes outside it; nodes of one
-    component never meet, so the pairs don't grow with the square of a group.
+    component never meet.  A pair right at the similarity has a sketch within
+    the distance in 9,999 of 10,000 cases, a more similar one even more often.
     """
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     main = stored(main.filter("parts > 1").select("key", F.col("main.component").alias("main")), "main")
     members = stored(members.join(main, "key"), "members")
-    minor = members.filter("component <> main").select("key", F.col("node").alias("x"), F.col("component").alias("of"))
-    pairs = minor.join(members, "key").filter((F.col("of") != F.col("component")))
+    bits = stored(_sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), size), "sketches")
+    members = stored(members.join(bits, "node"), "members")
+    minor = members.filter("component <> main").select(
+        "key", F.col("node").alias("x"), F.col("component").alias("of"), F.col("bits").alias("x_bits")
+    )
+    differ = (1 - percent / 100) / 2 * SKETCH_BITS
+    most = differ + 3.7 * (differ * (1 - differ / SKETCH_BITS)) ** 0.5
+    apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x_bits")[i])) for i in range(SKETCH_BITS // 64))
+    near = (minor["key"] == members["key"]) & (F.col("of") != F.col("component")) & (apart <= int(most))
+    pairs = minor.join(members, near)
     return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
 
 
@@ -152,7 +183,7 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
     The documents that share a key of the multi-index are first compared with
     the smallest of them.  Where a key then still joins different components,
     its documents are compared across these.  So every pair that shares a key is
-    linked, in one component already, or compared.  Nodes are 64-bit hashes.
+    linked, in one component already, or compared by its finer signature.  Nodes are 64-bit hashes.
     Texts known only under a null doc_id are linked with nothing but copies.
     """
     sets = stored(shingle_sets(docs, size), "sets")
@@ -167,7 +198,7 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
     component = connected_components(links)
     of = shared.filter("n > 2").select("key", "node").join(component, "node", "left")
     of = of.withColumn("component", F.coalesce("component", "node"))
-    more = _mixed_keys(of).join(pairs, ["a", "b"], "left_anti")
+    more = _mixed_keys(of, texts, size, percent).join(pairs, ["a", "b"], "left_anti")
     more = stored(_with_texts(more, texts, size, percent), "links")
     if not more.isEmpty():
         component = connected_components(links.union(more))
