@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def pct_of_positive(num: Column, den: Column, digits: int = 0) -> Column:
 
 
 def thousands(x: Column) -> Column:
-    """Whole yen to rounded thousands, half away from zero."""
-    return round_div(x, F.lit(1000))
+    """Yen to rounded thousands, half away from zero; fractions of a yen are rounded once, with the rest."""
+    return F.round(x.cast("decimal(30,6)") * F.lit(Decimal("0.001")), 0).cast("bigint")
 
 
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

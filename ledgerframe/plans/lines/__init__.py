@@ -378,10 +378,13 @@ def _fixed_asset_component(rates: DataFrame, alloc_ratios: DataFrame, branch: st
     )
 
 
-def _with_totals(components: DataFrame, branch: str) -> DataFrame:
+def _with_totals(components: DataFrame, branch: str, required: str | None = None) -> DataFrame:
+    """Components with a total per department, NULL where the ``required`` component is NULL."""
+    absent = F.count_if((F.col("component") == F.lit(required)) & F.col("interest").isNull()) > 0
     totals = components.groupBy("month", "department").agg(
         F.lit("total").alias("component"), F.lit(None).cast("decimal(38,9)").alias("base"),
-        F.lit(None).cast("decimal(38,9)").alias("rate"), F.sum("interest").cast("decimal(38,9)").alias("interest"),
+        F.lit(None).cast("decimal(38,9)").alias("rate"),
+        F.when(~absent, F.sum("interest")).cast("decimal(38,9)").alias("interest"),
     )
     return components.unionByName(totals).withColumn("branch", F.lit(branch)).withColumn("stated", F.lit(False))
 
@@ -466,7 +469,7 @@ def interest_by_share(
         F.col("allocated").cast("decimal(38,9)").alias("interest"),
     )
     parts = balances.unionByName(stock_part).unionByName(_fixed_asset_component(rates, alloc_ratios, branch))
-    per_department = _with_totals(parts, branch)
+    per_department = _with_totals(parts, branch, required="stock_share")
     stated_unit = rates.groupBy("month").agg(
         F.sum(
             F.when(

@@ -16,7 +16,7 @@ from ledgerframe.session import read_table
 
 def latest_snapshot(projects: DataFrame) -> DataFrame:
     """Per project number, the row as reported in the newest batch."""
-    return latest_per_key(projects.distinct(), ["property_number"])
+    return latest_per_key(projects, ["property_number"])
 
 
 def own_month_snapshot(billing_balances: DataFrame) -> DataFrame:

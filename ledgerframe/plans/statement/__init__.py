@@ -242,7 +242,8 @@ def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None =
             office_map = {n.receivable_office: n.cost_department for n in model.nodes if n.branch == b and n.receivable_office}
             comp = fn(inputs["billing_balances"], inputs["interest_rates"], inputs["stock_levels"], inputs["alloc_ratios"],
                       branch=b, offices=office_map)
-            totals = comp.filter(F.col("component") == "total")
+            # an unstated branch row repeats the departments, which the rollup sums itself
+            totals = comp.filter((F.col("component") == "total") & ((F.col("department") != lines.BRANCH_TOTAL) | F.col("stated")))
             branch_node = next(n.node_id for n in model.nodes if n.branch == b and n.kind == "branch")
             mapped = totals.join(
                 nodes.filter(F.col("branch") == b).select(F.col("cost_department").alias("department"), "node_id"),

@@ -45,16 +45,28 @@ NODES = (
          plan_column="unit_03", cost_department="リフォーム課", receivable_office=12, sheet_office="東部第二営業所"),
     Node("E40", "東部", "工事課", "E00", 130, departments=(104,), matrix_column="operations_section",
          plan_column="unit_04", cost_department="工事課", receivable_office=13),
+    Node("E15", "東部", "建材直販", "E1G", 113, plan_column="unit_05"),
+    Node("E16", "東部", "建材通販", "E1G", 114, plan_column="unit_06"),
+    Node("E35", "東部", "住宅設備", "E00", 121, plan_column="unit_07"),
+    Node("E41", "東部", "内装工事", "E00", 131, plan_column="unit_08"),
+    Node("E42", "東部", "外装工事", "E00", 132, plan_column="unit_09"),
+    Node("E43", "東部", "保守", "E00", 133, plan_column="unit_10"),
+    Node("E44", "東部", "その他", "E00", 134, plan_column="unit_11"),
     Node("E90", "東部", "未分類", "E00", 190),
-    Node("W00", "西部", "西部計", None, 200, "branch", main=True),
+    Node("W00", "西部", "西部計", None, 200, "branch", plan_column="unit_10", main=True),
     Node("W10", "西部", "建材課", "W00", 210, departments=(201,), matrix_column="west_department",
          plan_column="unit_01", cost_department="建材課", receivable_office=21, sheet_office="西部営業所"),
     Node("W20", "西部", "樹脂課", "W00", 220, departments=(202,), matrix_column="resin_section",
          plan_column="unit_02", cost_department="樹脂課"),
     Node("W30", "西部", "工事課", "W00", 230, departments=(203,), matrix_column="construction_section",
          plan_column="unit_03", cost_department="工事課", receivable_office=22, sheet_office="西部建材センター"),
+    Node("W40", "西部", "金物", "W00", 240, plan_column="unit_04"),
+    Node("W50", "西部", "設備工事", "W00", 250, plan_column="unit_05"),
+    Node("W60", "西部", "内装工事", "W00", 260, plan_column="unit_06"),
+    Node("W70", "西部", "その他", "W00", 270, plan_column="unit_07"),
     Node("W90", "西部", "未分類", "W00", 290),
-    Node("S00", "南部", "南部計", None, 300, "branch", matrix_column="south_department", main=True),
+    Node("S00", "南部", "南部計", None, 300, "branch", matrix_column="south_department",
+         plan_column="unit_11", main=True),
     Node("S10", "南部", "硝子課", "S00", 310, departments=(301,), matrix_column="glass_section",
          plan_column="unit_01", cost_department="硝子課"),
     Node("S20", "南部", "溶接課", "S00", 320, departments=(302,), matrix_column="welding_section",
@@ -63,8 +75,10 @@ NODES = (
          plan_column="unit_03", cost_department="建材課", receivable_office=31, sheet_office="南部営業所"),
     Node("S40", "南部", "工事課", "S00", 340, departments=(304,), matrix_column="south_construction",
          plan_column="unit_04", cost_department="工事課", receivable_office=33),
-    Node("S50", "南部", "共通", "S00", 350, departments=(305,), cost_department="共通"),
-    Node("S60", "南部", "南部外部ユニット", "S00", 360, plan_column="unit_05", sheet_office="南部外部ユニット"),
+    Node("S50", "南部", "共通", "S00", 350, departments=(305,), plan_column="unit_05",
+         cost_department="共通"),
+    Node("S60", "南部", "南部外部ユニット", "S00", 360, plan_column="unit_06", sheet_office="南部外部ユニット"),
+    Node("S70", "南部", "内装工事", "S00", 370, plan_column="unit_07"),
     Node("S90", "南部", "未分類", "S00", 390),
 )
 
@@ -76,12 +90,18 @@ BRANCH_RULES = {
     "南部": {"opex": "rounded", "income": "ledger", "interest": "share", "loss_in_recurring": False},
 }
 
-# (node, measure) pairs whose figure is stated, never the sum of the children.
+# Plan columns that are subtotals between the nodes above and their branch; the statement has no row for them.
+PLAN_SUBTOTALS = {"東部": ("dept_1", "dept_2"), "西部": ("unit_08", "unit_09"), "南部": ("unit_08", "unit_09", "unit_10")}
+
+PLAN_TARGETS = (
+    "sales_target", "gross_profit_target", "operating_expense_target", "operating_income_target", "recurring_profit_target",
+)
+
+# (node, measure) pairs whose figure is stated, never the sum of the children.  Branch plans are
+# stated; the materials group's sales and gross-profit plans are the sums of its units.
 STATED = (
-    ("E00", "sales_target"), ("E00", "gross_profit_target"), ("E00", "operating_expense_target"),
-    ("E00", "operating_income_target"), ("E00", "recurring_profit_target"),
-    ("E1G", "sales_target"), ("E1G", "gross_profit_target"), ("E1G", "operating_expense_target"),
-    ("E1G", "operating_income_target"), ("E1G", "recurring_profit_target"),
+    *((branch, target) for branch in ("E00", "W00", "S00") for target in PLAN_TARGETS),
+    *(("E1G", target) for target in PLAN_TARGETS[2:]),
     ("S40", "non_operating_expenses"), ("S00", "non_operating_expenses"),
 )
 

@@ -158,7 +158,7 @@ def format_report(cells: DataFrame) -> DataFrame:
     is_ratio = metric.isin(list(RATIO_METRICS)) | scenario.isin(list(RATIO_SCENARIOS))
     graph = label_order(SCENARIO_LABEL, scenario)
     newline = F.regexp_replace(F.col("node"), "(計)$", "\n$1")
-    display = F.when(is_ratio, F.col("value")).otherwise(round_div(F.col("value").cast("decimal(38,0)"), F.lit(1000)).cast("double"))
+    display = F.when(is_ratio, F.col("value")).otherwise(thousands(F.col("value")).cast("double"))
     masked = ~F.col("main") & ~metric.isin(list(HEADLINE_METRICS))
     return cells.select(
         F.col("year_month").alias("date"),
@@ -192,7 +192,7 @@ def cumulative_report(metrics: DataFrame) -> DataFrame:
     for m, (prior, plan, actual) in amounts.items():
         for scen, c in (("prior", prior), ("plan", plan), ("actual", actual)):
             if c:
-                k_cols[f"{m}__{scen}"] = thousands(F.col(c).cast("decimal(38,0)"))
+                k_cols[f"{m}__{scen}"] = thousands(F.col(c))
     monthly = history.select("year_month", "branch", "node_id", "node", "sort_order", "main",
                              *[v.alias(k) for k, v in k_cols.items()],
                              *[F.col(SOURCES["margin"][i]).alias(f"margin__{s}") for i, s in enumerate(("prior", "plan", "actual"))])

@@ -35,7 +35,7 @@ def headers(rows: DataFrame, normalize: bool = False) -> DataFrame:
 def check_contract(per_sheet: DataFrame, contract_headers: Sequence[str]) -> DataFrame:
     """Per sheet: contract columns missing (contract order), extra columns (header order), severity."""
     wanted = F.array(*[F.lit(h) for h in contract_headers])
-    missing = F.filter(wanted, lambda h: ~F.array_contains(F.col("header"), h))
+    missing = F.filter(wanted, lambda h: ~F.coalesce(F.array_contains(F.col("header"), h), F.lit(False)))
     extra = F.filter(F.col("header"), lambda h: ~F.array_contains(wanted, h))
     out = per_sheet.withColumns({"missing_columns": missing, "extra_columns": extra})
     severity = (

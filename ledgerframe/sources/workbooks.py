@@ -47,7 +47,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(_q("t")))
+    guides = {t for guide in node.iter(_q("rPh")) for t in guide.iter(_q("t"))}  # readings shown above the text
+    return "".join(t.text or "" for t in node.iter(_q("t")) if t not in guides)
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:

@@ -167,3 +167,32 @@ def test_booked_lines_add_up_to_the_branch_totals_and_carry_their_prior_year(spa
     matched = booked.join(earlier, ["year_month", "node_id"])
     assert matched.count() > 0
     assert matched.filter(~F.col(f"prior_year_{first}").eqNullSafe(F.col("_then"))).count() == 0
+
+
+def test_every_plan_column_has_a_role_and_branch_plans_are_stated(spark, root):
+    from ledgerframe.plans.planning import plan_long
+    from ledgerframe.plans.statement.model import NODES, PLAN_SUBTOTALS
+    from ledgerframe.session import read_table
+
+    plans = read_table(spark, root, "plan_terms")
+    filled = {tuple(r) for r in plan_long(plans).filter("value is not null").select("branch", "node").distinct().collect()}
+    roles = {(n.branch, n.plan_column) for n in NODES if n.plan_column}
+    roles |= {(branch, c) for branch, columns in PLAN_SUBTOTALS.items() for c in columns}
+    assert filled <= roles
+
+
+def test_west_interest_is_the_sum_of_its_departments(spark, root):
+    from ledgerframe.plans.statement import load_inputs, statement_facts
+
+    facts = statement_facts(load_inputs(spark, root)).filter("measure = 'non_operating_expenses'")
+    assert facts.filter("node_id = 'W10'").count() > 0
+    assert facts.filter("node_id = 'W00'").count() == 0
+
+
+def test_thousands_round_fractions_once(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerframe.functions.numbers import thousands
+
+    row = spark.range(1).select(*[thousands(F.lit(x)) for x in (499.6, 500.0, -1500.0, 1499.999)]).first()
+    assert tuple(row) == (0, 1, -2, 1)
