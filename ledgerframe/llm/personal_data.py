@@ -158,11 +158,14 @@ def redact(text: Column, spans: Column) -> Column:
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced and ``n_chars``, where present, counted again."""
-    found = find_personal_data(docs, docs.columns)
-    clean = found.withColumn("text", redact(F.col("text"), F.col("spans")))
+    names = [f"column_{i}" for i in range(len(docs.columns))]  # its own columns may be called like those made here
+    text = names[docs.columns.index("text")]
+    found = find_personal_data(docs.toDF(*names), names, text)
+    clean = found.withColumn(text, redact(F.col(text), F.col("spans")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        n = names[docs.columns.index("n_chars")]
+        clean = clean.withColumn(n, F.when(F.size("spans") > 0, F.length(text).cast("long")).otherwise(F.col(n)))
+    return clean.select(*names).toDF(*docs.columns)
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from ledgerframe.llm.storage import free_name
 from ledgerframe.llm.words import chunks, owner, words
 from ledgerframe.session import read_table
 
@@ -165,9 +166,10 @@ def _views(sample: DataFrame, targets: list[str]) -> tuple[list[Rows], np.ndarra
 
 
 def score_documents(
-    docs: DataFrame, labels: DataFrame, targets: tuple[str, ...] = ("quality", "toxic"), labelled: int = LABELLED, pool: int = POOL
+    docs: DataFrame, labels: DataFrame, targets: tuple[str, ...] = ("quality", "toxic"), labelled: int = LABELLED, pool: int = POOL,
+    into: str = "scores",
 ) -> DataFrame:
-    """``docs`` with ``scores``: for each target the probability that its label is 1.
+    """``docs`` with a column ``into``: for each target the probability that its label is 1.
 
     For each target a classifier of the text's words and one of the page's
     metadata and layout are co-trained on at most ``labelled`` labelled and
@@ -190,9 +192,9 @@ def score_documents(
                     odds = sum(c * _odds(v, w) for c, v, w in zip(combined, seen, weights)) + combined[-1]
                     scores.append(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
                 scores = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(scores, axis=1).ravel()), len(scores))
-                yield pa.RecordBatch.from_arrays([*part.columns, scores.cast(pa.list_(pa.float64()))], names=[*names, "scores"])
+                yield pa.RecordBatch.from_arrays([*part.columns, scores.cast(pa.list_(pa.float64()))], names=[*names, into])
 
-    schema = StructType([*docs.schema.fields, StructField("scores", ArrayType(DoubleType()))])
+    schema = StructType([*docs.schema.fields, StructField(into, ArrayType(DoubleType()))])
     return docs.mapInArrow(score, schema)
 
 
@@ -203,10 +205,8 @@ def accepted(scores: Column, text: Column) -> Column:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The accepted ``docs``, with their own columns."""
-    # a docs column may be called scores, so the new one is read by its place
-    scored = score_documents(docs, labels)
-    scored = scored.toDF(*docs.columns, "_scores")
-    return scored.filter(accepted(F.col("_scores"), F.col("text"))).select(*docs.columns)
+    into = free_name(docs, "scores")
+    return score_documents(docs, labels, into=into).filter(accepted(F.col(into), F.col("text"))).select(*docs.columns)
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:

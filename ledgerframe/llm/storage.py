@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame
 from ledgerframe.session import checkpoint_root
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as make it new to ``df``."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` and read back.
 
