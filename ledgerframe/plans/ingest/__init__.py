@@ -124,7 +124,9 @@ class WorkbookLoad:
 def ingest_progress_workbooks(sheet_rows: DataFrame, staging_root: str) -> WorkbookLoad:
     """Check, type and stage every progress workbook; rejected files are listed, not fatal.
 
-    The typed rows are written per batch month under ``<staging_root>/<table>``.
+    The typed rows are written per batch month under ``<staging_root>/<table>``,
+    and the rejected files, the tables without a contract and the load summary
+    under ``<staging_root>/reports``.
     """
     table = progress_table(sheet_rows)
     target = f"{staging_root.rstrip('/')}/{PROGRESS.table}"
@@ -136,11 +138,13 @@ def ingest_progress_workbooks(sheet_rows: DataFrame, staging_root: str) -> Workb
         .otherwise(F.lit("no data rows"))
         .alias("reason"),
     )
+    reports = f"{staging_root.rstrip('/')}/reports"
+    unregistered = unregistered_tables(discover_landing_files(sheet_rows), list(REGISTRY))
     return WorkbookLoad(
         table=staged,
-        rejected=rejected,
-        unregistered=unregistered_tables(discover_landing_files(sheet_rows), list(REGISTRY)),
-        summary=ingest_summary(sheet_rows),
+        rejected=replace_table(rejected, f"{reports}/rejected"),
+        unregistered=replace_table(unregistered, f"{reports}/unregistered"),
+        summary=replace_table(ingest_summary(sheet_rows), f"{reports}/summary"),
     )
 
 
@@ -176,7 +180,10 @@ def external_unit_sheet(sheet_rows: DataFrame) -> DataFrame:
 
 
 def replace_hand_sheets(sheet_rows: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the combined sheet table whole; a sheet with no data row keeps its previous rows."""
+    """Replace the combined sheet table whole; a sheet with no data row keeps its previous rows.
+
+    Sheets that lack columns or rows are listed in ``<target>.findings``.
+    """
     typed, findings = hand_sheets(sheet_rows)
     spark = sheet_rows.sparkSession
     empty = findings.filter(F.col("data_rows") == 0).select(F.col("sheet_path").alias("source_sheet"))
@@ -187,7 +194,7 @@ def replace_hand_sheets(sheet_rows: DataFrame, target: str) -> tuple[DataFrame,
     report = findings.filter((F.size("missing_columns") > 0) | (F.col("data_rows") == 0)).select(
         "sheet_path", "missing_columns", "data_rows"
     )
-    return table, report
+    return table, replace_table(report, f"{target.rstrip('/')}.findings")
 
 
 def ingest_progress_workbooks_job(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ def load_since_cutoff(
 def load_since_cutoff_job(spark: SparkSession, root: str) -> DataFrame:
     sales = read_table(spark, root, "customer_sales")
     target = work_path(spark, "customer_sales")
-    replace_table(sales.filter(F.col("source_folder") < 202501), target)
+    replace_table(sales.filter(F.col("source_folder") < 202501), target, partition_by=["sales_accounting_period"])
     load_since_cutoff(target, sales)
     return load_since_cutoff(target, sales)
 

@@ -20,12 +20,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.fiscal import FISCAL_START_MONTH, yyyymm
+from ledgerframe.functions.fiscal import FISCAL_START_MONTH
 from ledgerframe.operators.quality import key_counts
 from ledgerframe.plans.statement import SOURCE_TABLES, profit_and_loss
 from ledgerframe.plans.statement.reports import cumulative_report, management_report
 from ledgerframe.session import read_table, work_path
-from ledgerframe.sinks.tables import path_exists, read_back, replace_table
+from ledgerframe.sinks.tables import path_exists, read_back, replace_partitions, replace_table
 
 WAREHOUSE_TABLES = [
     "customer_sales", "staff_sales", "ledger_entries", "dept_matrix", "plan_terms", "billing_balances",
@@ -83,23 +83,13 @@ MART_TABLES = {
 }
 
 
-def _overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
-    """Replace the partitions present in ``df``; all others stay as they are."""
-    (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(target)
-    )
-
-
-def _store(df: DataFrame, target: str, column: str | None, keep: F.Column | None) -> None:
-    """Whole replacement, or, with ``keep``, replacement of the partitions of the kept rows only."""
-    if column is None or keep is None or not path_exists(df.sparkSession, target):
+def _store(df: DataFrame, target: str, column: str | None, value: str | None) -> None:
+    """Whole replacement, or, with ``value``, replacement of that one partition, which may end up empty."""
+    if column is None or value is None or not path_exists(df.sparkSession, target):
         replace_table(df, target, partition_by=[column] if column else None)
     else:
-        _overwrite_partitions(df.filter(keep), target, column)
+        rows = df.filter(F.col(column) == F.lit(value).cast(df.schema[column].dataType))
+        replace_partitions(target, rows, column, [value] if rows.isEmpty() else [])
 
 
 def fingerprint(df: DataFrame) -> DataFrame:
@@ -121,15 +111,14 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Refresh the chosen layers for all months, or for ``month`` (``yyyy-mm-01``), and return the checks."""
     base = warehouse.rstrip("/")
-    batch = None if month is None else yyyymm(F.lit(month).cast("date"))
+    batch = None if month is None else month[:7].replace("-", "")
     written: dict[str, tuple[str, str, list[str] | None]] = {}
     if "warehouse" in layers:
         for table in WAREHOUSE_TABLES:
             source = read_table(spark, root, table)
             column = BATCH if BATCH in source.columns else None
-            keep = None if batch is None or column is None else F.col(BATCH) == batch
             target = f"{base}/warehouse/{table}"
-            _store(source, target, column, keep)
+            _store(source, target, column, batch)
             written[table] = ("warehouse", target, None)
     if "mart" in layers:
         # A one-month refresh reads only the months its statement depends on, not the whole history.
@@ -148,9 +137,8 @@ def refresh_warehouse(
         }
         for name, df in marts.items():
             column, keys = MART_TABLES[name]
-            keep = None if month is None else F.col(column) == F.lit(month).cast("date")
             target = f"{base}/mart/{name}"
-            _store(df, target, column, keep)
+            _store(df, target, column, month)
             written[name] = ("mart", target, keys)
     return warehouse_checks(spark, written)
 

@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Spark's partition name for rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -36,6 +39,20 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def finish_replacement(spark: SparkSession, target: str) -> None:
+    """Swap in the new version if an earlier replacement stopped between its two renames."""
+    fs, table = _fs(spark, target.rstrip("/"))
+    if fs.exists(table) or not fs.exists(table.getParent()):
+        return
+    previous = f"{table.getName()}.previous-"
+    for entry in fs.listStatus(table.getParent()):
+        name = entry.getPath().getName()
+        staging = f"{target.rstrip('/')}.staging-{name.removeprefix(previous)}"
+        if name.startswith(previous) and path_exists(spark, staging):
+            _rename(spark, staging, target)
+            return
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written table read with its declared schema and column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
@@ -70,6 +87,7 @@ def replace_table(
     """
     spark = df.sparkSession
     schema = df.schema
+    finish_replacement(spark, target)
     if keep_when_empty and df.isEmpty():
         return read_back(spark, target, schema) if path_exists(spark, target) else df
     tag = uuid.uuid4().hex[:12]
@@ -93,17 +111,60 @@ def since_predicate(date_col: str, cutoff: str) -> Column:
     return (d >= F.lit(cutoff).cast("date")) | d.isNull()
 
 
+def _partition_values(spark: SparkSession, target: str, column: str) -> list[str]:
+    """Values of a table's partition folders by ``column``; none if it isn't partitioned by it."""
+    fs, table = _fs(spark, target)
+    names = [entry.getPath().getName() for entry in fs.listStatus(table)]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
+def replace_partitions(target: str, rows: DataFrame, column: str, emptied: Sequence[str] = ()) -> None:
+    """Replace the partitions present in ``rows``; all others stay as they are.
+
+    Partitions named in ``emptied`` have no new rows: each moves to a
+    ``.previous-<id>`` folder beside the target.
+    """
+    spark = rows.sparkSession
+    (
+        rows.hint("rebalance", column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(target)
+    )
+    base = target.rstrip("/")
+    previous = f"{base}.previous-{uuid.uuid4().hex[:12]}"
+    for value in emptied:
+        if path_exists(spark, f"{base}/{column}={value}"):
+            fs, folder = _fs(spark, previous)
+            fs.mkdirs(folder)
+            _rename(spark, f"{base}/{column}={value}", f"{previous}/{column}={value}")
+
+
+def _values_in(rows: DataFrame, column: str) -> set[str]:
+    """Partition names of the months in ``rows``: a short list, bounded by the calendar."""
+    return {NULL_PARTITION if r[0] is None else str(r[0]) for r in rows.select(column).distinct().collect()}
+
+
 def replace_since(target: str, incoming: DataFrame, date_col: str, cutoff: str) -> DataFrame:
     """Remove target rows dated on or after ``cutoff`` (or undated) and append incoming rows of that range.
 
     The same predicate picks the rows removed and the rows added, so running
-    the load again with the same incoming rows leaves the table unchanged.
+    the load again with the same incoming rows leaves the table unchanged.  A
+    table partitioned by ``date_col`` keeps its partitions before the cutoff;
+    any other is written anew.
     """
     spark = incoming.sparkSession
-    existing = read_back(spark, target, incoming.schema)
+    finish_replacement(spark, target)
     pred = since_predicate(date_col, cutoff)
-    result = existing.filter(~pred).unionByName(incoming.filter(pred))
-    return replace_table(result, target)
+    rows = incoming.filter(pred)
+    held = _partition_values(spark, target, date_col)
+    if held:
+        removed = {value for value in held if value == NULL_PARTITION or value >= cutoff}
+        replace_partitions(target, rows, date_col, sorted(removed - _values_in(rows, date_col)))
+        return read_back(spark, target, incoming.schema)
+    existing = read_back(spark, target, incoming.schema)
+    return replace_table(existing.filter(~pred).unionByName(rows), target)
 
 
 def replace_months(
@@ -111,36 +172,19 @@ def replace_months(
 ) -> DataFrame:
     """Replace only the business months of a delivery (or the named ones) in a month-partitioned table.
 
-    Months found in the incoming rows are rewritten partition by partition with
-    dynamic partition overwrite; every other month stays untouched.  A named
-    month without incoming rows must end up empty, which a partition overwrite
-    cannot express, so that case rewrites the table through a staging folder.
+    Every other month stays untouched.  A named month without incoming rows
+    ends up empty.  Rows without a month are left out.
     """
     spark = incoming.sparkSession
-    schema = incoming.schema
-    if months is None:
-        # The distinct months of one delivery: a short list, bounded by the calendar.
-        found = [r[0] for r in incoming.select(month_col).distinct().collect()]
-        in_replaced = F.col(month_col).isin([m for m in found if m is not None])
-    else:
-        in_replaced = F.col(month_col).isin(*[F.lit(m).cast("date") for m in months])
-    rows = incoming.filter(in_replaced)
-    present = {r[0] for r in rows.select(month_col).distinct().collect()}
-    named_empty = months is not None and len(present) < len(set(months))
+    finish_replacement(spark, target)
+    rows = incoming.filter(F.col(month_col).isNotNull())
+    if months is not None:
+        rows = rows.filter(F.col(month_col).isin(*[F.lit(m).cast("date") for m in months]))
     if not path_exists(spark, target):
         return replace_table(rows, target, partition_by=[month_col])
-    if named_empty:
-        existing = read_back(spark, target, schema)
-        keep = existing.filter(~in_replaced | F.col(month_col).isNull())
-        return replace_table(keep.unionByName(rows), target, partition_by=[month_col])
-    (
-        rows.hint("rebalance", month_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(month_col)
-        .parquet(target)
-    )
-    return read_back(spark, target, schema)
+    emptied = [] if months is None else sorted(set(months) - _values_in(rows, month_col))
+    replace_partitions(target, rows, month_col, emptied)
+    return read_back(spark, target, incoming.schema)
 
 
 @dataclass
@@ -156,19 +200,24 @@ def load_distinct(
 ) -> DistinctLoad:
     """Backfill the batches ``first..last`` (inclusive), identical rows once, replacing the target.
 
-    Raises ``ValueError`` and writes nothing when no row is in the range.
+    Raises ``ValueError`` and writes nothing when no row is in the range.  The
+    missing batches are also written as a table beside the target, named
+    ``<target>.missing_batches``.
     """
-    rows = source.filter(F.col(batch_col).between(first, last)).distinct()
-    if rows.isEmpty():
-        raise ValueError(f"no rows in batches {first}..{last}")
+    rows = source.filter(F.col(batch_col).between(first, last))
     present = {r[0] for r in rows.select(batch_col).distinct().collect()}
+    if not present:
+        raise ValueError(f"no rows in batches {first}..{last}")
     expected = []
     year, month = divmod(first, 100)
     while year * 100 + month <= last:
         expected.append(year * 100 + month)
         year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-    table = replace_table(rows, target, partition_by=[batch_col])
-    return DistinctLoad(table, [b for b in expected if b not in present])
+    table = replace_table(rows.distinct(), target, partition_by=[batch_col])
+    missing = [b for b in expected if b not in present]
+    report = source.sparkSession.createDataFrame([(b,) for b in missing], f"{batch_col} int")
+    replace_table(report, f"{target.rstrip('/')}.missing_batches")
+    return DistinctLoad(table, missing)
 
 
 def append_evolving(target: str, incoming: DataFrame) -> DataFrame:

@@ -40,8 +40,11 @@ def merge_batch(rows: DataFrame, target: str, month_col: str, batch_col: str) ->
     spark = rows.sparkSession
     incoming = newest_rows_per_month(rows, month_col, batch_col)
     if path_exists(spark, target):
+        # The months of one delivery: a short list, so that the target is read in these partitions only.
+        months = [r[0] for r in incoming.select(month_col).distinct().collect() if r[0] is not None]
         held = (
             read_back(spark, target, rows.schema)
+            .filter(F.col(month_col).isin(months))
             .groupBy(month_col)
             .agg(F.max(batch_col).alias("_held"))
         )

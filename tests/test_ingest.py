@@ -1,6 +1,7 @@
 import pytest
 
 from ledgerframe.plans import ingest, query_sql
+from ledgerframe.session import read_table, work_path
 from tests.oracle import assert_same
 
 CASES = [
@@ -40,3 +41,20 @@ def test_summary_counts_a_bad_file_without_stopping_the_rest(spark):
     )
     got = sorted((tuple(r) for r in ingest.ingest_summary(rows).collect()), key=lambda t: (t[0] is None, t))
     assert got == [(202409, 2, 1, 1, 2), (None, 2, 1, 1, 2)]
+
+
+def test_load_reports_are_written_beside_the_staged_table(spark):
+    header = ["物件番号", "得意先名", "契約日", "契約金額", "完成率", "備考"]
+    # Made-up workbook rows: one good file and one that lacks columns.
+    rows = spark.createDataFrame(
+        [("landing/202409/progress_a.xlsx", "s", 1, header), ("landing/202409/progress_a.xlsx", "s", 2, ["P1"]),
+         ("landing/202409/progress_b.xlsx", "s", 1, header[:2]), ("landing/202409/progress_b.xlsx", "s", 2, ["P3"])],
+        "sheet_path string, sheet_name string, row_no int, cells array<string>",
+    )
+    staging = work_path(spark, "staged")
+    ingest.ingest_progress_workbooks(rows, staging)
+    rejected = spark.read.parquet(f"{staging}/reports/rejected").collect()
+    assert [r.sheet_path for r in rejected] == ["landing/202409/progress_b.xlsx"]
+    assert rejected[0].reason.startswith("missing columns: 契約日")
+    assert spark.read.parquet(f"{staging}/reports/summary").count() == 2
+    assert spark.read.parquet(f"{staging}/reports/unregistered").count() == 0

@@ -1,9 +1,11 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.plans import loads, query_sql
 from ledgerframe.session import read_table, work_path
-from ledgerframe.sinks.tables import load_distinct, replace_table
+from ledgerframe.sinks.tables import load_distinct, replace_months, replace_since, replace_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -53,3 +55,35 @@ def test_missing_batches_reported(spark, root):
     staff = read_table(spark, root, "staff_sales")
     result = load_distinct(staff.filter(F.col("source_folder") != 202403), work_path(spark, "gap"), 202401, 202406)
     assert result.missing_batches == [202403]
+
+
+def test_only_partitions_from_the_cutoff_on_are_rewritten(spark):
+    schema = "d date, v int"
+    # Made-up rows: February vanishes from the delivery, January lies before the cutoff.
+    old = spark.sql("select date'2025-01-01' d, 1 v union all select date'2025-02-01', 2 union all select null, 3")
+    new = spark.sql("select date'2025-03-01' d, 4 v union all select date'2025-01-01', 9")
+    target = work_path(spark, "since")
+    replace_table(old, target, partition_by=["d"])
+    before = set(spark.read.schema(schema).parquet(f"{target}/d=2025-01-01").inputFiles())
+    for _ in range(2):
+        out = replace_since(target, new, "d", "2025-02-01")
+        assert sorted(r.v for r in out.collect()) == [1, 4]
+    assert set(spark.read.schema(schema).parquet(f"{target}/d=2025-01-01").inputFiles()) == before
+
+
+def test_load_after_an_interrupted_swap_keeps_the_other_months(spark):
+    target = work_path(spark, "crash")
+    months = spark.sql("select date'2025-01-01' d, 1 v union all select date'2025-02-01', 2")
+    replace_table(months, target, partition_by=["d"])
+    # The state between the two renames of a replacement.
+    replace_table(months, f"{target}.staging-x", partition_by=["d"])
+    os.rename(target, f"{target}.previous-x")
+    out = replace_months(target, spark.sql("select date'2025-02-01' d, 5 v"), "d")
+    assert sorted(r.v for r in out.collect()) == [1, 5]
+
+
+def test_missing_batches_are_written_beside_the_table(spark, root):
+    staff = read_table(spark, root, "staff_sales").filter(F.col("source_folder") != 202403)
+    target = work_path(spark, "gap_report")
+    load_distinct(staff, target, 202401, 202406)
+    assert [r[0] for r in spark.read.parquet(f"{target}.missing_batches").collect()] == [202403]
