@@ -9,6 +9,7 @@ cell parsers of ``ledgerframe.functions``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.dates import is_blank_or_zero_date, parse_mixed_dates
 from ledgerframe.functions.numbers import parse_amount
 from ledgerframe.operators.conform import coerce_sheet_types, coerce_types
-from ledgerframe.operators.quality import unregistered_tables
+from ledgerframe.operators.quality import compare_row_counts, unregistered_tables
 from ledgerframe.session import read_table, work_path
-from ledgerframe.sinks.tables import path_exists, read_back, replace_table
+from ledgerframe.sinks.tables import backup_table, path_exists, read_back, replace_table
 from ledgerframe.sources.contracts import EXTERNAL_UNIT, INVENTORY_ADVANCE, PROGRESS, REGISTRY
 from ledgerframe.sources.landing import landing_manifest
 from ledgerframe.sources.sheets import check_contract, headers, located_cells, positions
@@ -148,6 +149,39 @@ def ingest_progress_workbooks(sheet_rows: DataFrame, staging_root: str) -> Workb
     )
 
 
+def backlog(progress: DataFrame) -> DataFrame:
+    """Contracted and remaining amounts per delivery and contract month; undated rows are a group of their own."""
+    done = F.coalesce("completion_rate", F.lit(0)).cast("decimal(18,9)")
+    left = F.sum(F.col("contract_amount").cast("decimal(18,0)") * (F.lit(1).cast("decimal(1,0)") - done))
+    return progress.groupBy("source_folder", F.trunc("contract_date", "month").alias("contract_month")).agg(
+        F.count_distinct("sheet_path").alias("files"),
+        F.count_distinct(F.when(F.col("property_number") != "", F.col("property_number"))).alias("projects"),
+        F.sum("contract_amount").alias("contract_amount"),
+        F.round(left, 0).cast("bigint").alias("remaining_amount"),
+    )
+
+
+def workbooks_to_backlog(sheet_rows: DataFrame, staging_root: str) -> DataFrame:
+    """Load the delivered workbooks and report the backlog, in one job that can be run again.
+
+    Beside the staged table and its reports, ``<staging_root>`` gets a backup
+    of the table as it was, its row counts before and after the load
+    (``reports/row_counts``), project numbers that one batch repeats
+    (``reports/repeated_projects``) and the backlog (``backlog``).
+    """
+    spark = sheet_rows.sparkSession
+    base = staging_root.rstrip("/")
+    target, saved = f"{base}/{PROGRESS.table}", f"{base}/backup/{PROGRESS.table}-{uuid.uuid4().hex[:12]}"
+    schema = progress_table(sheet_rows).schema
+    before = read_back(spark, target, schema) if path_exists(spark, target) else spark.createDataFrame([], schema)
+    before = backup_table(before, saved)
+    table = ingest_progress_workbooks(sheet_rows, base).table
+    replace_table(compare_row_counts(table, before), f"{base}/reports/row_counts")
+    numbered = table.filter("property_number <> ''").groupBy("source_folder", "property_number")
+    replace_table(numbered.agg(F.count("*").alias("rows")).filter("rows > 1"), f"{base}/reports/repeated_projects")
+    return replace_table(backlog(table), f"{base}/backlog")
+
+
 def _sheet_table(rows: DataFrame, contract_headers: list[str]) -> tuple[DataFrame, DataFrame]:
     per_sheet = headers(rows)
     findings = check_contract(per_sheet, contract_headers)
@@ -202,6 +236,11 @@ def ingest_progress_workbooks_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_progress_workbooks(read_table(spark, root, "sheet_rows"), work_path(spark, "staged")).table
 
 
+def workbooks_to_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the workbooks under the session's shared checkpoint folder and returns the backlog."""
+    return workbooks_to_backlog(read_table(spark, root, "sheet_rows"), work_path(spark, "backlog"))
+
+
 def parse_sheet_dates_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_sheet_dates(read_table(spark, root, "sheet_rows"))
 

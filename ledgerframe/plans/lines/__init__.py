@@ -52,6 +52,18 @@ SOUTH_RECIPIENTS = {
     "工事課": "south_construction",
 }
 OPEX_CATEGORY = "営業経費"
+#: Common cost pools: matrix column, branch, ratio category of each line, recipient departments.
+COMMON_COSTS = [
+    (
+        "west_department", "西部",
+        {"opex": "営業経費", "rebate": "営業外収益", "other_income": "営業外収益", "loss": "雑損失"},
+        ["建材課", "樹脂課", "工事課"],
+    ),
+    (SOUTH_POOL_COLUMN, SOUTH_BRANCH, {"loss": "雑損失"}, list(SOUTH_RECIPIENTS)),
+]
+INTEREST_RECEIVED_ACCOUNT = "8710"
+#: Yen from which a difference between ledger and matrix is large, and below which it is none.
+LARGE_DIFFERENCE, MATCHING_DIFFERENCE = 6000, 1000
 STOCK_CATEGORY = "在庫"
 RECEIVABLE_CATEGORY = "売掛金"
 RECEIVABLE_BREAKDOWN = "営業"
@@ -200,6 +212,66 @@ def allocate_shared_opex(dept_matrix: DataFrame, alloc_ratios: DataFrame) -> Dat
     )
 
 
+def share_common_costs(dept_matrix: DataFrame, alloc_ratios: DataFrame) -> DataFrame:
+    """Common costs and income of the west and south branches, shared among departments by stated ratios.
+
+    Every month hands out each pool times the ratios stated in that month.
+    Ratios are not normalised, and a department without one gets 0.
+    """
+    costs = department_profit_waterfall(dept_matrix).select("month", "department", "opex", "loss")
+    income = income_accounts_pivot(dept_matrix)
+    zero = F.lit(0).cast("bigint")
+    pools = costs.filter(F.col("department").isin(list({column for column, *_ in COMMON_COSTS})))
+    pools = pools.join(income, ["month", "department"], "left").withColumns(
+        {c: F.coalesce(c, zero) for c in ("rebate", "other_income")}
+    )
+    pools = unpivot(
+        pools.withColumnRenamed("department", "column"), ["month", "column"], ["opex", "rebate", "other_income", "loss"], "line", "pool"
+    )
+    shares = [
+        (column, line, category, branch, department)
+        for column, branch, categories, departments in COMMON_COSTS
+        for line, category in categories.items()
+        for department in departments
+    ]
+    shares = dept_matrix.sparkSession.createDataFrame(
+        shares, "column string, line string, category string, branch string, department string"
+    )
+    ratios = own_month(alloc_ratios, "year_month").distinct().groupBy(
+        F.col("year_month").alias("month"), "branch", "department", "category"
+    ).agg(F.sum("ratio").alias("ratio"))
+    joined = pools.join(F.broadcast(shares), ["column", "line"]).join(
+        ratios, ["month", "branch", "department", "category"], "left"
+    )
+    ratio = F.coalesce("ratio", F.lit(0.0))
+    return joined.select(
+        "month", "branch", "department", "line", "pool", ratio.alias("ratio"), (F.col("pool") * ratio).alias("allocated")
+    )
+
+
+def reconcile_ledger_with_matrix(ledger_entries: DataFrame, dept_matrix: DataFrame) -> DataFrame:
+    """Income and loss accounts in the ledger beside the account matrix, per month, with a graded difference.
+
+    Losses booked on an income account, and income booked on the loss account, count negative.
+    """
+    accounts = [INTEREST_RECEIVED_ACCOUNT, REBATE_ACCOUNT, OTHER_INCOME_ACCOUNT, MISC_LOSS_ACCOUNT]
+    code = F.col("own_account_code").cast("string")
+    against = F.when(code == MISC_LOSS_ACCOUNT, "income").otherwise("loss")
+    signed = F.when(F.col("ledger_kind") == against, -F.col("amount")).otherwise(F.col("amount"))
+    ledger = ledger_entries.filter(code.isin(accounts)).distinct().groupBy(
+        F.trunc(F.to_date("accounting_month"), "month").alias("month"), code.alias("account_code")
+    ).agg(F.sum(signed).alias("ledger_amount"))
+    matrix = own_matrix(dept_matrix).filter(F.col("code").isin(accounts))
+    matrix = matrix.groupBy("month", F.col("code").alias("account_code")).agg(F.sum("total").alias("matrix_amount"))
+    zero = F.lit(0).cast("bigint")
+    both = ledger.join(matrix, ["month", "account_code"], "full").filter("ledger_amount is not null or matrix_amount is not null")
+    both = both.withColumn("difference", F.coalesce("ledger_amount", zero) - F.coalesce("matrix_amount", zero))
+    apart = F.abs("difference")
+    stated = F.col("ledger_amount").isNotNull() & F.col("matrix_amount").isNotNull()
+    grade = F.when(apart >= LARGE_DIFFERENCE, "large").when(stated & (apart < MATCHING_DIFFERENCE), "match").otherwise("mismatch")
+    return both.withColumn("grade", grade)
+
+
 def allocate_opex_rounded(dept_matrix: DataFrame, alloc_ratios: DataFrame) -> DataFrame:
     """South department expenses in thousands plus a rounded share of the common pool.
 
@@ -512,6 +584,8 @@ opex_account_shares_job = _job(opex_account_shares, "dept_matrix")
 rebate_and_other_income_job = _job(rebate_and_other_income, "ledger_entries")
 miscellaneous_loss_job = _job(miscellaneous_loss, "ledger_entries")
 allocate_shared_opex_job = _job(allocate_shared_opex, "dept_matrix", "alloc_ratios")
+share_common_costs_job = _job(share_common_costs, "dept_matrix", "alloc_ratios")
+reconcile_ledger_with_matrix_job = _job(reconcile_ledger_with_matrix, "ledger_entries", "dept_matrix")
 allocate_opex_rounded_job = _job(allocate_opex_rounded, "dept_matrix", "alloc_ratios")
 lagged_receivable_interest_job = _job(lagged_receivable_interest, "billing_balances", "interest_rates")
 interest_carve_out_job = _job(interest_carve_out, "dept_matrix", "billing_balances", "interest_rates")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.text import strip_spaces
@@ -16,6 +16,7 @@ from ledgerframe.operators.quality import (
     month_grid,
     row_copies,
 )
+from ledgerframe.operators.reshape import unpivot
 from ledgerframe.operators.snapshots import own_month
 from ledgerframe.session import read_table, work_path
 from ledgerframe.sinks.tables import backup_table
@@ -147,3 +148,50 @@ def catch_all_leaks_job(spark: SparkSession, root: str) -> DataFrame:
 def backup_and_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Backs the four fact tables up under the session's shared checkpoint folder."""
     return backup_and_count(spark, _tables(spark, root, BACKUP_TABLES), work_path(spark, "backup"))
+
+
+#: Restated tables: month column, entity columns and the columns that hold figures.
+RESTATED_PLAN = [*[f"unit_{i:02}" for i in range(1, 12)], "group_a", "dept_1", "dept_2", "branch_total"]
+RESTATED_BALANCES = ["current_month_accounts_receivable", "unsettled_bill_balance", "current_month_sales_balance"]
+
+
+def restated_figures(billing_balances: DataFrame, stock_levels: DataFrame, plan_terms: DataFrame) -> DataFrame:
+    """How far each restated balance, stock level and plan figure moved from its first to its latest batch.
+
+    Within a batch, equal values of a figure count once and different ones add.
+    A figure's batches are bounded by the calendar, so they are compared as one list.
+    """
+
+    def figures(df: DataFrame, table: str, month: str, entity: Column, columns: list[str]) -> DataFrame:
+        wide = df.select(
+            F.lit(table).alias("table_name"), F.col(month).alias("month"), entity.alias("entity"), "source_folder",
+            *[F.col(c).cast("decimal(38,9)").alias(c) for c in columns],
+        )
+        return unpivot(wide, ["table_name", "month", "entity", "source_folder"], columns, "measure", "value")
+
+    plan = F.concat_ws("/", "branch", strip_spaces("item"))
+    stock = stock_levels.select(
+        F.lit("stock_levels").alias("table_name"), F.col("year_month").alias("month"),
+        F.concat_ws("/", "branch", "department").alias("entity"), "source_folder",
+        F.col("category").alias("measure"), F.col("amount").cast("decimal(38,9)").alias("value"),
+    )
+    rows = figures(
+        billing_balances, "billing_balances", "sales_month", F.col("branch_code").cast("string"), RESTATED_BALANCES
+    ).unionByName(stock).unionByName(figures(plan_terms, "plan_terms", "period", plan, RESTATED_PLAN))
+    key = ["table_name", "month", "entity", "measure"]
+    per_batch = rows.distinct().groupBy(*key, "source_folder").agg(F.sum("value").cast("decimal(38,9)").alias("value"))
+    batches = F.array_sort(F.collect_list(F.struct(F.col("source_folder").alias("batch"), "value")))
+    stated = per_batch.groupBy(*key).agg(batches.alias("b")).filter(F.exists("b", lambda x: x["value"].isNotNull()))
+    first, last = F.element_at("b", 1), F.element_at("b", -1)
+    moved = F.filter("b", lambda x, i: (i > 0) & ~x["value"].eqNullSafe(F.get("b", F.greatest(i - 1, F.lit(0)))["value"]))
+    return stated.select(
+        *key,
+        first["batch"].alias("first_batch"), first["value"].alias("first_value"),
+        last["batch"].alias("last_batch"), last["value"].alias("last_value"),
+        (last["value"] - first["value"]).cast("decimal(38,9)").alias("change"),
+        F.size(moved).cast("bigint").alias("revisions"),
+    )
+
+
+def restated_figures_job(spark: SparkSession, root: str) -> DataFrame:
+    return restated_figures(*[read_table(spark, root, t) for t in ("billing_balances", "stock_levels", "plan_terms")])

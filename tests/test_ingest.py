@@ -58,3 +58,16 @@ def test_load_reports_are_written_beside_the_staged_table(spark):
     assert rejected[0].reason.startswith("missing columns: 契約日")
     assert spark.read.parquet(f"{staging}/reports/summary").count() == 2
     assert spark.read.parquet(f"{staging}/reports/unregistered").count() == 0
+
+
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_backlog_matches_sql_and_a_second_run_changes_nothing(spark, request, which):
+    root, staging = request.getfixturevalue(which), work_path(spark, "backlog")
+    package = "ledgerframe.plans.ingest"
+    progress = query_sql(package, "ingest_progress_workbooks")
+    sql = f"WITH progress AS ({progress}\n) {query_sql(package, 'workbooks_to_backlog')}"
+    for change in (True, False):
+        report = ingest.workbooks_to_backlog(read_table(spark, root, "sheet_rows"), staging)
+        assert assert_same(report, root, sql) > 0
+        counts = spark.read.parquet(f"{staging}/reports/row_counts").first()
+        assert (counts["change"] != 0) == change

@@ -13,6 +13,8 @@ CASES = [
     ("rebate_and_other_income", lines.rebate_and_other_income_job),
     ("miscellaneous_loss", lines.miscellaneous_loss_job),
     ("allocate_shared_opex", lines.allocate_shared_opex_job),
+    ("share_common_costs", lines.share_common_costs_job),
+    ("reconcile_ledger_with_matrix", lines.reconcile_ledger_with_matrix_job),
     ("allocate_opex_rounded", lines.allocate_opex_rounded_job),
     ("lagged_receivable_interest", lines.lagged_receivable_interest_job),
     ("interest_carve_out", lines.interest_carve_out_job),

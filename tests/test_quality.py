@@ -5,6 +5,7 @@ from tests.oracle import assert_same
 
 CASES = [
     ("batch_coverage", quality.batch_coverage_job),
+    ("restated_figures", quality.restated_figures_job),
     ("duplicate_keys", quality.duplicate_keys_job),
     ("key_uniqueness", quality.key_uniqueness_job),
     ("duplicate_rows", quality.duplicate_rows_job),
