@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.fiscal import fiscal_month, fiscal_start, fiscal_year, month_label, yyyymm
 from ledgerframe.functions.numbers import pct_of_positive, ratio
 from ledgerframe.operators.aggregation import with_total_row
+from ledgerframe.operators.components import connected_components
 from ledgerframe.operators.conform import regroup_dimension
 from ledgerframe.operators.ranking import top_k_per_group
 from ledgerframe.operators.snapshots import with_prior_year
@@ -346,6 +347,33 @@ def top_customers(customer_sales: DataFrame, k: int = 20, total_rank: int = 99)
     )
 
 
+def customer_group_sales(customer_sales: DataFrame) -> DataFrame:
+    """Sales and gross profit per corporate customer group and fiscal year.
+
+    Customers joined by parent links, through any number of others, are one
+    group, named after its smallest code; a customer without links is its own.
+    ``members`` counts the group's codes, parents without sales included.  Sales
+    are summed per customer first, so the group codes meet small rows only.
+    """
+    rows = customer_sales.filter(F.col("customer_code").isNotNull())
+    links = rows.select(F.col("customer_code").alias("a"), F.col("customer_consolidated_code").alias("b")).dropna()
+    groups = connected_components(links)
+    sizes = groups.groupBy(F.col("component").alias("group_code")).agg(F.count("*").alias("members"))
+    yearly = (
+        rows.distinct()
+        .groupBy("customer_code", fiscal_year(F.col("sales_accounting_period")).cast("int").alias("fiscal_year"))
+        .agg(F.sum("sales_actual").alias("sales"), F.sum("gross_profit_actual").alias("gross_profit"))
+    )
+    grouped = (
+        yearly.join(groups.withColumnRenamed("node", "customer_code"), "customer_code", "left")
+        .groupBy(F.coalesce("component", "customer_code").alias("group_code"), "fiscal_year")
+        .agg(F.sum("sales").alias("sales"), F.sum("gross_profit").alias("gross_profit"))
+    )
+    return grouped.join(sizes, "group_code", "left").select(
+        "group_code", "fiscal_year", F.coalesce("members", F.lit(1).cast("bigint")).alias("members"), "sales", "gross_profit"
+    )
+
+
 def apply_inventory_adjustments(customer_sales: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Each office's monthly actual gross profit with its hand-entered inventory gain or loss added.
 
@@ -445,6 +473,9 @@ def top_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return top_customers(read_table(spark, root, "customer_sales"))
 
 
+def customer_group_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_group_sales(read_table(spark, root, "customer_sales"))
+
 
 def apply_inventory_adjustments_job(spark: SparkSession, root: str) -> DataFrame:
     return apply_inventory_adjustments(read_table(spark, root, "customer_sales"), read_table(spark, root, "sheet_rows"))

@@ -50,6 +50,7 @@ READ_ONLY_JOBS = {
     "sales_by_category": sales.sales_by_category_job,
     "staff_performance": sales.staff_performance_job,
     "top_customers": sales.top_customers_job,
+    "customer_group_sales": sales.customer_group_sales_job,
     "apply_inventory_adjustments": sales.apply_inventory_adjustments_job,
     "profit_and_loss": statement.profit_and_loss_job,
     "override_subtotals": statement.override_subtotals_job,

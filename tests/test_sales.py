@@ -15,6 +15,7 @@ CASES = [
     ("sales_by_category", sales.sales_by_category_job),
     ("staff_performance", sales.staff_performance_job),
     ("top_customers", sales.top_customers_job),
+    ("customer_group_sales", sales.customer_group_sales_job),
 ]
 
 
@@ -66,3 +67,18 @@ def test_inventory_adjustment_lands_on_its_office_only(spark):
     assert (got["A"].sales, got["A"].gross_profit, got["A"].adjustment, got["A"].adjusted_gross_profit) == (1000, 200, -50, 150)
     assert got["A"].margin == pytest.approx(0.15)
     assert got["B"].adjustment == 30 and got["B"].adjusted_gross_profit is None and got["B"].margin is None
+
+
+def test_customer_groups_follow_chains_and_loops(spark):
+    # made-up customers: 9-8-7-1 is a chain with a loop back, 5 is only a parent, 3 stands alone
+    import datetime as dt
+
+    m = dt.date(2024, 8, 1)
+    links = [(9, 8), (8, 7), (7, 1), (1, 9), (6, 5), (3, None), (3, 3), (None, 9)]
+    rows = [(a, b, m if a != 7 else dt.date(2024, 9, 1), 10, None if a == 6 else 1) for a, b in links]
+    schema = ("customer_code bigint, customer_consolidated_code bigint, sales_accounting_period date, "
+              "sales_actual bigint, gross_profit_actual bigint")
+    got = sales.customer_group_sales(spark.createDataFrame(rows + rows[:2], schema)).collect()
+    assert sorted(map(tuple, got)) == [
+        (1, 2023, 4, 30, 3), (1, 2024, 4, 10, 1), (3, 2023, 1, 20, 2), (5, 2023, 2, 10, None),
+    ]
