@@ -16,8 +16,7 @@ from ledgerframe.llm.near_duplicates import drop_near_duplicates
 from ledgerframe.llm.packing import TOKENIZER_FILE, pack_documents
 from ledgerframe.llm.personal_data import redact_documents
 from ledgerframe.llm.quality import good_documents
-from ledgerframe.llm.storage import stored
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

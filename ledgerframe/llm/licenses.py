@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.storage import stored
 from ledgerframe.llm.words import chunks, owner, words
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 #: Everything in ASCII but letters and digits separates words.
 SEPARATORS = tuple(b for b in range(0x80) if not (0x30 <= b <= 0x39 or 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.numbering import running_total
-from ledgerframe.llm.storage import stored
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 #: Places in one frame of the schedule, to which the weights are rounded.
 FRAME = 1000

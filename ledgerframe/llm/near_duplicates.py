@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.storage import stored
+from ledgerframe.operators.components import connected_components
 from ledgerframe.llm.words import Words, chunks, mix, owner, words
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 #: A signature has CHUNKS chunks of CHUNK values of 16 bits.  Two signatures that
 #: differ in fewer than CHUNKS * (ERRORS + 1) values agree in some chunk but for

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.numbering import running_total
-from ledgerframe.llm.storage import stored
 from ledgerframe.llm.words import chunks, words
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 CAPACITY = 2048
 END_ID = 0

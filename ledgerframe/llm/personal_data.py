@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.storage import stored
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 #: Formats by kind, in output order.  Loops are possessive and start only where
 #: a run starts, so long runs cost linear time and no stack.

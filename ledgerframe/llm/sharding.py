@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.numbering import running_total
-from ledgerframe.llm.storage import stored
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 MAX_ROUNDS = 8
 

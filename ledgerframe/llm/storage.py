@@ -1,27 +1,12 @@
-"""Intermediate results kept as Parquet in the cluster's shared checkpoint folder."""
+"""Column names for intermediate results."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from ledgerframe.session import checkpoint_root
-
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores after it as make it new to ``df``."""
     while name.lower() in map(str.lower, df.columns):
         name += "_"
     return name
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once under ``spark.checkpoint.dir`` and read back.
-
-    Later reads neither recompute ``df`` nor depend on any executor that made
-    it, and row ids assigned in ``df`` stay as they are.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.storage import stored
 from ledgerframe.llm.words import Words, chunks, mix, owner, words
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 WINDOW = 35
 #: Words in the part of a window that names its bucket; a power of two.

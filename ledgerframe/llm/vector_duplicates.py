@@ -7,10 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.components import connected_components
-from ledgerframe.llm.storage import stored
+from ledgerframe.operators.components import connected_components
 from ledgerframe.llm.vector_search import finite, matrix
-from ledgerframe.session import read_table
+from ledgerframe.session import read_table, stored
 
 #: Top nodes of the tree, and the most vectors of one that meet in one task.
 PIVOTS, CELL = 8, 1000
