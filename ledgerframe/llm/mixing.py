@@ -107,10 +107,11 @@ def mixing_order(docs: DataFrame, weights: DataFrame | None = None, turns_per_ta
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """``docs`` with its own columns, sorted so that files read in order hold the sources at their weights."""
-    key = F.unhex(F.md5(F.concat_ws("|", "doc_id", "source", "text").cast("binary")))
-    turns = mixing_turns(docs, weights).groupBy("row_key").agg(F.min("turn").alias("_turn"))
-    rows = docs.withColumn("_key", key).join(turns, F.col("_key") == F.col("row_key"))
-    return rows.sort("_turn", "_key").select(*[rows[c] for c in docs.columns])
+    turns = mixing_turns(docs, weights).groupBy("row_key").agg(F.min("turn").alias("turn"))
+    names = [f"column_{i}" for i in range(len(docs.columns))]  # its own columns may be called like those made here
+    key = F.concat_ws("|", *[names[docs.columns.index(c)] for c in ("doc_id", "source", "text")])
+    rows = docs.toDF(*names).withColumn("row_key", F.unhex(F.md5(key.cast("binary")))).join(turns, "row_key")
+    return rows.sort("turn", "row_key").select(*names).toDF(*docs.columns)
 
 
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:

@@ -208,3 +208,43 @@ def test_empty_tables_give_empty_results(spark, none):
         vector_duplicates(vectors(spark)[1].limit(0)), nearest_vectors(vectors(spark)[1].limit(0), F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+CLASHING = ["node", "key", "keys", "row", "_row", "_r", "_key", "row_key", "_turn", "turn", "part", "scores", "spans_", "component", "count", "c", "least"]
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Made-up odd rows: nulls in every column, repeats, very long texts, and columns named like the operators' own."""
+    rng = random.Random(8)
+    many = " ".join(f"w{rng.randint(0, 10**6)}" for _ in range(60_000))
+    rows = [(i, "tree house river " * 20 + str(i // 2), "en", "s") for i in range(12)]
+    rows += [(20, many, "en", "s"), (21, many, None, None), (22, "x" * 400_000, "en", "t"), (23, "1" * 50_000, "en", "t")]
+    rows += [(24, "", "en", "s"), (25, None, "en", None), (None, "tree of no id", "en", "s"), (None, None, None, None)]
+    rows += rows[:1] * 3 + rows[-1:]
+    schema = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"`{c}` int" for c in CLASHING)
+    return spark.createDataFrame([r + (7,) * len(CLASHING) for r in rows], schema).repartition(3)
+
+
+def test_odd_rows_are_each_reported_once(odd):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    ids = collections.Counter(r.doc_id for r in odd.select("doc_id").collect())
+    results = {
+        "repeated words": substring_dedup.repeated_words(odd), "near duplicates": near_duplicates(odd),
+        "personal data": personal_data_report(odd), "shards": shard_documents(odd), "licenses": find_licenses(odd),
+        "pieces": pack_documents(odd, path).filter("piece = 0"), "mix": mixing_order(odd),
+    }
+    for name, result in results.items():
+        assert collections.Counter(r.doc_id for r in result.select("doc_id").collect()) == ids, name
+
+
+def test_odd_documents_keep_their_columns(spark, odd):
+    labels = spark.createDataFrame([(0, 1, 0), (0, 1, 0), (1, None, None), (None, 0, 1), (24, 0, None)], "doc_id bigint, quality int, toxic int")
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(mixed_documents(odd)) == rows(odd)
+    short = odd.filter("length(text) < 1000 or text is null")
+    assert rows(redact_documents(short)) == rows(short)
+    for df in (good_documents(odd, labels), drop_near_duplicates(odd)):
+        assert df.columns == odd.columns
+        assert set(rows(df)) <= set(rows(odd))
+    assert {r.doc_id for r in drop_near_duplicates(odd).select("doc_id").collect()} == {*range(0, 12, 2), 20, 22, 23, 24, 25, None}
