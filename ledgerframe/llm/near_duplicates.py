@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.components import connected_components
@@ -19,8 +19,8 @@ from ledgerframe.session import read_table, stored
 #: ERRORS values.  At similarity 0.8 a chunk does so with probability 0.66, so one
 #: pair in 40,000 right at the threshold has no such chunk, and fewer above it.
 CHUNKS, CHUNK, ERRORS = 10, 6, 1
-#: Bits of the finer signature with which groups of near copies are told apart.
-SKETCH_BITS = 1024
+#: Bits of the parity sketch with which groups of near copies are told apart.
+SKETCH_BITS = 2048
 #: Tells texts apart whose documents share an id.
 TEXT_HASH = "xxhash64(text) as text_hash"
 SEEDS = np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95) | np.uint64(1)
@@ -127,31 +127,39 @@ def _similar(pairs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, size: int) -> DataFrame:
-    """(node, bits): the lowest bit of SKETCH_BITS MinHash values of each text."""
+    """(node, n, bits): each text's number of shingles, and for each of SKETCH_BITS cells whether it holds an odd number."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
-            out = []
+            n, bits = np.zeros(len(batch), np.int64), np.zeros((len(batch), SKETCH_BITS), np.uint8)
             for i in range(len(batch)):
                 h = shingles(words(batch.column(1).slice(i, 1), lower=True), size)[0]
-                low = np.full(SKETCH_BITS, np.uint64(2**64 - 1))
-                for at in range(0, len(h), 256):
-                    x = h[at : at + 256, None] * seeds
-                    low = np.minimum(low, ((x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)).min(axis=0))
-                out.append(np.packbits((low >> np.uint64(17)).astype(np.uint8) & 1).view(np.int64))
-            bits = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(out) if out else np.zeros(0, np.int64)), SKETCH_BITS // 64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), bits.cast(pa.list_(pa.int64()))], names=["node", "bits"])
+                n[i] = len(h)
+                bits[i] = np.bincount((mix(h) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+            packed = pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
+            lists = pa.FixedSizeListArray.from_arrays(packed, SKETCH_BITS // 64).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), lists], names=["node", "n", "bits"])
 
-    return texts.select("node", "text").mapInArrow(sketch, "node bigint, bits array<bigint>")
+    return texts.select("node", "text").mapInArrow(sketch, "node bigint, n bigint, bits array<bigint>")
+
+
+def _most_apart(differ: Column) -> Column:
+    """In how many cells sketches differ at most if their sets differ in ``differ`` shingles.
+
+    Never in more than ``differ``.  Large sets share cells, so 3.7 standard deviations
+    above the mean is the closer bound for them, which holds in 9,999 of 10,000 cases.
+    """
+    one, two = F.pow(F.lit(1 - 2 / SKETCH_BITS), differ), F.pow(F.lit(1 - 4 / SKETCH_BITS), differ)
+    variance = SKETCH_BITS / 4 * (1 - one * one + (SKETCH_BITS - 1) * (two - one * one))
+    return SKETCH_BITS / 2 * (1 - one) + 3.7 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1
 
 
 def _mixed_keys(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that share a key and have close sketches, once each.
 
     Each key's largest component meets the nodes outside it; nodes of one
-    component never meet.  A pair right at the similarity has a sketch within
-    the distance in 9,999 of 10,000 cases, a more similar one even more often.
+    component never meet.  Sketches never differ in more cells than their sets
+    do in shingles, so small sets are told apart exactly.
     """
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
@@ -160,12 +168,11 @@ def _mixed_keys(members: DataFrame, texts: DataFrame, size: int, percent: int) -
     bits = stored(_sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), size), "sketches")
     members = stored(members.join(bits, "node"), "members")
     minor = members.filter("component <> main").select(
-        "key", F.col("node").alias("x"), F.col("component").alias("of"), F.col("bits").alias("x_bits")
+        "key", F.col("node").alias("x"), F.col("component").alias("of"), F.col("n").alias("x_n"), F.col("bits").alias("x_bits")
     )
-    differ = (1 - percent / 100) / 2 * SKETCH_BITS
-    most = differ + 3.7 * (differ * (1 - differ / SKETCH_BITS)) ** 0.5
+    differ = (F.col("n") + F.col("x_n")) * F.lit((100 - percent) / (100 + percent)) + 1e-6
     apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x_bits")[i])) for i in range(SKETCH_BITS // 64))
-    near = (minor["key"] == members["key"]) & (F.col("of") != F.col("component")) & (apart <= int(most))
+    near = (minor["key"] == members["key"]) & (F.col("of") != F.col("component")) & (apart <= differ) & (apart <= _most_apart(differ))
     pairs = minor.join(members, near)
     return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
 
@@ -182,7 +189,7 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
     The documents that share a key of the multi-index are first compared with
     the smallest of them.  Where a key then still joins different components,
     its documents are compared across these.  So every pair that shares a key is
-    linked, in one component already, or compared by its finer signature.  Nodes are 64-bit hashes.
+    linked, in one component already, or compared by its sketch.  Nodes are 64-bit hashes.
     Texts known only under a null doc_id are linked with nothing but copies.
     """
     sets = stored(shingle_sets(docs, size), "sets")
