@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerframe.llm.mixing import mixed_documents
 from ledgerframe.llm.near_duplicates import drop_near_duplicates
-from ledgerframe.llm.packing import TOKENIZER_FILE, pack_documents
+from ledgerframe.llm.packing import TOKENIZER_FILE, pack_stretches
 from ledgerframe.llm.personal_data import redact_documents
 from ledgerframe.llm.quality import good_documents
 from ledgerframe.session import read_table, stored
 
+#: The column that tells the packing which stretch of the mix a document is in.
+STRETCH = "mix_stretch"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of good quality that aren't toxic, by a classifier learned from the folder's labels."""
@@ -36,12 +39,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in an order that holds every source at its target weight."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, stretch=STRETCH)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenized documents, each piece with its sequence and place there."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Tokenized documents, each piece with its sequence and place there; sequences follow the mix stretch by stretch."""
+    return pack_stretches(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), STRETCH)
 
 
 STAGES = [

@@ -11,6 +11,8 @@ from ledgerframe.session import read_table, stored
 #: Places in one frame of the schedule, to which the weights are rounded.
 FRAME = 1000
 BLOCK_BYTES = 1 << 16
+#: Blocks in a stretch of the mix.
+STRETCH = 512
 POWER = 0.7
 
 
@@ -105,13 +107,37 @@ def mixing_order(docs: DataFrame, weights: DataFrame | None = None, turns_per_ta
     )
 
 
-def mixed_documents(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """``docs`` with its own columns, sorted so that files read in order hold the sources at their weights."""
-    turns = mixing_turns(docs, weights).groupBy("row_key").agg(F.min("turn").alias("turn"))
+def _stretches(turns: DataFrame, block_bytes: int, blocks: int) -> DataFrame:
+    """``turns`` with ``stretch``: the mix cut into consecutive ranges of turns of about ``blocks`` blocks each."""
+    turns = stored(turns.withColumn("part", F.floor(F.col("turn") / max(1, blocks // 8))), "turns")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = turns.groupBy("part").agg(F.sum("size").alias("bytes"))
+    before = F.coalesce(F.sum("bytes").over(earlier), F.lit(0))
+    parts = parts.select("part", F.floor(before / (block_bytes * blocks)).alias("stretch"))
+    return turns.join(F.broadcast(parts), "part")
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: DataFrame | None = None,
+    stretch: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    stretch_blocks: int = STRETCH,
+) -> DataFrame:
+    """``docs`` with its own columns, sorted so that files read in order hold the sources at their weights.
+
+    ``stretch`` names a further column with the number of the stretch of the mix
+    that a document is in.  Each stretch holds the sources at their weights too.
+    """
+    turns = mixing_turns(docs, weights, block_bytes=block_bytes)
+    turns = turns.groupBy("row_key").agg(F.min("turn").alias("turn"), F.sum("size").alias("size"))
+    if stretch:
+        turns = _stretches(turns, block_bytes, stretch_blocks)
     names = [f"column_{i}" for i in range(len(docs.columns))]  # its own columns may be called like those made here
     key = F.concat_ws("|", *[names[docs.columns.index(c)] for c in ("doc_id", "source", "text")])
     rows = docs.toDF(*names).withColumn("row_key", F.unhex(F.md5(key.cast("binary")))).join(turns, "row_key")
-    return rows.sort("turn", "row_key").select(*names).toDF(*docs.columns)
+    more = {"stretch": stretch} if stretch else {}
+    return rows.sort("turn", "row_key").select(*names, *more).toDF(*docs.columns, *more.values())
 
 
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:

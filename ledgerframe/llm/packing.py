@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.numbering import running_total
@@ -109,8 +109,12 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): documents as token ids with an end id, cut where longer than ``capacity``."""
+def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, stretch: str | None = None) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32): documents as token ids with an end id, cut where longer than ``capacity``.
+
+    With the name of an integer column ``stretch``, its value follows as ``stretch``.
+    """
+    more = [F.col(stretch).cast("long").alias("stretch")] if stretch else []
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
@@ -126,14 +130,15 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
                         crc = zlib.crc32(ids[a + start : a + start + length - last].tobytes())
                         rows.append((at + i, k, start, length, zlib.crc32(end, crc) if last else crc))
                 doc, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
+                own = [c.take(pa.array(doc)) for c in batch.columns[2:]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [batch.column(0).take(pa.array(doc)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc)), *own],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32", *["stretch"] * len(own)],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
+    return docs.select("doc_id", "text", *more).mapInArrow(
+        encode, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", stretch bigint" * len(more)
     )
 
 
@@ -215,6 +220,51 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "_to.sequence_id", "_to.offset")
 
 
+def _places(lengths: DataFrame, capacity: int) -> DataFrame:
+    """(stretch, length, rank, sequence, offset) for every piece, from rows (stretch, counts) with the pieces of each length."""
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stretch, pairs in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = np.zeros(capacity + 1, np.int64)
+                for pair in pairs:
+                    counts[pair["length"]] = pair["n"]
+                size, rank, sequence, offset = two_fit_plan(counts).to_numpy().T
+                last = np.append(size[1:] != size[:-1], True)
+                times = np.where(last, counts[size], np.append(rank[1:], 0)) - rank
+                row = np.repeat(np.arange(len(size)), times)
+                nth = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+                columns = np.full(len(row), stretch), size[row], rank[row] + nth, sequence[row] + nth, offset[row]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["stretch", "length", "rank", "sequence", "offset"])
+
+    return lengths.select("stretch", "counts").mapInArrow(
+        plan, "stretch bigint, length bigint, rank bigint, sequence bigint, offset bigint"
+    )
+
+
+def pack_stretches(docs: DataFrame, tokenizer: str, stretch: str, capacity: int = CAPACITY) -> DataFrame:
+    """``pack_documents`` for each value of the integer column ``stretch`` on its own, sequences numbered in its order.
+
+    So sequences read in order keep the mix of sources that the stretches have.
+    A stretch is planned in one task and should hold some thousand sequences.
+    """
+    pieces = stored(tokenized_pieces(docs, tokenizer, capacity, stretch), "pieces")
+    lengths = pieces.groupBy("stretch", "length").agg(F.count("*").alias("n")).groupBy("stretch").agg(
+        F.collect_list(F.struct("length", "n")).alias("counts"), F.sum("n").alias("pieces")
+    )
+    lengths = stored(lengths, "lengths")
+    stretches, largest = lengths.agg(F.count("*"), F.coalesce(F.max("pieces"), F.lit(0))).first()
+    places = stored(_places(lengths.repartitionByRange(max(1, stretches), "stretch"), capacity), "places")
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    first = places.groupBy("stretch").agg((F.max("sequence") + 1).alias("n"))
+    first = first.select("stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    places = places.join(F.broadcast(first), "stretch").withColumn("sequence_id", F.col("first") + F.col("sequence"))
+    ranked = running_total(pieces, ["stretch", "length"], ["doc_id", "piece", "ids_crc32"], largest, "rank")
+    return ranked.join(places, ["stretch", "length", "rank"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
 def pack_documents_job(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """All documents of a data folder in sequences; the tokenizer's file defaults to one in ``TOKENIZER_DIR``."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

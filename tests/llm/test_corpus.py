@@ -6,16 +6,18 @@ import os
 import random
 import re
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerframe.llm import substring_dedup
 from ledgerframe.llm.licenses import find_licenses
 from ledgerframe.llm.mixing import FRAME, frame_schedule, mixed_documents, mixing_order
 from ledgerframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from ledgerframe.llm.packing import TOKENIZER_FILE, pack_documents, two_fit_plan
+from ledgerframe.llm.packing import TOKENIZER_FILE, pack_documents, pack_stretches, two_fit_plan
 from ledgerframe.llm.personal_data import personal_data_report, redact_documents
 from ledgerframe.llm.quality import good_documents, score_documents
 from ledgerframe.llm.sharding import shard_documents
@@ -153,6 +155,23 @@ def test_packing_is_a_round_trip(docs, texts):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_packed_sequences_keep_the_mix(spark, monkeypatch):
+    # made-up texts: nine in ten are from one source
+    rows = [(i, f"tree house river road {i}", "small" if i % 10 == 0 else "large") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    monkeypatch.setattr(corpus_pipeline, "mixed_documents", partial(mixed_documents, block_bytes=300, stretch_blocks=40))
+    monkeypatch.setattr(corpus_pipeline, "pack_stretches", partial(pack_stretches, capacity=64))
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.mix_sources(spark, docs, ""), "").collect()
+    assert sorted(r.doc_id for r in packed) == list(range(4000))
+    assert len({(r.sequence_id, r.offset) for r in packed}) == 4000
+    last = max(r.sequence_id for r in packed)
+    assert {r.sequence_id for r in packed} == set(range(last + 1))
+    weight = 1 / (1 + 9**0.7)
+    for part in (0.1, 0.25, 0.4):
+        start = [r.doc_id % 10 == 0 for r in packed if r.sequence_id < part * last]
+        assert abs(sum(start) / len(start) - weight) < 0.03
+
+
 def test_two_documents_replace_the_smallest():
     counts = np.bincount([60, 20, 30, 16, 24], minlength=101)
     assert two_fit_plan(counts).query("sequence == 0")["size"].sum() == 100
