@@ -117,6 +117,23 @@ def test_shards_are_even_and_gapless(docs, texts):
     assert len({r.shard for r in rows if r.doc_id in (30, 31, 32)}) == 1
 
 
+def test_large_links_fill_few_shards_and_small_ones_stay_whole(spark):
+    # made-up texts: a third of the rows are one text, the others come in groups of 1 to 6 copies
+    texts = ["hot"] * 4000 + [f"group {g}" for g in range(2300) for _ in range(g % 6 + 1)]
+    for kept in (texts, [t for t in texts if t == "hot" or int(t[6:]) % 6]):
+        docs = spark.createDataFrame(list(enumerate(kept)), "doc_id bigint, text string")
+        shards, sizes = collections.defaultdict(collections.Counter), collections.Counter()
+        for r in shard_documents(docs).select("doc_id", "shard").collect():
+            shards[kept[r.doc_id]][r.shard] += 1
+            sizes[r.shard] += 1
+        assert max(sizes.values()) - min(sizes.values()) <= 1
+        hot = shards.pop("hot")
+        if kept is texts:  # unlinked rows leave room
+            assert len(hot) == 3 and all(len(s) == 1 for s in shards.values())
+        else:  # where all rows are linked, some link must cross the end of each shard
+            assert sum(n for _, n in hot.most_common(3)) >= 3990 and sum(len(s) > 1 for s in shards.values()) <= 7
+
+
 def test_every_source_stays_within_one_block_of_its_weight(spark, docs):
     weights = {"a": 0.5, "b": 0.31, "c": 0.15, "d": 0.04}
     plan = frame_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double")).collect()
