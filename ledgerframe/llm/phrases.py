@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.skew import join_counted
@@ -17,6 +17,8 @@ from ledgerframe.session import read_table, stored
 #: Characters that no phrase crosses, line ends included.
 BREAKS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
+#: Texts whose windows are counted together before they are shuffled.
+CHUNK_BYTES = 4 << 20
 #: Candidates ranked together before the best of a language are.
 ROWS_PER_BUCKET = 50_000
 
@@ -64,28 +66,52 @@ def longest_windows(docs: DataFrame, most_words: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in chunks(batch.column(1)):
+            for at, texts in chunks(batch.column(1), CHUNK_BYTES):
                 yield windows(batch.column(0).slice(at, len(texts)), texts)
 
     schema = ", ".join(["lang string", *(f"{w} string" for w in lead), "n bigint"])
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(count, schema)
 
 
+def _cut(text: str, mark: str) -> tuple[Column, Column]:
+    """What stands before and after the last ``mark``."""
+    after = F.substring_index(text, mark, -1)
+    return F.left(F.col(text), F.length(text) - F.length(after) - 1), after
+
+
 def phrase_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:
     """(lang, phrase, words, f) of all phrases of up to ``most_words`` words that occur ``least`` times.
 
     One row per language has no phrase and 0 words: its ``f`` counts all words.
     Only the longest windows are counted in the texts.  Each occurrence of a
-    shorter phrase leads one of them, so ROLLUP gets its count by adding them up
-    over ever shorter prefixes.
+    shorter phrase leads one of them, so its count is their sum.  Windows are
+    dealt by all words but the last, which gives the first of these sums on the
+    spot; ROLLUP adds those up over ever shorter prefixes.
     """
     lead = [f"w{i + 1}" for i in range(most_words)]
-    longest = longest_windows(docs, most_words).groupBy("lang", *lead).agg(F.sum("n").alias("f"))
-    shorter = longest.rollup("lang", *lead[:-1]).agg(F.sum("f").alias("f"), F.grouping_id().alias("rolled"))
-    shorter = shorter.withColumn("words", most_words - 1 - F.bit_count("rolled")).filter("words >= 0")
-    levels = longest.withColumn("words", F.lit(most_words)).unionByName(shorter, allowMissingColumns=True)
-    whole = (F.col("words") == 0) | ((F.get(F.array(*lead), F.col("words") - 1) != "") & (F.col("f") >= least))
-    return levels.filter(whole).select("lang", F.concat_ws(" ", *lead).alias("phrase"), "words", "f")
+    # one string for each window: short rows make a small shuffle
+    window = F.concat("lang", F.lit("\t"), F.concat_ws(" ", *lead))
+    windows = longest_windows(docs, most_words).select(window.alias("window"), "n")
+    head, last = _cut("window", " ")
+    windows = windows.repartition(head).select(head.alias("head"), last.alias("last"), "n")
+    longest = windows.groupBy("head", "last").agg(F.sum("n").alias("f"))
+    heads = longest.groupBy("head").agg(F.sum("f").alias("f"))
+    lang, words = _cut("head", "\t")
+    leading = [F.split(words, " ")[i].alias(w) for i, w in enumerate(lead[:-2])]
+    shorter = heads.select(lang.alias("lang"), *leading, "f").rollup("lang", *lead[:-2])
+    shorter = shorter.agg(F.sum("f").alias("f"), F.grouping_id().alias("rolled"))
+    shorter = shorter.select("lang", F.concat_ws(" ", *lead[:-2]).alias("phrase"), most_words - 2 - F.bit_count("rolled"), "f")
+
+    def often(whole: Column) -> Column:
+        # one condition on both, so that no filter moves below the shuffle, which all levels share
+        return F.when(whole, F.col("f")) >= least
+
+    longest = longest.filter(often(F.col("last") != ""))
+    longest = longest.select(lang.alias("lang"), F.concat_ws(" ", words, "last").alias("phrase"), F.lit(most_words).alias("words"), "f")
+    heads = heads.filter(often(~F.endswith("head", F.lit(" ")))).select(lang, words, F.lit(most_words - 1), "f")
+    shorter = shorter.toDF("lang", "phrase", "words", "f")
+    shorter = shorter.filter((F.col("words") == 0) | ((F.col("words") > 0) & often(~F.endswith("phrase", F.lit(" ")))))
+    return longest.union(heads).union(shorter)
 
 
 def _with_score(counts: DataFrame, total: int) -> DataFrame:

@@ -40,13 +40,13 @@ class Words:
         return out.tobytes(), np.concatenate(([0], ends))
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of about ``CHUNK_BYTES``, each with the index of its first text; a longer text stands alone."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of about ``size`` bytes, each with the index of its first text; a longer text stands alone."""
     ends = np.cumsum(np.diff(_buffers(texts)[0]))
     at = 0
     while at < len(texts):
         base = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, base + CHUNK_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, base + size, side="right")))
         yield at, texts.slice(at, to - at)
         at = to
 
