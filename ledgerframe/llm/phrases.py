@@ -95,7 +95,7 @@ def phrase_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:
     head, last = _cut("window", " ")
     windows = windows.repartition(head).select(head.alias("head"), last.alias("last"), "n")
     longest = windows.groupBy("head", "last").agg(F.sum("n").alias("f"))
-    heads = longest.groupBy("head").agg(F.sum("f").alias("f"))
+    heads = windows.groupBy("head").agg(F.sum("n").alias("f"))
     lang, words = _cut("head", "\t")
     leading = [F.split(words, " ")[i].alias(w) for i, w in enumerate(lead[:-2])]
     shorter = heads.select(lang.alias("lang"), *leading, "f").rollup("lang", *lead[:-2])
