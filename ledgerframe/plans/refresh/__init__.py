@@ -29,7 +29,7 @@ from ledgerframe.sinks.tables import path_exists, read_back, replace_partitions,
 
 WAREHOUSE_TABLES = [
     "customer_sales", "staff_sales", "ledger_entries", "dept_matrix", "plan_terms", "billing_balances",
-    "interest_rates", "stock_levels", "alloc_ratios", "sheet_rows",
+    "interest_rates", "stock_levels", "alloc_ratios", "sheet_rows", "plan_nodes", "node_sources",
 ]
 BATCH = "source_folder"
 

@@ -4,23 +4,23 @@
 node in four steps:
 
 1. every statement line becomes long facts ``(month, node, measure, value)``,
-   each source reduced to month-and-node level before it meets the small
-   organisation tables;
-2. facts roll up the tree one level at a time: a node's value is its own
-   facts plus its children's values, or its stated figure where its policy
-   says so (a missing stated figure stays NULL);
-3. one pivot makes the wide table; margins are ratios of sums and the
+   each source reduced to month-and-unit level in one pass before it meets the
+   small organisation tables;
+2. actual figures add up the tree: a node has its own facts and those of all
+   nodes below it.  Plans are the node's stated ones, or, where its rule says
+   so, the sum of the nodes below;
+3. one aggregation makes the wide table; margins are ratios of sums and the
    profit waterfall is column arithmetic on the rolled-up lines;
 4. hand-entered inventory adjustments are added to the matching node only,
    and do not roll up.
 
 The rolled-up table has one row per month and node however large the sources
-grow, so every report after it is cheap.
+grow, so every report after it is cheap.  The tree and what is booked on each
+unit come from the tables ``plan_nodes`` and ``node_sources``.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.numbers import ratio
 from ledgerframe.operators.measures import apply_adjustments, profit_waterfall
+from ledgerframe.operators.ranking import label_order
 from ledgerframe.operators.reshape import unpivot
 from ledgerframe.operators.snapshots import with_prior_year
 from ledgerframe.plans import ingest, lines, planning
 from ledgerframe.plans.model import office_branch
-from ledgerframe.plans.statement.model import StatementModel
+from ledgerframe.plans.statement.costs import LINE_MEASURES, ledger_costs, matrix_costs, matrix_lines, own_ratios
+from ledgerframe.plans.statement.interest import interest_by_node
+from ledgerframe.plans.statement.organisation import node_labels, node_offices, nodes_above
 from ledgerframe.session import checkpoint_root, read_table
 
 MONEY = "decimal(38,9)"
@@ -54,7 +57,11 @@ PLAN_MEASURES = {
     "operating_income": "operating_income_target",
     "recurring_profit": "recurring_profit_target",
 }
-ROLLED_MEASURES = ACTUAL_MEASURES + list(PLAN_MEASURES.values())
+TARGETS = list(PLAN_MEASURES.values())
+#: Plans that a node with the rule ``sum`` adds up from the nodes below it; its other plans are stated.
+SUMMED_TARGETS = ["sales_target", "gross_profit_target"]
+#: Branches whose losses don't reduce recurring profit.
+LOSSES_APART = (lines.SOUTH_BRANCH,)
 
 METRIC_COLUMNS = [
     "sales_actual", "sales_target", "sales_prev_year",
@@ -68,7 +75,7 @@ METRIC_COLUMNS = [
 
 SOURCE_TABLES = [
     "customer_sales", "dept_matrix", "ledger_entries", "plan_terms", "billing_balances",
-    "interest_rates", "stock_levels", "alloc_ratios", "sheet_rows",
+    "interest_rates", "stock_levels", "alloc_ratios", "sheet_rows", "plan_nodes", "node_sources",
 ]
 
 
@@ -77,26 +84,14 @@ def load_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, t) for t in SOURCE_TABLES}
 
 
-def _fact(df: DataFrame, node: Column, measure: str | Column, value: Column, stated: bool | Column = False) -> DataFrame:
-    m = F.lit(measure) if isinstance(measure, str) else measure
-    s = F.lit(stated) if isinstance(stated, bool) else stated
-    return df.select(
-        F.col("month"), node.alias("node_id"), m.alias("measure"), value.cast(MONEY).alias("value"), s.alias("stated")
-    )
-
+def _facts(df: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """Value columns of a row per month and node as facts ``(month, node_id, measure, value)``."""
+    df = df.select("month", "node_id", *[F.col(c).cast(MONEY).alias(m) for m, c in measures.items()])
+    return unpivot(df, ["month", "node_id"], list(measures), "measure", "value")
 
-def _stack(df: DataFrame, node: Column, measures: dict[str, str]) -> DataFrame:
-    """Several value columns of one row as several facts, via ``explode`` (one pass)."""
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(c).cast(MONEY).alias("value")) for m, c in measures.items()])
-    return df.select("month", node.alias("node_id"), F.explode(cells).alias("_f")).select(
-        "month", "node_id", "_f.measure", "_f.value", F.lit(False).alias("stated")
-    )
 
-
-def sales_facts(customer_sales: DataFrame, model: StatementModel | None = None) -> DataFrame:
-    """Actual sales and gross profit facts: a department's node, else its branch's unclassified node."""
-    model = model or StatementModel()
-    depts = model.department_frame(customer_sales.sparkSession)
+def sales_facts(customer_sales: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+    """Actual sales and gross profit of each department's unit; other departments count in the branch total only."""
     sales = (
         customer_sales.withColumn("branch", office_branch(F.col("branch_code")))
         .filter(F.col("branch").isNotNull())
@@ -104,199 +99,103 @@ def sales_facts(customer_sales: DataFrame, model: StatementModel | None = None)
         .groupBy(F.col("sales_accounting_period").alias("month"), "branch", "department_code")
         .agg(F.sum("sales_actual").alias("sales"), F.sum("gross_profit_actual").alias("gross_profit"))
     )
-    unclassified = None
-    for b, n in model.unclassified.items():
-        unclassified = F.when(F.col("branch") == b, F.lit(n)) if unclassified is None else unclassified.when(
-            F.col("branch") == b, F.lit(n)
-        )
-    sales = sales.join(F.broadcast(depts), ["department_code", "branch"], "left")
-    return _stack(
-        sales, F.coalesce(F.col("node_id"), unclassified), {"sales_actual": "sales", "gross_profit_actual": "gross_profit"}
-    )
+    units = plan_nodes.filter("department_code is not null").select("branch", "department_code", "node_id")
+    totals = plan_nodes.filter("node_level = 'branch'").select("branch", F.col("node_id").alias("total_id"))
+    sales = sales.join(units, ["branch", "department_code"], "left").join(totals, "branch")
+    sales = sales.withColumn("node_id", F.coalesce("node_id", "total_id"))
+    return _facts(sales, {"sales_actual": "sales", "gross_profit_actual": "gross_profit"})
 
 
-def external_unit_facts(sheet_rows: DataFrame, dept_matrix: DataFrame, model: StatementModel | None = None) -> DataFrame:
-    """The external unit's sheet-kept sales and gross profit over the months of the expense matrix, 0 where absent."""
-    model = model or StatementModel()
-    unit = next(n for n in model.nodes if n.node_id == model.external_unit)
-    sheet = (
-        ingest.external_unit_sheet(sheet_rows)
-        .filter((F.col("office") == unit.sheet_office) & F.col("month").isNotNull())
-        .groupBy("month")
-        .agg(F.sum("sales").alias("sales"), F.sum("gross_profit").alias("gross_profit"))
-    )
-    months = lines.own_matrix(dept_matrix).select("month").distinct()
-    unit_rows = months.join(sheet, "month", "left").select(
-        "month", F.coalesce("sales", F.lit(0)).alias("sales"), F.coalesce("gross_profit", F.lit(0)).alias("gross_profit")
-    )
-    return _stack(unit_rows, F.lit(unit.node_id), {"sales_actual": "sales", "gross_profit_actual": "gross_profit"})
-
-
-def plan_facts(plan_terms: DataFrame, model: StatementModel | None = None) -> DataFrame:
-    """Plans as stated in each month's own batch, flagged ``stated`` where the node's policy takes them as given."""
-    model = model or StatementModel()
-    spark = plan_terms.sparkSession
-    nodes = model.node_frame(spark)
-    plan = planning.plan_long(plan_terms).withColumnRenamed("node", "plan_column")
-    plan = plan.join(F.broadcast(nodes.select("branch", "plan_column", "node_id")), ["branch", "plan_column"], "inner")
-    measure = None
-    for metric, name in PLAN_MEASURES.items():
-        t = F.col("metric") == metric
-        measure = F.when(t, F.lit(name)) if measure is None else measure.when(t, F.lit(name))
-    stated = model.stated_frame(spark).withColumn("_stated", F.lit(True))
-    plan = plan.withColumn("measure", measure).withColumnRenamed("period", "month").join(
-        F.broadcast(stated), ["node_id", "measure"], "left"
+def external_unit_facts(sheet_rows: DataFrame, months: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+    """Sheet-kept sales and gross profit of external units in every month of ``months``, 0 where absent.
+
+    An external unit is a node that bears the name of an office in the sheet.
+    """
+    sheet = ingest.external_unit_sheet(sheet_rows).groupBy("month", "office").agg(
+        F.sum("sales").alias("sales"), F.sum("gross_profit").alias("gross_profit")
     )
-    return _fact(plan, F.col("node_id"), F.col("measure"), F.col("value"), F.coalesce(F.col("_stated"), F.lit(False)))
+    units = plan_nodes.join(sheet.select("office").distinct(), F.col("node_name") == F.col("office")).select("node_id", "office")
+    rows = months.join(units).join(sheet, ["month", "office"], "left")
+    rows = rows.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("sales", "gross_profit")})
+    return _facts(rows, {"sales_actual": "sales", "gross_profit_actual": "gross_profit"})
 
 
-def _column_nodes(model: StatementModel, spark: SparkSession) -> DataFrame:
-    return model.node_frame(spark).filter(F.col("matrix_column").isNotNull()).select(
-        F.col("matrix_column").alias("department"), "node_id", "branch", "cost_department"
-    )
+def _cost_facts(costs: DataFrame) -> DataFrame:
+    return costs.select("month", "node_id", label_order(LINE_MEASURES, F.col("line")).alias("measure"), F.col("value").cast(MONEY))
 
 
-def _matrix_terms(inputs: dict[str, DataFrame], model: StatementModel) -> DataFrame:
-    """One aggregation of the matrix: every account-set line per department column, on its node."""
-    spark = inputs["dept_matrix"].sparkSession
-    return lines.department_profit_waterfall(inputs["dept_matrix"]).join(_column_nodes(model, spark), "department", "inner")
-
-
-def operating_expense_facts(
-    inputs: dict[str, DataFrame], model: StatementModel | None = None, terms: DataFrame | None = None
-) -> DataFrame:
-    """Operating-expense facts per node: its own column, or the rounded allocation for branches that allocate."""
-    model = model or StatementModel()
-    spark = inputs["dept_matrix"].sparkSession
-    nodes = model.node_frame(spark)
-    terms = _matrix_terms(inputs, model) if terms is None else terms
-    rounded_branches = model.branches_with("opex", "rounded")
-    recipients = list(lines.SOUTH_RECIPIENTS.values())
-    opex = terms.filter(~(F.col("branch").isin(rounded_branches) & F.col("department").isin(recipients)))
-    opex_facts = _fact(opex, F.col("node_id"), "operating_expense_actual", F.col("opex"))
-    rounded = lines.allocate_opex_rounded(inputs["dept_matrix"], inputs["alloc_ratios"]).withColumnRenamed(
-        "department", "cost_department"
-    )
-    rounded = rounded.join(
-        nodes.filter(F.col("branch").isin(rounded_branches)).select("cost_department", "node_id"), "cost_department"
-    )
-    rounded_facts = _fact(rounded, F.col("node_id"), "operating_expense_actual", F.col("opex"))
-    return opex_facts.unionByName(rounded_facts)
-
-
-def non_operating_income_facts(
-    inputs: dict[str, DataFrame], model: StatementModel | None = None
-) -> DataFrame:
-    """Rebate and other-income facts per node: split from the ledger by memo, or read from the matrix."""
-    model = model or StatementModel()
-    spark = inputs["dept_matrix"].sparkSession
-    depts = model.department_frame(spark)
-    column_nodes = _column_nodes(model, spark)
-    ledger_branches = model.branches_with("income", "ledger")
-    income = lines.rebate_and_other_income(inputs["ledger_entries"]).join(depts, "department_code", "inner")
-    income = income.filter(F.col("branch").isin(ledger_branches))
-    income_facts = _stack(income, F.col("node_id"), {"rebate_income": "rebate", "other_non_operating_income": "other_income"})
-    matrix_branches = model.branches_with("income", "matrix")
-    pivot = lines.income_accounts_pivot(inputs["dept_matrix"]).join(column_nodes, "department", "inner")
-    pivot = pivot.filter(F.col("branch").isin(matrix_branches))
-    pivot_facts = _stack(pivot, F.col("node_id"), {"rebate_income": "rebate", "other_non_operating_income": "other_income"})
-    return income_facts.unionByName(pivot_facts)
-
-
-def statement_facts(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
-    """Every statement line as long facts ``(month, node_id, measure, value, stated)``."""
-    model = model or StatementModel()
-    spark = inputs["customer_sales"].sparkSession
-    nodes = model.node_frame(spark)
-    depts = model.department_frame(spark)
-    terms = _matrix_terms(inputs, model)
-    head_facts = _fact(terms, F.col("node_id"), "head_office_expense", F.col("head_office"))
-
-    loss = lines.miscellaneous_loss(inputs["ledger_entries"]).join(depts, "department_code", "inner")
-    loss_facts = _fact(loss, F.col("node_id"), "miscellaneous_loss", F.col("loss"))
-
-    # Internal interest.  Carve-out branches: each node pays account 9250 of its own column plus
-    # the lagged receivables charge of its office; the branch total's own 9250 is reduced by
-    # those charges, which the offices carry instead.
-    carve = model.branches_with("interest", "carve_out")
-    own_interest = terms.filter(F.col("branch").isin(carve)).select(
-        "month", "node_id", F.col("interest").cast(MONEY).alias("value")
-    )
-    charges = lines.lagged_receivable_interest(inputs["billing_balances"], inputs["interest_rates"])
-    office_nodes = nodes.filter(F.col("branch").isin(carve) & F.col("receivable_office").isNotNull()).select(
-        F.col("receivable_office").alias("branch_code"), "node_id", "branch"
-    )
-    node_charges = charges.join(office_nodes, "branch_code").select(
-        "month", "node_id", "branch", F.col("charge").cast(MONEY).alias("value")
-    )
-    branch_nodes = nodes.filter(F.col("kind") == "branch").select("branch", F.col("node_id").alias("branch_node"))
-    carried = node_charges.groupBy("month", "branch").agg(F.sum("value").alias("carried")).join(branch_nodes, "branch")
-    carried = carried.select("month", F.col("branch_node").alias("node_id"), (-F.col("carried")).cast(MONEY).alias("value"))
-    interest_facts = _fact(
-        own_interest.unionByName(node_charges.drop("branch")).unionByName(carried),
-        F.col("node_id"), "non_operating_expenses", F.col("value"),
-    )
-    interest_parts = [interest_facts]
-    for kind, fn in (("balances", lines.interest_on_balances), ("share", lines.interest_by_share)):
-        for b in model.branches_with("interest", kind):
-            office_map = {n.receivable_office: n.cost_department for n in model.nodes if n.branch == b and n.receivable_office}
-            comp = fn(inputs["billing_balances"], inputs["interest_rates"], inputs["stock_levels"], inputs["alloc_ratios"],
-                      branch=b, offices=office_map)
-            # an unstated branch row repeats the departments, which the rollup sums itself
-            totals = comp.filter((F.col("component") == "total") & ((F.col("department") != lines.BRANCH_TOTAL) | F.col("stated")))
-            branch_node = next(n.node_id for n in model.nodes if n.branch == b and n.kind == "branch")
-            mapped = totals.join(
-                nodes.filter(F.col("branch") == b).select(F.col("cost_department").alias("department"), "node_id"),
-                "department",
-                "left",
-            ).withColumn(
-                "node_id", F.when(F.col("department") == lines.BRANCH_TOTAL, F.lit(branch_node)).otherwise(F.col("node_id"))
-            ).filter(F.col("node_id").isNotNull())
-            interest_parts.append(_fact(mapped, F.col("node_id"), "non_operating_expenses", F.col("interest"), F.col("stated")))
+def unit_costs(inputs: dict[str, DataFrame], matrix: DataFrame | None = None, ratios: DataFrame | None = None) -> DataFrame:
+    """Facts of every cost and income line, as booked on the units: own columns, shares of common ones, and ledger lines."""
+    matrix = matrix_lines(inputs["dept_matrix"]) if matrix is None else matrix
+    ratios = own_ratios(inputs["alloc_ratios"]) if ratios is None else ratios
+    nodes, sources = inputs["plan_nodes"], inputs["node_sources"]
+    costs = matrix_costs(matrix, ratios, nodes, sources).unionByName(ledger_costs(inputs["ledger_entries"], nodes, sources))
+    return _cost_facts(costs)
 
+
+def statement_facts(inputs: dict[str, DataFrame]) -> DataFrame:
+    """Every actual figure as long facts ``(month, node_id, measure, value)``."""
+    nodes = inputs["plan_nodes"]
+    # a row per month and column: kept, as sales months, costs and interest all read it
+    matrix = matrix_lines(inputs["dept_matrix"]).checkpoint()
+    ratios = own_ratios(inputs["alloc_ratios"])
+    interest = interest_by_node(
+        inputs["billing_balances"], inputs["interest_rates"], inputs["stock_levels"], ratios, matrix, nodes, inputs["node_sources"]
+    )
     parts = [
-        sales_facts(inputs["customer_sales"], model),
-        external_unit_facts(inputs["sheet_rows"], inputs["dept_matrix"], model),
-        operating_expense_facts(inputs, model, terms), head_facts, non_operating_income_facts(inputs, model), loss_facts,
-        *interest_parts,
-        plan_facts(inputs["plan_terms"], model),
+        sales_facts(inputs["customer_sales"], nodes),
+        external_unit_facts(inputs["sheet_rows"], matrix.select("month").distinct(), nodes),
+        unit_costs(inputs, matrix, ratios),
+        _facts(interest, {"non_operating_expenses": "amount"}),
     ]
-    facts = reduce(lambda a, b: a.unionByName(b), parts)
-    return facts.groupBy("month", "node_id", "measure", "stated").agg(F.sum("value").cast(MONEY).alias("value"))
+    return reduce(DataFrame.unionByName, parts)
+
 
+def add_up(facts: DataFrame, above: DataFrame) -> DataFrame:
+    """Facts of each node and of all nodes below it, under the node's id."""
+    reached = facts.join(above.select("node_id", "ancestor_id"), "node_id")
+    return reached.select("month", F.col("ancestor_id").alias("node_id"), "measure", "value")
 
-def rollup_facts(facts: DataFrame, model: StatementModel | None = None) -> DataFrame:
-    """One wide row per month and node: each rolled measure summed over the node's subtree.
 
-    A node's value is the sum of its own facts and its children's values,
-    unless ``(node, measure)`` is stated, in which case it is the stated
-    figure alone (NULL when none was given).  The model's rollup bridge says
-    which facts reach which ancestor, so the whole tree is rolled up by one
-    join with that small, model-bounded table and one aggregation, whatever
-    the depth of the tree.
+def node_plans(plan_terms: DataFrame, plan_nodes: DataFrame, above: DataFrame) -> DataFrame:
+    """(month, node_id, measure, policy, stated_plan, children_sum, plan) of every node.
+
+    ``stated_plan`` is the figure of the node's own plan column in the month's own
+    batch.  ``children_sum`` adds up the plans of the nodes right below it.  The
+    policy ``sum`` takes the latter, for sales and gross profit only.
     """
-    model = model or StatementModel()
-    bridge = F.broadcast(model.rollup_bridge(facts.sparkSession, ROLLED_MEASURES))
-    reached = facts.join(bridge, ["node_id", "measure", "stated"], "inner")
-    return reached.groupBy("month", F.col("ancestor_id").alias("node_id")).agg(
-        *[F.sum(F.when(F.col("measure") == m, F.col("value"))).cast(MONEY).alias(m) for m in ROLLED_MEASURES]
+    stated = planning.plan_long(plan_terms).withColumnRenamed("node", "plan_column").withColumnRenamed("period", "month")
+    stated = stated.join(plan_nodes.select("branch", "plan_column", "node_id", "plan_rule"), ["branch", "plan_column"])
+    measure = label_order(PLAN_MEASURES, F.col("metric"))
+    summed = (F.col("plan_rule") == "sum") & measure.isin(SUMMED_TARGETS)
+    stated = stated.select("month", "node_id", measure.alias("measure"), "value", F.when(summed, "sum").otherwise("stated").alias("policy"))
+    # a plan counts in the node right above, and above nodes that only add up
+    passed = (F.col("depth") == 1) | ((F.col("depth") > 1) & F.col("between") & F.col("measure").isin(SUMMED_TARGETS))
+    below = stated.filter("policy = 'stated'").join(above, "node_id").filter(passed)
+    below = below.groupBy("month", F.col("ancestor_id").alias("node_id"), "measure").agg(F.sum("value").alias("children_sum"))
+    plans = stated.withColumnRenamed("value", "stated_plan").join(below, ["month", "node_id", "measure"], "left")
+    return plans.withColumn("plan", F.when(F.col("policy") == "sum", F.col("children_sum")).otherwise(F.col("stated_plan")))
+
+
+def _wide(facts: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """One row per month and node; ``measures`` maps each measure to its column."""
+    return facts.groupBy("month", "node_id").agg(
+        *[F.sum(F.when(F.col("measure") == m, F.col("value"))).cast(MONEY).alias(n) for m, n in measures.items()]
     )
 
 
-def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
+def profit_and_loss(inputs: dict[str, DataFrame]) -> DataFrame:
     """The 22 monthly measures per organisation node (see the module docstring)."""
-    model = model or StatementModel()
     spark = inputs["customer_sales"].sparkSession
     checkpoint_root(spark)
-    # Facts are small (month x node x measure); a reliable checkpoint cuts the long lineage of the
-    # source lines before the tree is walked level by level.
-    facts = statement_facts(inputs, model).checkpoint(eager=True)
-    wide = rollup_facts(facts, model)
-    nodes = model.node_frame(spark).select("node_id", "branch", F.col("label").alias("node"), F.col("kind").alias("level"),
-                                           "sort_order", "main", "sheet_office")
-    wide = wide.join(nodes, "node_id", "inner")
+    above = nodes_above(inputs["plan_nodes"]).checkpoint()
+    plans = node_plans(inputs["plan_terms"], inputs["plan_nodes"], above)
+    plans = plans.select("month", "node_id", "measure", F.col("plan").alias("value"))
+    facts = add_up(statement_facts(inputs), above).unionByName(plans)
+    # Month x node rows are few; a reliable checkpoint keeps the reports from reading the sources again.
+    wide = _wide(facts, {m: m for m in ACTUAL_MEASURES + TARGETS}).checkpoint()
+    wide = wide.join(node_labels(inputs["plan_nodes"]), "node_id")
     zero = F.lit(0).cast(MONEY)
-    subtract_loss = F.col("branch").isin(model.branches_with("loss_in_recurring", True))
     wide = profit_waterfall(
         wide,
         F.col("gross_profit_actual"),
@@ -304,16 +203,14 @@ def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None =
         additions=[F.col("rebate_income"), F.col("other_non_operating_income")],
         subtractions=[
             F.col("non_operating_expenses"),
-            F.when(subtract_loss, F.col("miscellaneous_loss")),
+            F.when(~F.col("branch").isin(*LOSSES_APART), F.col("miscellaneous_loss")),
             F.col("head_office_expense"),
         ],
         zero=zero,
         operating_name="operating_income_actual",
         recurring_name="recurring_profit_actual",
     )
-    wide = wide.withColumns(
-        {c: F.col(c).cast(MONEY) for c in ("operating_income_actual", "recurring_profit_actual")}
-    )
+    wide = wide.withColumns({c: F.col(c).cast(MONEY) for c in ("operating_income_actual", "recurring_profit_actual")})
     prior = with_prior_year(
         wide,
         ["node_id"],
@@ -326,14 +223,12 @@ def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None =
         },
     )
     # Hand-entered inventory gains and losses, added to the matching node only.
-    adjustments, _ = ingest.hand_sheets(inputs["sheet_rows"])
-    adjustments = adjustments.filter(F.col("month").isNotNull()).select(
-        "month", F.col("office").alias("sheet_office"), F.col("inventory_gain").cast(MONEY).alias("inventory_gain")
-    )
+    offices = node_offices(inputs["plan_nodes"], inputs["node_sources"], inputs["billing_balances"])
+    adjustments = ingest.hand_sheets(inputs["sheet_rows"])[0].filter(F.col("month").isNotNull()).join(offices, "office")
     adjusted = apply_adjustments(
         prior,
-        adjustments,
-        ["month", "sheet_office"],
+        adjustments.select("month", "node_id", F.col("inventory_gain").cast(MONEY).alias("inventory_gain")),
+        ["month", "node_id"],
         "inventory_gain",
         ["gross_profit_actual", "operating_income_actual", "recurring_profit_actual"],
         margins={
@@ -348,70 +243,37 @@ def profit_and_loss(inputs: dict[str, DataFrame], model: StatementModel | None =
     )
 
 
-def _node_labels(model: StatementModel, spark: SparkSession) -> DataFrame:
-    return model.node_frame(spark).select(
-        "node_id", "branch", F.col("label").alias("node"), F.col("kind").alias("level"), "sort_order"
-    )
-
+def override_subtotals(plan_terms: DataFrame, customer_sales: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+    """Each subtotal's plan: its stated figure, or the sum of the nodes below it where its rule says so.
 
-def override_subtotals(
-    plan_terms: DataFrame, customer_sales: DataFrame, model: StatementModel | None = None
-) -> DataFrame:
-    """Each subtotal's plan: its stated figure where its policy says so, else the sum of its children.
-
-    One row per month, subtotal node and plan measure, beside the node's
-    rolled-up actual sales.  ``children_sum`` is what summing the tree would
-    give, ``stated_plan`` the figure the plan sheet states for the node, and
-    ``plan`` the one the statement uses under ``policy``.  Both rollups are
-    single joins with the model's bridge, so the tree is never walked in
-    Python and every side stays at month-and-node size.
+    One row per month, subtotal node and plan measure, beside both figures and
+    the node's actual sales.
     """
-    model = model or StatementModel()
-    spark = plan_terms.sparkSession
-    plans = plan_facts(plan_terms, model)
-    facts = plans.unionByName(sales_facts(customer_sales, model))
-    with_policy = rollup_facts(facts, model)
-    summed = rollup_facts(facts, replace(model, stated=()))
-    measures = list(PLAN_MEASURES.values())
-    used = unpivot(with_policy.select("month", "node_id", "sales_actual", *measures),
-                   ["month", "node_id", "sales_actual"], measures, "measure", "plan")
-    children = unpivot(summed.select("month", "node_id", *measures), ["month", "node_id"], measures, "measure",
-                       "children_sum")
-    stated = plans.groupBy("month", "node_id", "measure").agg(F.sum("value").alias("stated_plan"))
-    policy = model.stated_frame(spark).withColumn("policy", F.lit("stated"))
-    subtotals = _node_labels(model, spark).filter(F.col("level") != "leaf")
-    out = (
-        used.join(F.broadcast(subtotals), "node_id")
-        .join(children, ["month", "node_id", "measure"], "left")
-        .join(stated, ["month", "node_id", "measure"], "left")
-        .join(F.broadcast(policy), ["node_id", "measure"], "left")
-    )
-    return out.select(
+    above = nodes_above(plan_nodes)
+    sales = _wide(add_up(sales_facts(customer_sales, plan_nodes), above), {"sales_actual": "sales_actual"})
+    plans = node_plans(plan_terms, plan_nodes, above).join(node_labels(plan_nodes).filter("level <> 'unit'"), "node_id")
+    return plans.join(sales, ["month", "node_id"], "left").select(
         F.col("month").alias("year_month"), "branch", "node_id", "node", "level", "sort_order", "measure",
-        F.coalesce(F.col("policy"), F.lit("sum")).alias("policy"),
-        "stated_plan", "children_sum", "plan", "sales_actual",
+        "policy", "stated_plan", "children_sum", "plan", "sales_actual",
     )
 
 
-def merge_external_unit(sheet_rows: DataFrame, dept_matrix: DataFrame, model: StatementModel | None = None) -> DataFrame:
-    """The external unit's sheet-kept sales and gross profit as statement rows of the unit and its branch total.
+def merge_external_unit(sheet_rows: DataFrame, dept_matrix: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+    """The external unit's sheet-kept sales and gross profit as statement rows of the unit and the nodes above it.
 
     Months are those of the expense matrix; a month the sheet lacks reads 0,
     this year and a year earlier.  The branch-total rows carry exactly the
     unit's contribution to the branch's sales and gross profit.
     """
-    model = model or StatementModel()
-    spark = sheet_rows.sparkSession
-    rolled = rollup_facts(external_unit_facts(sheet_rows, dept_matrix, model), model).select(
-        "month", "node_id", "sales_actual", "gross_profit_actual"
-    )
+    months = lines.own_matrix(dept_matrix).select("month").distinct()
+    facts = add_up(external_unit_facts(sheet_rows, months, plan_nodes), nodes_above(plan_nodes))
+    wide = _wide(facts, {m: m for m in ("sales_actual", "gross_profit_actual")})
     prior = with_prior_year(
-        rolled, ["node_id"], "month",
+        wide, ["node_id"], "month",
         {"sales_actual": "sales_prev_year", "gross_profit_actual": "gross_profit_prev_year"},
     )
     zero = F.lit(0).cast(MONEY)
-    out = prior.join(F.broadcast(_node_labels(model, spark)), "node_id")
-    return out.select(
+    return prior.join(node_labels(plan_nodes), "node_id").select(
         F.col("month").alias("year_month"), "branch", "node_id", "node", "level", "sort_order",
         "sales_actual", "gross_profit_actual",
         F.coalesce("sales_prev_year", zero).alias("sales_prev_year"),
@@ -420,62 +282,55 @@ def merge_external_unit(sheet_rows: DataFrame, dept_matrix: DataFrame, model: St
     )
 
 
-def _booked_with_prior_year(facts: DataFrame, measures: dict[str, str], model: StatementModel) -> DataFrame:
-    """Facts summed per month and node as booked (before the tree rollup), beside the same node a year earlier."""
-    spark = facts.sparkSession
-    wide = facts.groupBy("month", "node_id").agg(
-        *[F.sum(F.when(F.col("measure") == m, F.col("value"))).cast(MONEY).alias(n) for m, n in measures.items()]
-    )
+def _booked_with_prior_year(facts: DataFrame, measures: dict[str, str], plan_nodes: DataFrame) -> DataFrame:
+    """Facts summed per month and unit as booked, beside the same unit a year earlier."""
+    wide = _wide(facts.filter(F.col("measure").isin(*measures)), measures)
     prior = with_prior_year(wide, ["node_id"], "month", {n: f"prior_year_{n}" for n in measures.values()})
-    out = prior.join(F.broadcast(_node_labels(model, spark)), "node_id")
-    return out.select(
+    return prior.join(node_labels(plan_nodes), "node_id").select(
         F.col("month").alias("year_month"), "branch", "node_id", "node", "level", "sort_order",
         *[c for n in measures.values() for c in (n, f"prior_year_{n}")],
     )
 
 
-def operating_expenses(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
-    """Operating expenses per month and node as booked, with the prior year.
+def operating_expenses(inputs: dict[str, DataFrame]) -> DataFrame:
+    """Operating expenses per month and unit as booked, with the prior year.
 
-    A node reads its own department column of the account matrix, or, in a
-    branch that shares its common department by rounded ratios, its rounded
-    allocation.  Subtotals are left to the statement's rollup.
+    A unit bears its own columns of the account matrix and its share of its
+    branch's common column.  Subtotals are left to the statement.
     """
-    model = model or StatementModel()
-    return _booked_with_prior_year(
-        operating_expense_facts(inputs, model), {"operating_expense_actual": "operating_expense"}, model
-    )
+    return _booked_with_prior_year(unit_costs(inputs), {"operating_expense_actual": "operating_expense"}, inputs["plan_nodes"])
 
 
-def non_operating_income(inputs: dict[str, DataFrame], model: StatementModel | None = None) -> DataFrame:
-    """Rebate and other non-operating income per month and node as booked, with the prior year.
+def non_operating_income(inputs: dict[str, DataFrame]) -> DataFrame:
+    """Rebate and other non-operating income per month and unit as booked, with the prior year.
 
-    Branches that keep them in the income ledger split it by memo keyword;
-    the others read the rebate and other-income accounts of the matrix.
+    Units that keep them in the income ledger split it by memo keyword; the
+    others have the rebate and other-income accounts of their matrix columns.
     """
-    model = model or StatementModel()
-    return _booked_with_prior_year(
-        non_operating_income_facts(inputs, model),
-        {"rebate_income": "rebate_income", "other_non_operating_income": "other_income"},
-        model,
-    )
+    measures = {"rebate_income": "rebate_income", "other_non_operating_income": "other_income"}
+    return _booked_with_prior_year(unit_costs(inputs), measures, inputs["plan_nodes"])
 
 
 def profit_and_loss_job(spark: SparkSession, root: str) -> DataFrame:
+    """The statement from the tables of a data folder."""
     return profit_and_loss(load_inputs(spark, root))
 
 
 def override_subtotals_job(spark: SparkSession, root: str) -> DataFrame:
-    return override_subtotals(read_table(spark, root, "plan_terms"), read_table(spark, root, "customer_sales"))
+    """Subtotal plans from the tables of a data folder."""
+    return override_subtotals(*[read_table(spark, root, t) for t in ("plan_terms", "customer_sales", "plan_nodes")])
 
 
 def merge_external_unit_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_external_unit(read_table(spark, root, "sheet_rows"), read_table(spark, root, "dept_matrix"))
+    """External units' statement rows from the tables of a data folder."""
+    return merge_external_unit(*[read_table(spark, root, t) for t in ("sheet_rows", "dept_matrix", "plan_nodes")])
 
 
 def operating_expenses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Booked operating expenses from the tables of a data folder."""
     return operating_expenses(load_inputs(spark, root))
 
 
 def non_operating_income_job(spark: SparkSession, root: str) -> DataFrame:
+    """Booked non-operating income from the tables of a data folder."""
     return non_operating_income(load_inputs(spark, root))

@@ -19,7 +19,7 @@ from ledgerframe.operators.windows import fiscal_range_total
 from ledgerframe.plans import ingest
 from ledgerframe.plans.model import BRANCH_ORDER
 from ledgerframe.plans.statement import load_inputs, profit_and_loss
-from ledgerframe.plans.statement.model import StatementModel
+from ledgerframe.plans.statement.organisation import node_labels, node_offices
 
 # Metric labels of the report, in report order.
 METRICS = [
@@ -321,7 +321,7 @@ def wide_statement(metrics: DataFrame, month: str | None = None) -> DataFrame:
     )
 
 
-def display_view(report: DataFrame, sheet_rows: DataFrame, model: StatementModel | None = None) -> DataFrame:
+def display_view(report: DataFrame, sheet_rows: DataFrame, nodes: DataFrame, offices: DataFrame) -> DataFrame:
     """Display copy of the management report.
 
     Masked rows (no display value) are dropped; amounts are shown in millions
@@ -330,21 +330,19 @@ def display_view(report: DataFrame, sheet_rows: DataFrame, model: StatementModel
     order backlog in the month's hand-kept sheet; the scenario sort key
     orders metric, then scenario.
     """
-    model = model or StatementModel()
-    spark = report.sparkSession
-    adjustments, _ = ingest.hand_sheets(sheet_rows)
     backlog = (
-        adjustments.filter(F.col("month").isNotNull())
-        .groupBy("month", F.col("office").alias("sheet_office"))
+        ingest.hand_sheets(sheet_rows)[0].filter(F.col("month").isNotNull())
+        .join(offices, "office")
+        .groupBy(F.col("month").alias("date"), "node_id")
         .agg(F.max(F.col("order_backlog") > 0).alias("has_backlog"))
     )
-    nodes = model.node_frame(spark).select(
-        F.col("branch").alias("main_department"), F.col("label").alias("secondary_department"), "sheet_office", "kind"
+    nodes = nodes.select(
+        F.col("branch").alias("main_department"), F.col("node").alias("secondary_department"), "node_id", "level"
     )
     rows = report.filter(F.col("display_value").isNotNull()).join(nodes, ["main_department", "secondary_department"], "left")
-    rows = rows.join(backlog, (rows["date"] == backlog["month"]) & (rows["sheet_office"] == backlog["sheet_office"]), "left")
+    rows = rows.join(backlog, ["date", "node_id"], "left")
     is_ratio = F.col("secondary_category").endswith(RATIO_UNIT)
-    headline = (F.col("kind") == "branch") & F.col("secondary_category_graphname").isin(SCENARIO_LABEL["plan"], SCENARIO_LABEL["actual"])
+    headline = (F.col("level") == "branch") & F.col("secondary_category_graphname").isin(SCENARIO_LABEL["plan"], SCENARIO_LABEL["actual"])
     return rows.select(
         "date", "main_category", "main_category_sort_order", "secondary_category", "secondary_category_sort_order",
         "main_department", "main_department_sort_order", "secondary_department", "secondary_department_sort_order",
@@ -381,4 +379,5 @@ def wide_statement_job(spark: SparkSession, root: str) -> DataFrame:
 
 def display_view_job(spark: SparkSession, root: str) -> DataFrame:
     inputs = load_inputs(spark, root)
-    return display_view(management_report(profit_and_loss(inputs)), inputs["sheet_rows"])
+    offices = node_offices(inputs["plan_nodes"], inputs["node_sources"], inputs["billing_balances"])
+    return display_view(management_report(profit_and_loss(inputs)), inputs["sheet_rows"], node_labels(inputs["plan_nodes"]), offices)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "customer_sales", "staff_sales", "ledger_entries", "projects", "project_billings", "sheet_rows",
-    "dept_matrix", "plan_terms", "billing_balances", "interest_rates", "stock_levels", "alloc_ratios",
+    "dept_matrix", "plan_terms", "plan_nodes", "node_sources", "billing_balances", "interest_rates", "stock_levels", "alloc_ratios",
 ]
 
 

@@ -1,69 +1,75 @@
 import datetime as dt
 import random
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerframe.plans import query_sql
+from ledgerframe.plans.lines import allocate_opex_rounded_job, share_common_costs_job
 from ledgerframe.plans.statement import (
-    ROLLED_MEASURES,
+    ACTUAL_MEASURES,
+    TARGETS,
+    _wide,
+    add_up,
+    load_inputs,
+    merge_external_unit_job,
+    node_plans,
     non_operating_income_job,
     operating_expenses_job,
+    override_subtotals_job,
     profit_and_loss_job,
-    rollup_facts,
+    unit_costs,
 )
-from ledgerframe.plans.statement.model import Node, StatementModel
-from ledgerframe.plans.statement.reports import management_report
-from tests.oracle import duck_rows
+from ledgerframe.plans.statement.interest import internal_interest_job
+from ledgerframe.plans.statement.organisation import nodes_above
+from ledgerframe.plans.statement.reports import kpi_summary, management_report, wide_statement
+from tests.oracle import assert_same, duck_rows
 
 M1 = dt.date(2024, 4, 1)
 
-# A made-up tree: branch B with a group G of two leaves and one direct leaf.
-TREE = StatementModel(
-    nodes=(
-        Node("B", "b", "B", None, 1, "branch"),
-        Node("G", "b", "G", "B", 2, "group"),
-        Node("L1", "b", "L1", "G", 3),
-        Node("L2", "b", "L2", "G", 4),
-        Node("L3", "b", "L3", "B", 5),
-    ),
-    stated=(("G", "sales_target"), ("B", "gross_profit_target"), ("L2", "sales_target")),
-)
+# A made-up tree of plan columns: t holds d and u3, d holds g, g holds u1 and u2.
+PARENTS = {"t": "t", "d": "t", "g": "d", "u1": "g", "u2": "g", "u3": "t"}
 
 
-def _brute(facts, model, node, measure):
-    """A node's value by recursion over the tree: stated figure alone, else own facts plus children."""
-    stated = set(model.stated)
-    if (node, measure) in stated:
-        vals = [v for n, m, s, v in facts if n == node and m == measure and s]
-        return sum(vals) if vals else None
-    vals = [v for n, m, s, v in facts if n == node and m == measure and not s]
-    for child in (c.node_id for c in model.nodes if c.parent == node):
-        cv = _brute(facts, model, child, measure)
-        if cv is not None:
-            vals.append(cv)
-    return sum(vals) if vals else None
-
-
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_rollup_matches_a_recursive_walk(spark, seed):
-    rng = random.Random(seed)
-    facts = []
-    for node in ["B", "G", "L1", "L2", "L3"]:
-        for measure in ["sales_actual", "sales_target", "gross_profit_target"]:
-            for stated in (False, True):
-                if rng.random() < 0.6:
-                    facts.append((node, measure, stated, rng.randint(-50, 100)))
-    df = spark.createDataFrame(
-        [(M1, n, m, s, Decimal(v)) for n, m, s, v in facts],
-        "month date, node_id string, measure string, stated boolean, value decimal(38,9)",
+def _tree(spark, rules):
+    rows = [(f"b-{c}", "b", c, c, parent, "unit" if c[0] == "u" else "group", rules.get(c, "stated")) for c, parent in PARENTS.items()]
+    return spark.createDataFrame(
+        rows, "node_id string, branch string, plan_column string, node_name string, parent_column string, node_level string, plan_rule string"
     )
-    got = {r.node_id: r for r in rollup_facts(df, TREE).collect()}
-    for node in ["B", "G", "L1", "L2", "L3"]:
-        for measure in ["sales_actual", "sales_target", "gross_profit_target"]:
-            want = _brute(facts, TREE, node, measure)
-            have = getattr(got[node], measure) if node in got else None
-            assert (None if have is None else int(have)) == want, (node, measure)
+
+
+def _below(node):
+    return [node] + [n for c, parent in PARENTS.items() if parent == node != c for n in _below(c)]
+
+
+def test_figures_add_up_the_tree(spark):
+    rng = random.Random(1)
+    facts = [(M1, f"b-{n}", "sales", rng.randint(-50, 100)) for n in PARENTS for _ in range(2)]
+    df = spark.createDataFrame(facts, "month date, node_id string, measure string, value int")
+    above = nodes_above(_tree(spark, {}))
+    got = {r.node_id: int(r.sales) for r in _wide(add_up(df, above), {"sales": "sales"}).collect()}
+    assert got == {f"b-{n}": sum(v for _, i, _, v in facts if i[2:] in _below(n)) for n in PARENTS}
+
+
+@pytest.mark.parametrize("rules", [{}, {"g": "sum"}, {"g": "sum", "d": "sum"}, {"t": "sum", "d": "sum"}])
+def test_plans_follow_each_nodes_rule(spark, monkeypatch, rules):
+    from ledgerframe.plans import planning
+
+    figures = {c: 10**i for i, c in enumerate(PARENTS)}
+    rows = [(M1, "b", c, metric, v) for c, v in figures.items() for metric in ("sales", "opex")]
+    frame = spark.createDataFrame(rows, "period date, branch string, node string, metric string, value bigint")
+    monkeypatch.setattr(planning, "plan_long", lambda _: frame)
+
+    def plan(node, summed):
+        if rules.get(node) != "sum" or not summed:
+            return figures[node]
+        return sum(plan(c, summed) for c, parent in PARENTS.items() if parent == node != c)
+
+    tree = _tree(spark, rules)
+    got = {(r.node_id, r.measure): r.plan for r in node_plans(None, tree, nodes_above(tree)).collect()}
+    assert got == {
+        (f"b-{c}", m): plan(c, m == "sales_target") for c in PARENTS for m in ("sales_target", "operating_expense_target")
+    }
 
 
 @pytest.fixture(scope="module")
@@ -84,10 +90,10 @@ def test_branch_sales_equal_the_source_totals(statement, root):
         FROM (SELECT DISTINCT * FROM customer_sales) WHERE (branch_code // 10) % 10 IN (1, 2) GROUP BY ALL
         """,
     )
-    want = {(m, {1: "E00", 2: "W00"}[b]): (s, g) for m, b, s, g in rows}
+    want = {(m, {1: "1-branch_total", 2: "2-unit_10"}[b]): (s, g) for m, b, s, g in rows}
     got = {
         (r.year_month, r.node_id): (r.sales_actual, r.gross_profit_actual)
-        for r in statement.filter(F.col("node_id").isin("E00", "W00")).collect()
+        for r in statement.filter(F.col("node_id").isin("1-branch_total", "2-unit_10")).collect()
     }
     for key, (s, g) in want.items():
         gs, gg = got[key]
@@ -138,7 +144,7 @@ def test_report_cells_are_unique_and_carry_statement_values(statement):
 
 
 def test_rolled_measures_are_all_present(statement):
-    for m in ROLLED_MEASURES:
+    for m in ACTUAL_MEASURES + TARGETS:
         assert m in statement.columns
 
 
@@ -169,24 +175,77 @@ def test_booked_lines_add_up_to_the_branch_totals_and_carry_their_prior_year(spa
     assert matched.filter(~F.col(f"prior_year_{first}").eqNullSafe(F.col("_then"))).count() == 0
 
 
-def test_every_plan_column_has_a_role_and_branch_plans_are_stated(spark, root):
-    from ledgerframe.plans.planning import plan_long
-    from ledgerframe.plans.statement.model import NODES, PLAN_SUBTOTALS
-    from ledgerframe.session import read_table
-
-    plans = read_table(spark, root, "plan_terms")
-    filled = {tuple(r) for r in plan_long(plans).filter("value is not null").select("branch", "node").distinct().collect()}
-    roles = {(n.branch, n.plan_column) for n in NODES if n.plan_column}
-    roles |= {(branch, c) for branch, columns in PLAN_SUBTOTALS.items() for c in columns}
-    assert filled <= roles
-
-
-def test_west_interest_is_the_sum_of_its_departments(spark, root):
-    from ledgerframe.plans.statement import load_inputs, statement_facts
-
-    facts = statement_facts(load_inputs(spark, root)).filter("measure = 'non_operating_expenses'")
-    assert facts.filter("node_id = 'W10'").count() > 0
-    assert facts.filter("node_id = 'W00'").count() == 0
+def test_every_node_has_a_row_each_month_and_subtotals_add_up_their_children(spark, root, statement):
+    nodes = load_inputs(spark, root)["plan_nodes"]
+    assert statement.select("node_id").distinct().count() == nodes.count()
+    costs = ["operating_expense_actual", "rebate_income", "other_non_operating_income", "miscellaneous_loss", "head_office_expense"]
+    parent = nodes.alias("p").join(nodes.alias("c"), F.expr("p.branch = c.branch and p.plan_column = c.parent_column and p.node_id <> c.node_id"))
+    children = parent.select(F.col("p.node_id").alias("parent_id"), F.col("c.node_id").alias("node_id"))
+    sums = statement.join(children, "node_id").groupBy("year_month", F.col("parent_id").alias("node_id")).agg(
+        *[F.sum(c).alias(f"_{c}") for c in costs]
+    )
+    both = statement.join(sums, ["year_month", "node_id"])
+    assert both.select("node_id").distinct().count() == 11
+    for c in costs:
+        assert both.filter(F.abs(F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.col(f"_{c}"), F.lit(0))) > 1e-6).count() == 0, c
+
+
+def test_units_bear_their_shares_of_common_costs(spark, root):
+    inputs = load_inputs(spark, root)
+    booked = {(r.month, r.node_id, r.measure): float(r.value or 0) for r in unit_costs(inputs).groupBy("month", "node_id", "measure")
+              .agg(F.sum("value").alias("value")).collect()}
+    names = {(r.branch, r.node_name): r.node_id for r in inputs["plan_nodes"].collect()}
+    measures = {"opex": "operating_expense_actual", "rebate": "rebate_income", "other_income": "other_non_operating_income"}
+    # the west materials section has no column of its own: its costs are exactly its shares
+    shares = [r for r in share_common_costs_job(spark, root).collect() if (r.branch, r.department) == ("西部", "建材課") and r.line in measures]
+    assert len(shares) > 100
+    for r in shares:
+        assert booked[r.month, names["西部", "建材課"], measures[r.line]] == pytest.approx(r.allocated, abs=1e-6)
+    for r in allocate_opex_rounded_job(spark, root).collect():
+        assert booked[r.month, names["南部", r.department], "operating_expense_actual"] == r.opex
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_internal_interest_matches_its_sql(spark, root, odd_root, table):
+    folder = odd_root if table == "odd" else root
+    assert_same(internal_interest_job(spark, folder), folder, query_sql("ledgerframe.plans.statement", "internal_interest"))
+
+
+def test_interest_reaches_the_statement(spark, root, statement):
+    units = internal_interest_job(spark, root).withColumn("branch", F.left("node_id", F.lit(1)))
+    sums = {(r.month, r.branch): r.s for r in units.groupBy("month", "branch").agg(F.sum("amount").alias("s")).collect()}
+    for r in statement.filter("level = 'branch'").collect():
+        if (r.year_month, r.node_id[0]) in sums:
+            assert float(r.non_operating_expenses) == pytest.approx(sums[r.year_month, r.node_id[0]], abs=1e-4)
+
+
+def test_subtotal_plans_and_the_external_unit(spark, root, statement):
+    by_key = {(r.year_month, r.node_id): r for r in statement.collect()}
+    rows = override_subtotals_job(spark, root).collect()
+    assert {r.node_id for r in rows if r.policy == "sum"} == {"1-group_a"}
+    for r in rows:
+        assert r.plan == (r.children_sum if r.policy == "sum" else r.stated_plan) == getattr(by_key[r.year_month, r.node_id], r.measure)
+    external = merge_external_unit_job(spark, root).collect()
+    assert {r.node_id for r in external} == {"3-unit_06", "3-unit_11"}
+    _, sheet = duck_rows(root, """
+        SELECT cells[1], SUM(replace(cells[4], ',', '')::BIGINT) FROM sheet_rows
+        WHERE sheet_path = 'sheets/external_unit_sales' AND row_no > 1 AND cells[4] SIMILAR TO '[0-9,]+' GROUP BY ALL""")
+    stated = {dt.date(*map(int, m.split("/")), 1): v for m, v in sheet}
+    for r in external:
+        if r.year_month in stated:
+            assert int(r.sales_actual) == stated[r.year_month]
+
+
+def test_summaries_show_the_statements_figures(statement):
+    month = statement.agg(F.max("year_month")).first()[0]
+    rows = {r.node_id: r for r in statement.filter(F.col("year_month") == month).collect()}
+    wide = {r.node_id: r.asDict() for r in wide_statement(statement).collect()}
+    assert set(wide) == set(rows)
+    for node_id, r in wide.items():
+        (name,) = [c for c in r if c.startswith("sales_actual")]
+        sales = rows[node_id].sales_actual
+        assert r[name] is None if sales is None else float(r[name]) == pytest.approx(float(sales) / 1000)
+    assert kpi_summary(statement).select("branch").distinct().count() == 3
 
 
 def test_thousands_round_fractions_once(spark):
