@@ -7,10 +7,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators.components import connected_components
+from ledgerframe.llm.storage import free_name
 from ledgerframe.llm.words import Words, chunks, mix, owner, words
 from ledgerframe.session import read_table, stored
 
@@ -143,55 +144,34 @@ def _sketches(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(sketch, "node bigint, n bigint, bits array<bigint>")
 
 
-def _most_apart(differ: Column) -> Column:
-    """In how many cells sketches differ at most if their sets differ in ``differ`` shingles.
-
-    Never in more than ``differ``.  Large sets share cells, so 3.7 standard deviations
-    above the mean is the closer bound for them, which holds in 9,999 of 10,000 cases.
-    """
-    one, two = F.pow(F.lit(1 - 2 / SKETCH_BITS), differ), F.pow(F.lit(1 - 4 / SKETCH_BITS), differ)
-    variance = SKETCH_BITS / 4 * (1 - one * one + (SKETCH_BITS - 1) * (two - one * one))
-    return SKETCH_BITS / 2 * (1 - one) + 3.7 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1
-
-
 def _mixed_keys(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that share a key and have close sketches, once each.
 
     Each key's largest component meets the nodes outside it; nodes of one
-    component never meet.  Sketches never differ in more cells than their sets
-    do in shingles, so small sets are told apart exactly.
+    component never meet.  A pair is made under the first key that both share.
+    Sketches never differ in more cells than their sets do in shingles, so no
+    pair that is similar enough is left out.
     """
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     main = stored(main.filter("parts > 1").select("key", F.col("main.component").alias("main")), "main")
     members = stored(members.join(main, "key"), "members")
-    bits = stored(_sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), size), "sketches")
-    members = stored(members.join(bits, "node"), "members")
+    bits = _sketches(texts.join(members.select("node").distinct(), "node", "left_semi"), size)
+    about = stored(bits.join(members.groupBy("node").agg(F.collect_list("key").alias("keys")), "node"), "sketches")
+    members = stored(members.join(about, "node"), "members")
     minor = members.filter("component <> main").select(
-        "key", F.col("node").alias("x"), F.col("component").alias("of"), F.col("n").alias("x_n"), F.col("bits").alias("x_bits")
+        F.col("node").alias("x"), F.col("component").alias("of"), *[F.col(c).alias(f"x_{c}") for c in ("key", "n", "bits", "keys")],
     )
     differ = (F.col("n") + F.col("x_n")) * F.lit((100 - percent) / (100 + percent)) + 1e-6
     apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("x_bits")[i])) for i in range(SKETCH_BITS // 64))
-    near = (minor["key"] == members["key"]) & (F.col("of") != F.col("component")) & (apart <= differ) & (apart <= _most_apart(differ))
-    pairs = minor.join(members, near)
-    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-
+    once = (F.col("component") == F.col("main")) | (F.col("x") < F.col("node"))
+    first = F.array_min(F.array_intersect("keys", "x_keys")) == F.col("key")
+    near = (F.col("key") == F.col("x_key")) & (F.col("of") != F.col("component")) & once & (apart <= differ) & first
+    return minor.join(members, near).select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
 
-def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every document.
-
-    Two documents are linked if ``percent`` per cent of their joint distinct
-    ``size``-word shingles (A-Z lower-cased) are in both.  ``component_id`` is
-    the smallest doc_id reachable through links, and the document that has it is
-    ``kept``.  Empty and null texts are linked with nothing.  Equal sets are one
-    node from the start, so copies cost no pairs.
 
-    The documents that share a key of the multi-index are first compared with
-    the smallest of them.  Where a key then still joins different components,
-    its documents are compared across these.  So every pair that shares a key is
-    linked, in one component already, or compared by its sketch.  Nodes are 64-bit hashes.
-    Texts known only under a null doc_id are linked with nothing but copies.
-    """
+def _classes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, least) of every row; ``least`` is the first id and text of its component."""
     sets = stored(shingle_sets(docs, size), "sets")
     nodes = sets.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
     members = stored(nodes.select("node", F.explode("keys").alias("key")), "keys")
@@ -209,17 +189,38 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
     if not more.isEmpty():
         component = connected_components(links.union(more))
     ids = sets.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = ids.filter("component is not null").groupBy(F.col("component").alias("c")).agg(F.min("doc_id").alias("least"))
-    ids = ids.join(least, F.col("component") == F.col("c"), "left")
-    root = F.coalesce("least", "doc_id")
-    return ids.select("doc_id", "n_shingles", root.alias("component_id"), F.coalesce(F.col("doc_id") == root, F.lit(True)).alias("kept"))
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    least = ids.filter("component is not null").groupBy(F.col("component").alias("c")).agg(F.min(row).alias("least"))
+    return ids.join(least, F.col("component") == F.col("c"), "left").select("doc_id", "text_hash", "n_shingles", "least")
+
+
+def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every document.
+
+    Two documents are linked if ``percent`` per cent of their joint distinct
+    ``size``-word shingles (A-Z lower-cased) are in both.  ``component_id`` is
+    the smallest doc_id reachable through links, and the document that has it is
+    ``kept``.  Empty and null texts are linked with nothing.  Equal sets are one
+    node from the start, so copies cost no pairs.
+
+    The documents that share a key of the multi-index are first compared with
+    the smallest of them.  Where a key then still joins different components,
+    its documents are compared across these.  So every pair that shares a key is
+    linked, in one component already, or compared by its sketch.  Nodes are 64-bit hashes.
+    Rows with a null doc_id are linked as all others, but never give a component its id.
+    """
+    rows = _classes(docs, size, percent)
+    root = F.coalesce("least.doc_id", "doc_id")
+    kept = F.coalesce(F.col("doc_id") == root, F.lit(True))
+    return rows.select("doc_id", "n_shingles", root.alias("component_id"), kept.alias("kept"))
 
 
 def _texts(docs: DataFrame, sets: DataFrame, needed: DataFrame) -> DataFrame:
     """(node, text) with one text for each needed node."""
     one = sets.join(needed, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("of"))
     texts = docs.selectExpr("doc_id", "text", TEXT_HASH)
-    return stored(texts.join(one.select("node", "of.*"), ["doc_id", "text_hash"]), "texts").select("node", "text")
+    same = texts["doc_id"].eqNullSafe(F.col("of.doc_id")) & (texts["text_hash"] == F.col("of.text_hash"))
+    return stored(texts.join(one, same).select("node", "text").dropDuplicates(["node"]), "texts")
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -231,15 +232,24 @@ def _with_texts(pairs: DataFrame, texts: DataFrame, size: int, percent: int) ->
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate component: the one with the smallest doc_id.
 
-    Empty texts and rows without a doc_id stay.
+    Rows are told apart by id and text, so different texts under one id are
+    judged on their own, and of rows equal in both one stays.  Empty texts and
+    rows without a doc_id stay.
     """
-    gone = near_duplicates(docs, size, percent).filter("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    again = stored(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "again")
+    of_id, of_text = free_name(docs, "of_id"), free_name(docs, "of_text")
+    rows = _classes(docs, size, percent).filter("doc_id is not null")
+    first = F.coalesce(F.struct("doc_id", "text_hash") == F.col("least"), F.lit(True))
+    rows = rows.groupBy(F.col("doc_id").alias(of_id), F.col("text_hash").alias(of_text)).agg(
+        F.bool_and(first).alias("first"), F.count("*").alias("copies")
+    )
+    rows = stored(rows.filter("not first or copies > 1"), "dropped")
+    same = (F.col("doc_id") == F.col(of_id)) & (F.xxhash64("text") == F.col(of_text))
+    left = docs.join(rows, same, "left_anti")
+    again = rows.filter("first").select(of_id, of_text)
     if again.isEmpty():
         return left
-    once = left.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(again, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    once = docs.join(again, same).dropDuplicates([of_id, of_text]).select(*docs.columns)
+    return left.unionByName(once)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -95,6 +95,15 @@ def test_one_of_repeated_rows_stays(docs):
     assert left.filter("doc_id between 30 and 35").count() == 1
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    # made-up texts: 1 has a copy under 2 and a text of its own, and one copy has no id
+    other = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, "a b c d e f g h"), (1, other), (2, "a b c d e f g h"), (None, f"{other} x"), (3, other + " y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = drop_near_duplicates(docs, size=2)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[1], rows[3]], key=str)
+
+
 def test_formats_and_redaction(docs):
     found = {r.doc_id: r for r in personal_data_report(docs).collect()}
     phone, other = (found[i] for i in sorted(found)[-4:-2])
