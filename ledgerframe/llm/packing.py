@@ -52,10 +52,15 @@ class WordEncoder:
         self._forget()
 
     def _word(self, word: str) -> list[int] | None:
-        """The ids of a word of Latin letters, all of them composed; None for any other."""
+        """The ids of a word of Latin letters, all of them composed; None for any other.
+
+        A capital may have a small letter of two characters, as I with a dot has.
+        """
         if not word.isalpha() or max(word) > "\u024f":
             return None
         word = word.lower()
+        if not word.isalpha():
+            return None
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.letters)
         return [t.id for t in self.tokenizer.model.tokenize(word)]

@@ -34,7 +34,7 @@ def make_texts() -> dict[int, str | None]:
     passage = " ".join(word() for _ in range(40))
     texts = [" ".join(word() for _ in range(rng.randint(1, 120))) for _ in range(30)]
     texts += [" ".join(long)] * 3 + [" ".join(w if i % k else "x" for i, w in enumerate(long)) for k in (50, 60, 70)]
-    texts += [f"{word()} {passage} {word()}" for _ in range(4)] + ["ab " * 100, "", "  \n", None, "one", "One", "é\tü"]
+    texts += [f"{word()} {passage} {word()}" for _ in range(4)] + ["ab " * 100, "", "  \n", None, "one", "One", "é\tü", "İ İstanbul Kİ"]
     # made-up personal data and license lines
     texts += ["call +1 (202) 555-0147 or a.b@c.example.org_x@y.example", "ip 10.0.0.1.2.3.4.5 and 999.1.1.1.1, card 4111 1111-1111 1111"]
     texts += ["Licensed under CC BY-NC 4.0. All rights reserved.", "GNU General Public License, released under the MIT license"]
