@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.numbers import round_div, thousands
+from ledgerframe.functions.numbers import ratio, round_div, thousands
 from ledgerframe.operators.snapshots import latest_event_age, latest_per_key, own_month
 from ledgerframe.session import read_table
 
@@ -79,6 +79,34 @@ def project_progress(projects: DataFrame, project_billings: DataFrame) -> DataFr
     )
 
 
+def project_outcomes(projects: DataFrame) -> DataFrame:
+    """How each completed project turned out against its first plan: contract, margin and completion date.
+
+    A project's first row is the one in its earliest batch, its final row the
+    earliest one flagged complete.  Both are picked in one aggregation, so a
+    project with many batches is reduced before the shuffle.  Margins are NULL on a
+    missing or zero base; a project that finished early has negative days late.
+    """
+    batch, row = F.col("source_folder"), F.struct(*projects.columns)
+    complete = F.col("property_completion_flag") == 1
+    picked = projects.groupBy("property_number").agg(
+        F.min_by(row, batch).alias("first"), F.min_by(row, F.when(complete, batch)).alias("final"), F.bool_or(complete).alias("complete")
+    )
+    planned = ratio(F.col("first.planned_gross_profit_amount"), F.col("first.contract_amount"))
+    final = ratio(F.col("final.actual_gross_profit_amount"), F.col("final.sales_amount"))
+    return picked.filter("complete").select(
+        "property_number",
+        F.col("first.source_folder").alias("first_batch"),
+        F.col("final.source_folder").alias("final_batch"),
+        F.col("first.contract_amount").alias("first_contract"),
+        F.col("final.contract_amount").alias("final_contract"),
+        planned.alias("planned_margin"),
+        final.alias("final_margin"),
+        (final - planned).alias("margin_change"),
+        F.date_diff("final.completion_date", "first.construction_end_date").alias("days_late"),
+    )
+
+
 def latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshot(read_table(spark, root, "projects"))
 
@@ -93,3 +121,8 @@ def contracts_by_staff_job(spark: SparkSession, root: str) -> DataFrame:
 
 def project_progress_job(spark: SparkSession, root: str) -> DataFrame:
     return project_progress(read_table(spark, root, "projects"), read_table(spark, root, "project_billings"))
+
+
+def project_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of all completed projects of a data folder."""
+    return project_outcomes(read_table(spark, root, "projects"))
