@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.numbers import parse_accounting_number, round_div
+from ledgerframe.functions.numbers import parse_accounting_number, thousands
 from ledgerframe.plans.statement.reports import (
     METRIC_LABEL,
     RATIO_METRICS,
@@ -88,7 +88,7 @@ def computed_cells(report: DataFrame) -> DataFrame:
     is_margin = F.col("main_category").isin(margin_labels)
     value = F.when(
         is_margin, F.round(F.col("value") * 100, 1)
-    ).otherwise(round_div(F.round(F.col("value")).cast("decimal(38,0)"), F.lit(1000)).cast("double"))
+    ).otherwise(thousands(F.col("value")).cast("double"))
     return report.filter(~F.col("secondary_category_graphname").isin(ratio_labels)).select(
         normalize_labels(F.col("main_department")).alias("main_department"),
         F.col("date").alias("year_month"),
@@ -132,8 +132,14 @@ def transcript_cells(transcript: DataFrame) -> DataFrame:
 
 
 def reconcile_reports(transcript: DataFrame, report: DataFrame, tolerances: Tolerances = Tolerances()) -> DataFrame:
-    """Every comparable cell with both values, their difference and its grade (match, mismatch or large)."""
-    joined = transcript_cells(transcript).join(computed_cells(report), KEYS, "inner")
+    """Every transcript cell with both values, their difference and its grade (match, mismatch or large).
+
+    A figure of a known metric that the computed report has no cell for is
+    compared with 0, and never matches.  Metrics the report doesn't have are skipped.
+    """
+    known = F.col("main_category").isin(list(METRIC_LABEL.values())) | F.col("is_margin").isNotNull()
+    joined = transcript_cells(transcript).join(computed_cells(report), KEYS, "left").filter(known)
+    joined = joined.withColumn("is_margin", F.coalesce("is_margin", F.endswith("main_category", F.lit("率"))))
     joined = joined.filter(F.col("expected_value").isNotNull() | F.col("computed_value").isNotNull())
     one_sided = F.col("expected_value").isNull() | F.col("computed_value").isNull()
     diff = F.coalesce(F.col("expected_value"), F.lit(0.0)) - F.coalesce(F.col("computed_value"), F.lit(0.0))

@@ -88,3 +88,10 @@ def test_other_gains_sub_rows_and_recurring_labels_meet_their_metrics(spark):
         ("経常利益", "本年実績", "match"),
         ("経常利益", "累計目標", "large"),
     ]
+
+
+def test_amounts_round_once_and_absent_cells_are_mismatches(spark):
+    report = _report(spark, [("売上高", "本年実績", 499.6), ("売上高", "本年目標", 8000.0)])
+    transcript = _transcript(spark, [("売上高", "本年実績", "0"), ("売上高", "前年実績", "2")])
+    got = {r.secondary_category: (r.computed_value, r.result) for r in reconcile_reports(transcript, report).collect()}
+    assert got == {"本年実績": (0.0, "match"), "前年実績": (None, "mismatch")}
