op7_nearest_vectors: bound and score vectors by matrix products

Symptom: The nearest-vector search spends nearly all of its time in Python workers: 1,567 of 1,791 task seconds per GB.
Evidence: One stage takes 34 s over 51,282 vectors. Segment bounds of vectors without groups rule out few pairs, and each remaining pair was gathered and multiplied on its own, twice.
Fix: The finer segment bounds are matrix products over the rows still in question. A last bound, the product in floating point, leaves little more than the k best for the exact integer scores.
Effect: at 0.6 GB of input CPU 242 -> 153 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9915 -> 974 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 795 -> 61 s, peak JVM execution memory of a task 264 -> 264 MB; with hot keys, at 0.6 GB of input CPU 176 -> 113 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -40,6 +40,11 @@ def _segments(x: np.ndarray, parts: int) -> np.ndarray:
     return np.stack(stats, axis=1)
 
 
+def _resolutions(x: np.ndarray) -> list[np.ndarray]:
+    """The statistics at each resolution, and the components themselves as the finest one."""
+    return [*(_segments(x, parts) for parts in RESOLUTIONS), x.astype(np.float64)]
+
+
 def _dots(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray, step: int = 1 << 16) -> np.ndarray:
     parts = [np.einsum("nd,nd->n", a[i[k : k + step]], b[j[k : k + step]]) for k in range(0, len(i), step)]
     return np.concatenate(parts) if parts else np.zeros(0, a.dtype)
@@ -48,11 +53,13 @@ def _dots(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray, step: int
 def block_top(query_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query, row, score) of at least the k best rows of a block for each query, by row numbers."""
     out = []
-    stats = [_segments(x, parts) for parts in RESOLUTIONS]
+    coarse, *finer = _resolutions(x)
+    longest = np.linalg.norm(finer[-1], axis=1).max()
     for at in range(0, len(q), QUERIES_AT_ONCE):
         part = q[at : at + QUERIES_AT_ONCE]
         own = query_ids[at : at + QUERIES_AT_ONCE, None] == ids[None, :]
-        bound = _segments(part, RESOLUTIONS[0]) @ stats[0].T
+        part_coarse, *part_finer = _resolutions(part)
+        bound = part_coarse @ coarse.T
         bound[own] = -np.inf
         some = min(k, len(x))
         first = np.argpartition(-bound, some - 1, axis=1)[:, :some]
@@ -60,12 +67,20 @@ def block_top(query_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarr
         exact[np.take_along_axis(own, first, 1)] = -np.inf
         # the k-th best score known so far; without k of them, every row stays
         least = exact.min(axis=1) if some == k else np.full(len(part), -np.inf)
-        slack = 1e-9 * (1 + np.abs(bound, where=~own, out=np.zeros_like(bound)))
-        i, j = np.nonzero((bound + slack >= least[:, None]) & ~own)
-        for parts, rows in zip(RESOLUTIONS[1:], stats[1:]):
-            fine = _dots(_segments(part, parts), i, rows, j)
-            keep = fine + 1e-9 * (1 + np.abs(fine)) >= least[i]
-            i, j = i[keep], j[keep]
+        slack = 1e-9 * (1 + np.linalg.norm(part_finer[-1], axis=1) * longest)
+        alive, rows = (bound >= (least - slack)[:, None]) & ~own, np.arange(len(x))
+        for a, b in zip(part_finer, finer):
+            some = alive.any(axis=0)
+            alive, rows = alive[:, some], rows[some]
+            bound = a @ b[rows].T
+            alive &= bound >= (least - slack)[:, None]
+        # the last bound is the score but for rounding, so it leaves little more than the k best
+        if len(rows) > k:
+            bound[~alive] = -np.inf
+            least = np.partition(bound, len(rows) - k, axis=1)[:, len(rows) - k]
+            alive &= bound >= (least - 2 * slack)[:, None]
+        i, j = np.nonzero(alive)
+        j = rows[j]
         score = _dots(part, i, x, j)
         order = np.lexsort((ids[j], -score, i))
         i, j, score = i[order], j[order], score[order]

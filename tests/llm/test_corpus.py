@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerframe.llm import substring_dedup
+from ledgerframe.llm import substring_dedup, vector_search
 from ledgerframe.llm.licenses import find_licenses
 from ledgerframe.llm.mixing import FRAME, frame_schedule, mixed_documents, mixing_order
 from ledgerframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -232,6 +232,23 @@ def test_vectors_match_brute_force(spark):
     assert found == {i: (links[i], root[i], root[i] == i) for i in root}
 
 
+@pytest.mark.parametrize("rows", [3, 5, 400])
+def test_only_the_best_rows_are_scored_exactly(monkeypatch, rows):
+    # made-up vectors without groups, some of them equal and some ids repeated
+    rng = np.random.default_rng(4)
+    x = rng.integers(-300, 300, (rows, 32))
+    x[rows // 2 :: 3] = x[0]
+    ids = np.arange(rows) // 2 * 2
+    scored, dots = [], vector_search._dots
+    monkeypatch.setattr(vector_search, "_dots", lambda a, i, b, j: scored.append(len(i)) or dots(a, i, b, j))
+    i, j, score = vector_search.block_top(ids[:50], x[:50], ids, x, 5)
+    for n in range(min(50, rows)):
+        plain = sorted((-int(x[n] @ x[m]), int(ids[m])) for m in range(rows) if ids[m] != ids[n])[:5]
+        assert [(-int(s), int(ids[m])) for m, s in zip(j[i == n], score[i == n])] == plain
+    if rows == 400:
+        assert sum(scored) < 50 * rows / 4
+
+
 def test_quality_on_documents_not_learned_from(spark):
     rng = random.Random(1)
     fair = [" ".join(rng.choice(["tree", "house", "river", "road", "stone"]) for _ in range(40)) for _ in range(200)]
