op10_vector_duplicates: compare only nodes whose parents are near

Symptom: Comparing cells of vectors takes most of the time of the near-duplicate search: 27 s in one stage over 51,282 vectors, nearly all of it in Python workers.
Evidence: Every level of the two trees compared all nodes with all others, also those whose parents were far apart. Building the levels looped over every vector, and each row's cell was compared as a Python dictionary.
Fix: Nodes left in no pair are not compared further down. Vectors with no other in reach become centres at once, a cell that meets itself builds one tree, and Spark marks which side a row is on.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 298 -> 269 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6024 -> 2764 s, shuffle 21.43 -> 21.37 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 91 -> 101 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 0.6 GB of input CPU 270 -> 312 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -20,7 +20,10 @@ ROUNDING = 1e-6
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
+    out = a @ b.T
+    out *= -2
+    out += 2
+    return np.sqrt(np.maximum(out, 0, out=out), out=out)
 
 
 def _levels(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -28,11 +31,13 @@ def _levels(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     rows, out = np.arange(len(x)), []
     under = np.arange(len(x))  # each vector's node at the level below
     for radius in reversed(RADII):
-        near = _distances(x[rows], x[rows])
-        parent, centres = np.full(len(rows), -1), []
-        for i in range(len(rows)):
+        near = x[rows] @ x[rows].T >= 1 - radius**2 / 2
+        # a node with no other in reach is its own centre
+        alone = near.sum(axis=1) <= 1
+        parent, centres = np.where(alone, np.cumsum(alone) - 1, -1), np.flatnonzero(alone).tolist()
+        for i in np.flatnonzero(~alone).tolist():
             if parent[i] < 0:
-                parent[(parent < 0) & (near[i] <= radius)] = len(centres)
+                parent[(parent < 0) & near[i]] = len(centres)
                 centres.append(i)
         if out:
             out[0] = (*out[0][:2], parent)
@@ -51,15 +56,17 @@ def linked_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> tuple[np.ndarra
     """Rows (i, j) of unit vectors ``x`` and ``y`` with at least the ``cosine``.
 
     Both trees are descended together.  A pair of nodes is left out once its
-    centres are further apart than both covering radii and the threshold.
+    centres are further apart than both covering radii and the threshold, and
+    nodes that are left in no pair are not compared further down.
     """
     reach = np.sqrt(2 - 2 * cosine) + ROUNDING
-    i = j = np.zeros(1, int)
-    above: tuple[np.ndarray, np.ndarray] | None = None
-    for (a, ra, pa_), (b, rb, pb) in zip(_levels(x), _levels(y)):
-        alive = _distances(x[a], y[b]) <= ra[:, None] + rb[None, :] + reach
-        if above is not None:
-            alive &= above[pa_[:, None], pb[None, :]]
+    levels = _levels(x)
+    above = np.ones((1, 1), bool)
+    for (a, ra, pa_), (b, rb, pb) in zip(levels, levels if y is x else _levels(y)):
+        i, j = np.flatnonzero(above.any(axis=1)[pa_]), np.flatnonzero(above.any(axis=0)[pb])
+        near = _distances(x[a[i]], y[b[j]]) <= ra[i, None] + rb[None, j] + reach
+        alive = np.zeros((len(a), len(b)), bool)
+        alive[np.ix_(i, j)] = near & above[np.ix_(pa_[i], pb[j])]
         above = alive
     i, j = np.nonzero(above)
     keep = np.einsum("nd,nd->n", x[i], y[j]) >= cosine
@@ -132,14 +139,15 @@ def vector_duplicates(rows: DataFrame, cosine: float = 0.98) -> DataFrame:
     pairs = pairs.filter(F.col("apart") <= F.col("radius") + F.col("other_radius") + reach).select("label", "length", "cell", "other")
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("cell", "other"))).alias("side"))
     members = placed.select("label", "length", F.col("cell").alias("side"), "node", "copies", "x", "norm")
-    met = sides.join(members, ["label", "length", "side"])
+    met = sides.join(members, ["label", "length", "side"]).withColumn("first", F.col("side") == F.col("cell")).drop("side")
 
     def compare(table: pa.Table) -> pa.Table:
         node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
         x = matrix(table["x"]) / table["norm"].to_numpy()[:, None]
-        first = np.array([s == c for s, c in zip(table["side"].to_pylist(), table["cell"].to_pylist())])
+        first = table["first"].to_numpy()
         a, b = np.flatnonzero(first), np.flatnonzero(~first)
-        i, j = linked_pairs(x[a], x[b] if len(b) else x[a], cosine)
+        one = x[a]
+        i, j = linked_pairs(one, x[b] if len(b) else one, cosine)
         i, j = a[i], (b if len(b) else a)[j]
         if not len(b):
             i, j = i[i < j], j[i < j]

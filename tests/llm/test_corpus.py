@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerframe.llm import substring_dedup, vector_search
+from ledgerframe.llm import substring_dedup, vector_duplicates, vector_search
 from ledgerframe.llm.licenses import find_licenses
 from ledgerframe.llm.mixing import FRAME, frame_schedule, mixed_documents, mixing_order
 from ledgerframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -21,7 +21,7 @@ from ledgerframe.llm.packing import TOKENIZER_FILE, pack_documents, pack_stretch
 from ledgerframe.llm.personal_data import personal_data_report, redact_documents
 from ledgerframe.llm.quality import good_documents, score_documents
 from ledgerframe.llm.sharding import shard_documents
-from ledgerframe.llm.vector_duplicates import vector_duplicates
+from ledgerframe.llm.vector_duplicates import linked_pairs
 from ledgerframe.llm.vector_search import nearest_vectors
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, shard string, spans string"
@@ -228,10 +228,31 @@ def test_vectors_match_brute_force(spark):
                 links[i] += 1
                 low, high = sorted((root[i], root[j]))
                 root = {k: low if r == high else r for k, r in root.items()}
-    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_duplicates(df).collect()}
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_duplicates.vector_duplicates(df).collect()}
     assert found == {i: (links[i], root[i], root[i] == i) for i in root}
 
 
+@pytest.mark.parametrize("spread", [0, 0.02, 0.2, 2])
+def test_linked_pairs_are_all_found(spread):
+    # made-up vectors: from equal ones, over tight groups, to ones far from each other
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6, 16))[rng.integers(0, 6, 300)] + spread * rng.normal(size=(300, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    for a, b in ((x, x), (x[:200], x[200:]), (x[:1], x[1:])):
+        i, j = linked_pairs(a, b, 0.98001)
+        assert set(zip(i.tolist(), j.tolist())) == set(zip(*(c.tolist() for c in np.nonzero(a @ b.T >= 0.98001))))
+
+
+def test_far_vectors_are_compared_once(monkeypatch):
+    # made-up vectors without groups
+    x = np.random.default_rng(5).normal(size=(400, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    compared, distances = [], vector_duplicates._distances
+    monkeypatch.setattr(vector_duplicates, "_distances", lambda a, b: compared.append(len(a) * len(b)) or distances(a, b))
+    linked_pairs(x[:200], x[200:], 0.98)
+    assert sum(compared) < 1.5 * 200 * 200
+
+
 @pytest.mark.parametrize("rows", [3, 5, 400])
 def test_only_the_best_rows_are_scored_exactly(monkeypatch, rows):
     # made-up vectors without groups, some of them equal and some ids repeated
@@ -267,7 +288,7 @@ def test_empty_tables_give_empty_results(spark, none):
     results = [
         substring_dedup.repeated_words(none), near_duplicates(none), personal_data_report(none), shard_documents(none),
         find_licenses(none), pack_documents(none, path), mixing_order(none), score_documents(none, labels),
-        vector_duplicates(vectors(spark)[1].limit(0)), nearest_vectors(vectors(spark)[1].limit(0), F.lit(True)),
+        vector_duplicates.vector_duplicates(vectors(spark)[1].limit(0)), nearest_vectors(vectors(spark)[1].limit(0), F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
 
