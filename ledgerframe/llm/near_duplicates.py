@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.operators.components import connected_components
 from ledgerframe.llm.storage import free_name
-from ledgerframe.llm.words import Words, chunks, mix, owner, words
+from ledgerframe.llm.words import Words, chunks, mix, words
 from ledgerframe.session import read_table, stored
 
 #: A signature has CHUNKS chunks of CHUNK values of 16 bits.  Two signatures that
@@ -22,6 +22,8 @@ from ledgerframe.session import read_table, stored
 CHUNKS, CHUNK, ERRORS = 10, 6, 1
 #: Bits of the parity sketch with which groups of near copies are told apart.
 SKETCH_BITS = 2048
+#: Bytes of text whose shingle sets are in memory at once while pairs are compared.
+SET_BYTES = 1 << 17
 #: Tells texts apart whose documents share an id.
 TEXT_HASH = "xxhash64(text) as text_hash"
 SEEDS = np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95) | np.uint64(1)
@@ -32,46 +34,56 @@ def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has its whole word sequence as its only shingle, one without words has none.
     """
-    count, doc = np.diff(w.first), owner(w.first)
+    count = np.diff(w.first)
+    at = np.arange(len(w.hash)) - np.repeat(w.first[:-1], count)
+    left = np.repeat(count, count) - at
     h = mix(w.hash)
     for k in range(1, size):
         later = np.zeros_like(h)
         later[: max(0, len(h) - k)] = w.hash[k:]
-        later[np.arange(len(h)) + k >= w.first[doc + 1]] = 0
+        later[left <= k] = 0
         h = mix(h * np.uint64(0x9E3779B97F4A7C15) + later)
-    at = np.arange(len(h)) - w.first[doc]
-    keep = (at <= count[doc] - size) | (at == 0)
-    doc, h = doc[keep], h[keep]
-    order = np.lexsort((h, doc))
-    doc, h = doc[order], h[order]
+    h = h[(left >= size) | (at == 0)]
+    first = np.append(0, np.cumsum(np.where(count > 0, np.maximum(count - size + 1, 1), 0)))
+    for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
+        h[start:end].sort()
     new = np.ones(len(h), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (h[1:] != h[:-1])
-    doc, h = doc[new], h[new]
-    return h, np.searchsorted(doc, np.arange(len(count) + 1))
+    new[1:] = h[1:] != h[:-1]
+    new[first[:-1][count > 0]] = True
+    return h[new], np.append(0, np.cumsum(new))[first]
+
+
+def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text, made for a few texts at a time."""
+    for _, some in chunks(texts, SET_BYTES):
+        h, first = shingles(words(some, lower=True), size)
+        yield from np.split(h, first[1:-1])
 
 
 def _signatures(h: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The MinHash values of each set, 16 bits each; sets must not be empty."""
     out = np.empty((len(first) - 1, len(SEEDS)), np.uint16)
+    x, high = np.empty_like(h), np.empty_like(h)
     for k, seed in enumerate(SEEDS):
-        x = h * seed
-        x = ((x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)
-        low = np.minimum.reduceat(x.astype(np.uint32), first[:-1])
-        out[:, k] = (low ^ (low >> np.uint32(16))) & np.uint32(0xFFFF)
+        np.multiply(h, seed, out=x)
+        np.right_shift(x, np.uint64(32), out=high)
+        x ^= high
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        low = np.minimum.reduceat(x, first[:-1]) >> np.uint64(32)
+        out[:, k] = (low ^ (low >> np.uint64(16))) & np.uint64(0xFFFF)
     return out
 
 
 def _keys(signatures: np.ndarray) -> np.ndarray:
     """One key for each chunk and choice of ERRORS values left out of it."""
-    out = []
-    for c in range(CHUNKS):
-        for left_out in combinations(range(CHUNK), ERRORS):
-            h = np.full(len(signatures), c * 1000 + sum((i + 1) * 7**k for k, i in enumerate(left_out)), np.uint64)
-            for i in range(CHUNK):
-                if i not in left_out:
-                    h = mix(h * np.uint64(0x9E3779B97F4A7C15) + signatures[:, c * CHUNK + i].astype(np.uint64))
-            out.append(h)
-    return np.stack(out, axis=1).view(np.int64) if out else np.zeros((0, 0), np.int64)
+    values, out = signatures.reshape(-1, CHUNKS, CHUNK).astype(np.uint64), []
+    for left_out in combinations(range(CHUNK), ERRORS):
+        h = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(1000) + np.uint64(sum((i + 1) * 7**k for k, i in enumerate(left_out)))
+        for i in range(CHUNK):
+            if i not in left_out:
+                h = mix(h * np.uint64(0x9E3779B97F4A7C15) + values[:, :, i])
+        out.append(h)
+    return np.stack(out, axis=2).reshape(len(signatures), -1).view(np.int64)
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -113,16 +125,16 @@ def _similar(pairs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            last, one = None, None
-            a = batch.column(0).to_pylist()
-            for i in range(len(batch)):
-                if a[i] != last:
-                    last, one = a[i], shingles(words(batch.column(2).slice(i, 1), lower=True), size)[0]
-                two = shingles(words(batch.column(3).slice(i, 1), lower=True), size)[0]
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep[i] = 100 * both >= percent * (len(one) + len(two) - both)
-            yield batch.select([0, 1]).filter(pa.array(keep))
+            a, keep = batch.column(0).to_numpy(), []
+            for at, texts in chunks(batch.column(3), SET_BYTES):
+                # rows with the same a follow each other, so its set is made once for all of them
+                new = np.append(True, np.diff(a[at : at + len(texts)]) != 0)
+                ones = _sets(batch.column(2).slice(at, len(texts)).filter(pa.array(new)), size)
+                for another, two in zip(new, _sets(texts, size)):
+                    one = next(ones) if another else one
+                    both = len(np.intersect1d(one, two, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(one) + len(two) - both))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
 
@@ -133,8 +145,7 @@ def _sketches(texts: DataFrame, size: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, bits = np.zeros(len(batch), np.int64), np.zeros((len(batch), SKETCH_BITS), np.uint8)
-            for i in range(len(batch)):
-                h = shingles(words(batch.column(1).slice(i, 1), lower=True), size)[0]
+            for i, h in enumerate(_sets(batch.column(1), size)):
                 n[i] = len(h)
                 bits[i] = np.bincount((mix(h) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
             packed = pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())

@@ -9,10 +9,12 @@ import zlib
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerframe.llm import near_duplicates as near
 from ledgerframe.llm import substring_dedup, vector_duplicates, vector_search
 from ledgerframe.llm.licenses import find_licenses
 from ledgerframe.llm.mixing import FRAME, frame_schedule, mixed_documents, mixing_order
@@ -23,6 +25,7 @@ from ledgerframe.llm.quality import good_documents, score_documents
 from ledgerframe.llm.sharding import shard_documents
 from ledgerframe.llm.vector_duplicates import linked_pairs
 from ledgerframe.llm.vector_search import nearest_vectors
+from ledgerframe.llm.words import mix, words
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, shard string, spans string"
 
@@ -89,6 +92,24 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len(got) == len(texts)
 
 
+@pytest.mark.parametrize("size", [1, 2, 5])
+def test_shingle_sets_match_a_plain_version(texts, size):
+    # long texts in between, so that the sets are made in several steps
+    texts = [*texts.values(), "a b " * 40000, "", None, "c d e " * 30000, "one two"]
+    got = list(near._sets(pa.array(texts), size))
+    assert len(got) == len(texts)
+    for text, found in zip(texts, got):
+        h = words(pa.array([text], pa.string()), lower=True).hash
+        plain = set()
+        for i in range(max(1, len(h) - size + 1) if len(h) else 0):
+            x = mix(h[i : i + 1])
+            for k in range(1, size):
+                later = h[i + k : i + k + 1] if i + k < len(h) else np.zeros(1, np.uint64)
+                x = mix(x * np.uint64(0x9E3779B97F4A7C15) + later)
+            plain.add(int(x[0]))
+        assert found.tolist() == sorted(plain)
+
+
 def test_one_of_repeated_rows_stays(docs):
     left = drop_near_duplicates(docs.union(docs.filter("doc_id = 30")))
     assert left.columns == docs.columns
